@@ -78,9 +78,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def stream_checkpoint(spark: SparkSession, source_dir: str, name: str) -> str:
-    """Checkpoint location of one streaming job over one source folder."""
-    return f"{checkpoint_root(spark)}/emporia-streams/{os.path.basename(workspace(spark, source_dir))}/{name}"
+def stream_checkpoint(spark: SparkSession, target: str, name: str) -> str:
+    """Checkpoint location of the streaming job ``name`` writing to ``target``.
+
+    The location is derived from the target path, so a job writing to a new
+    table starts fresh and a restarted job finds its own progress.
+    """
+    digest = hashlib.sha1(target.encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/emporia-streams/{name}-{digest}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

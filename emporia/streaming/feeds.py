@@ -103,7 +103,7 @@ def daily_revenue(spark: SparkSession, folder: str, orders: DataFrame, target: s
 def streaming_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the order feed into bronze orders; return the bronze table."""
     target = f"{workspace(spark, source_dir)}/stream/bronze_orders"
-    _run(ingest_orders(spark, source_dir, target, stream_checkpoint(spark, source_dir, "order_ingest"),
+    _run(ingest_orders(spark, source_dir, target, stream_checkpoint(spark, target, "order_ingest"),
                       file_glob="shop_orders.parquet"))
     return spark.read.parquet(target)
 
@@ -113,7 +113,7 @@ def streaming_payment_validation(spark: SparkSession, source_dir: str) -> DataFr
     ws = workspace(spark, source_dir)
     passed, quarantine = f"{ws}/stream/bronze_payments", f"{ws}/stream/payment_quarantine"
     for q in validate_payments(spark, source_dir, passed, quarantine,
-                               stream_checkpoint(spark, source_dir, "payment_validation"),
+                               stream_checkpoint(spark, quarantine, "payment_validation"),
                                file_glob="order_payments.parquet"):
         _run(q)
     return spark.read.parquet(quarantine)
@@ -123,6 +123,6 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain daily revenue from the payment feed; return the daily table."""
     target = f"{workspace(spark, source_dir)}/stream/daily_revenue"
     orders = raw.read_source(spark, source_dir, "shop_orders")
-    _run(daily_revenue(spark, source_dir, orders, target, stream_checkpoint(spark, source_dir, "daily_revenue"),
+    _run(daily_revenue(spark, source_dir, orders, target, stream_checkpoint(spark, target, "daily_revenue"),
                        file_glob="order_payments.parquet"))
     return spark.read.parquet(target)
