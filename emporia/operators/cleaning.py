@@ -110,6 +110,19 @@ def deduplicate(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def _converted(c, current: T.DataType, target: T.DataType, timestamp_format: str | None):
+    """``c`` as ``target``; text is trimmed first and text that does not parse becomes NULL."""
+    if current == target:
+        return c
+    if isinstance(current, T.StringType):
+        t = F.trim(c)
+        if isinstance(target, T.TimestampNTZType):
+            parsed = F.try_to_timestamp(t, F.lit(timestamp_format)) if timestamp_format else F.try_to_timestamp(t)
+            return parsed.cast(T.TimestampNTZType())
+        return t.try_cast(target)
+    return c.try_cast(target)
+
+
 def standardize_types(df: DataFrame, schema: T.StructType, timestamp_format: str | None = None) -> DataFrame:
     """Convert text columns to the types of ``schema``; unparseable text becomes NULL.
 
@@ -117,26 +130,42 @@ def standardize_types(df: DataFrame, schema: T.StructType, timestamp_format: str
     of spaces before conversion.  Timestamps use ``try_to_timestamp`` so that
     a format can be given; the result is zone-less.
     """
-    out = []
-    for field in schema.fields:
-        if field.name not in df.columns:
-            raise ValueError(f"missing column {field.name}")
-        current = df.schema[field.name].dataType
-        c = F.col(field.name)
-        if current == field.dataType:
-            out.append(c.alias(field.name))
-            continue
-        if isinstance(current, T.StringType):
-            t = F.trim(c)
-            if isinstance(field.dataType, T.TimestampNTZType):
-                parsed = (F.try_to_timestamp(t, F.lit(timestamp_format)) if timestamp_format
-                          else F.try_to_timestamp(t))
-                value = parsed.cast(T.TimestampNTZType())
-            elif isinstance(field.dataType, T.DateType):
-                value = t.try_cast(T.DateType())
-            else:
-                value = t.try_cast(field.dataType)
-        else:
-            value = c.try_cast(field.dataType)
-        out.append(value.alias(field.name))
-    return df.select(*out)
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns {missing}")
+    return df.select(*[
+        _converted(F.col(f.name), df.schema[f.name].dataType, f.dataType, timestamp_format).alias(f.name)
+        for f in schema.fields
+    ])
+
+
+def standardize_report(text_tables: dict[str, DataFrame], schemas: dict[str, T.StructType],
+                       timestamp_format: str | None = None) -> DataFrame:
+    """Convert text tables to their typed schemas and count what did not parse.
+
+    One row per column: table_name, column_name, target_type, present (values
+    that are not blank), converted (non-NULL after conversion) and
+    unparseable (present but NULL after conversion).  One aggregate per table
+    computes the counts of all its columns.
+    """
+    frames = []
+    for table, df in text_tables.items():
+        schema = schemas[table]
+        aggs = []
+        for i, f in enumerate(schema.fields):
+            as_text = F.col(f.name).cast("string")
+            present = as_text.isNotNull() & (F.trim(as_text) != "")
+            converted = _converted(F.col(f.name), df.schema[f.name].dataType, f.dataType, timestamp_format)
+            aggs += [F.count_if(present).alias(f"__p{i}"), F.count_if(converted.isNotNull()).alias(f"__c{i}"),
+                     F.count_if(present & converted.isNull()).alias(f"__u{i}")]
+        rows = F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("target_type"),
+                     F.col(f"__p{i}").cast("bigint").alias("present"),
+                     F.col(f"__c{i}").cast("bigint").alias("converted"),
+                     F.col(f"__u{i}").cast("bigint").alias("unparseable"))
+            for i, f in enumerate(schema.fields)])
+        frames.append(df.agg(*aggs).select(F.lit(table).alias("table_name"), F.inline(rows)))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
