@@ -56,7 +56,7 @@ def seller_customer_distance(items: DataFrame, sellers: DataFrame, orders: DataF
     per-seller table, so a seller with many items only skews the item side,
     which AQE splits.
     """
-    cents = centroids(geolocation).cache()
+    cents = centroids(geolocation)
     seller_pos = sellers.select("seller_id", "seller_state", F.col("seller_zip_code_prefix").alias("z")).join(
         cents.select(F.col("geolocation_zip_code_prefix").alias("z"), F.col("lat").alias("s_lat"),
                      F.col("lng").alias("s_lng")), "z").drop("z")

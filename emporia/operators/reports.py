@@ -130,7 +130,9 @@ def top_cities(orders: DataFrame, payments: DataFrame, customers: DataFrame, n:
     """The n customer cities with the most revenue, with share and cumulative share."""
     rev = orders_with_revenue(orders, payments, ["customer_id"])
     per_city = _order_city(rev, customers).groupBy("customer_city").agg(F.sum("revenue").cast(REVENUE).alias("revenue"))
-    total = rev.agg(F.sum("revenue").alias("__total"))
+    # Every order lands in exactly one city group (NULL included), so the
+    # total is the sum of the per-city rows; the per-city shuffle is reused.
+    total = per_city.agg(F.sum("revenue").alias("__total"))
     # Top-n is a distributed take-ordered; the window below sees n rows only.
     top = per_city.orderBy(F.col("revenue").desc(), F.col("customer_city").asc_nulls_last()).limit(n)
     ranked = _one_row_join(top, total)
@@ -260,19 +262,18 @@ def sliced_overview_kpis(orders: DataFrame, payments: DataFrame, customers: Data
     return overview_kpis(kept, payments, customers)
 
 
-def _delivery_frame(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    state = customers.select("customer_id", "customer_state")
-    return orders.select(
+def delivery_performance(orders: DataFrame, customers: DataFrame, by: tuple[str, ...] = ("customer_state",)) -> DataFrame:
+    """Delivered orders, mean delivery days, mean delay and late share per group.
+
+    ``by`` names customer columns to group by (default: the state).
+    """
+    state = customers.select("customer_id", *dict.fromkeys(by))
+    delivered = orders.select(
         "customer_id",
         dates.days_between("order_delivered_customer_date", "order_estimated_delivery_date").alias("delay"),
         dates.days_between("order_delivered_customer_date", "order_purchase_timestamp").alias("delivery_days"),
-    ).join(state, "customer_id", "left")
-
-
-def delivery_performance(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Delivered orders, mean delivery days, mean delay and late share per customer state."""
-    delivered = _delivery_frame(orders, customers).filter(F.col("delivery_days").isNotNull())
-    return delivered.groupBy("customer_state").agg(
+    ).join(state, "customer_id", "left").filter(F.col("delivery_days").isNotNull())
+    return delivered.groupBy(*by).agg(
         F.count(F.lit(1)).cast("bigint").alias("delivered_orders"),
         F.avg("delivery_days").cast("double").alias("avg_delivery_days"),
         F.avg("delay").cast("double").alias("avg_delay_days"),

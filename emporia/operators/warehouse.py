@@ -138,6 +138,22 @@ def dim_date(spark: SparkSession, start: dt.date = dates.CALENDAR_START, end: dt
     )
 
 
+def add_fiscal_periods(calendar: DataFrame, first_month: int = 1) -> DataFrame:
+    """Fiscal year, quarter and month for a calendar whose fiscal year starts in ``first_month``.
+
+    The fiscal year is named after the calendar year in which it ends, so
+    with ``first_month=7`` the day 2017-07-01 is in fiscal year 2018, quarter 1.
+    """
+    if not 1 <= first_month <= 12:
+        raise ValueError("first_month must be 1..12")
+    shifted = F.add_months("date_value", 13 - first_month) if first_month != 1 else F.col("date_value")
+    return calendar.withColumns({
+        "fiscal_year": F.year(shifted).cast("int"),
+        "fiscal_quarter": F.quarter(shifted).cast("int"),
+        "fiscal_month": F.month(shifted).cast("int"),
+    })
+
+
 ORDER_DATE_COLUMNS: dict[str, str] = {
     "order_purchase_date_key": "order_purchase_timestamp",
     "order_approved_date_key": "order_approved_at",
@@ -328,3 +344,35 @@ def build_gold(spark: SparkSession, staged: dict[str, DataFrame], start=dates.CA
         "fact_order_items": fact_order_items(staged["order_items"], dp, ds, start, end),
         "fact_payments": fact_payments(staged["order_payments"]),
     }
+
+
+def slice_gold(gold: dict[str, DataFrame], years=(), categories=(), states=(), statuses=()) -> dict[str, DataFrame]:
+    """The warehouse restricted to the dashboard slicers; an empty slicer keeps all.
+
+    Year (of purchase), customer state and status select orders; the
+    category slicer keeps orders with at least one item of a chosen
+    category.  The kept order ids then restrict items and payments through
+    semi joins, so every report on the sliced tables agrees on one set of
+    orders.  Items of kept orders are kept whole, as payments carry no item
+    link; dimensions are unchanged.
+    """
+    orders = gold["fact_orders"]
+    if years:
+        keys = gold["dim_date"].filter(F.col("year").isin(*[int(y) for y in years])).select(
+            F.col("date_key").alias("order_purchase_date_key"))
+        orders = orders.join(keys, "order_purchase_date_key", "left_semi")
+    if statuses:
+        orders = orders.filter(F.col("order_status").isin(*statuses))
+    if states:
+        chosen = gold["dim_customers"].filter(F.col("customer_state").isin(*states)).select("customer_key")
+        orders = orders.join(chosen, "customer_key", "left_semi")
+    if categories:
+        prods = gold["dim_products"].filter(F.col("product_category_name").isin(*categories)).select("product_key")
+        with_cat = gold["fact_order_items"].join(prods, "product_key", "left_semi").select("order_id")
+        orders = orders.join(with_cat, "order_id", "left_semi")
+    kept = orders.select("order_id")
+    sliced = dict(gold)
+    sliced["fact_orders"] = orders
+    sliced["fact_order_items"] = gold["fact_order_items"].join(kept, "order_id", "left_semi")
+    sliced["fact_payments"] = gold["fact_payments"].join(kept, "order_id", "left_semi")
+    return sliced

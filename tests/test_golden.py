@@ -144,3 +144,22 @@ def test_city_cleaning_edge_cases(spark, raw, folded, normalized):
     df = spark.createDataFrame([(raw,)], "c string")
     row = df.select(text.fold_accents("c").alias("f"), text.normalize_city("c").alias("n")).first()
     assert (row.f, row.n) == (folded, normalized)
+
+
+def test_fiscal_periods(spark):
+    cal = warehouse.add_fiscal_periods(warehouse.dim_date(spark), first_month=7)
+    row = cal.filter(F.col("date_value") == dt.date(2017, 7, 1)).first()
+    assert (row.fiscal_year, row.fiscal_quarter, row.fiscal_month) == (2018, 1, 1)
+    row = cal.filter(F.col("date_value") == dt.date(2017, 6, 30)).first()
+    assert (row.fiscal_year, row.fiscal_quarter, row.fiscal_month) == (2017, 4, 12)
+    same = warehouse.add_fiscal_periods(warehouse.dim_date(spark)).filter("fiscal_year != year or fiscal_month != month")
+    assert same.count() == 0
+
+
+def test_slice_gold_carries_orders_to_items_and_payments(spark, g):
+    gold = warehouse.build_gold(spark, stage(g))
+    sliced = warehouse.slice_gold(gold, years=[2017], categories=["beleza_saude"])
+    assert {r.order_id for r in sliced["fact_orders"].collect()} == {"o1"}
+    assert {r.order_id for r in sliced["fact_payments"].collect()} == {"o1"}
+    assert sliced["fact_order_items"].count() == 2
+    assert warehouse.slice_gold(gold)["fact_orders"].count() == 5
