@@ -67,15 +67,19 @@ def workspace(spark: SparkSession, source_dir: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; one of our own only when none is set."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = warehouse_root(spark) + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", configured)
+    """The cluster's checkpoint folder; one of our own only when none is set.
+
+    ``spark.checkpoint.dir`` is read from the session.  When it is absent,
+    a folder below the warehouse root is used (stable across sessions, so a
+    restarted stream finds its progress) and the context's checkpoint folder
+    for ``DataFrame.checkpoint`` is pointed there as well.
+    """
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    root = configured.rstrip("/") if configured else warehouse_root(spark) + "/_checkpoints"
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(configured)
-    return configured.rstrip("/")
+        sc.setCheckpointDir(root)
+    return root
 
 
 def stream_checkpoint(spark: SparkSession, target: str, name: str) -> str:

@@ -33,8 +33,8 @@ def spark():
     session = build_session("emporia-tests", master="local[4]", shuffle_partitions=8, extra=extra)
     session.sparkContext.setLogLevel("ERROR")
     # Tests set a checkpoint folder of their own only when the session has none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
