@@ -223,9 +223,9 @@ def top_bottom_categories(spark: SparkSession, source_dir: str, n: int = 10) ->
     return reports.top_bottom_categories(*_src(spark, source_dir, "order_items", "products"), n=n)
 
 
-def sliced_overview_kpis(spark: SparkSession, source_dir: str, years=(2017, 2018), categories=(),
-                         states=(), statuses=("delivered", "shipped")) -> DataFrame:
-    """Headline figures for a slicer selection (by default: 2017-2018, delivered or shipped)."""
+def sliced_overview_kpis(spark: SparkSession, source_dir: str, years=(), categories=(),
+                         states=(), statuses=()) -> DataFrame:
+    """Headline figures for a slicer selection; an empty slicer filters nothing."""
     orders, payments, customers, items, products = _src(
         spark, source_dir, "shop_orders", "order_payments", "customers", "order_items", "products")
     return reports.sliced_overview_kpis(orders, payments, customers, items, products,

@@ -163,3 +163,15 @@ def test_slice_gold_carries_orders_to_items_and_payments(spark, g):
     assert {r.order_id for r in sliced["fact_payments"].collect()} == {"o1"}
     assert sliced["fact_order_items"].count() == 2
     assert warehouse.slice_gold(gold)["fact_orders"].count() == 5
+
+
+def test_sliced_kpis(g):
+    args = (g["shop_orders"], g["order_payments"], g["customers"], g["order_items"], g["products"])
+    everything = reports.sliced_overview_kpis(*args).first()
+    assert tuple(everything) == tuple(reports.overview_kpis(*args[:3]).first())
+    k = reports.sliced_overview_kpis(*args, years=[2017], statuses=["delivered"], categories=["beleza_saude"]).first()
+    assert (k.total_revenue, k.customers, k.orders) == (Decimal("220.00"), 1, 1)
+    k = reports.sliced_overview_kpis(*args, states=["RJ"]).first()
+    assert (k.total_revenue, k.orders) == (Decimal("270.00"), 2)
+    k = reports.sliced_overview_kpis(*args, categories=["others"]).first()
+    assert (k.total_revenue, k.orders) == (Decimal("40.00"), 1)
