@@ -22,11 +22,18 @@ def centroids(geolocation: DataFrame) -> DataFrame:
 
 
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
-    """Rows, mean coordinates and distinct normalized city names per ZIP prefix."""
-    return geolocation.groupBy("geolocation_zip_code_prefix").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.avg("geolocation_lat").cast("double").alias("lat"),
-        F.avg("geolocation_lng").cast("double").alias("lng"),
+    """Rows, mean coordinates and distinct normalized city names per ZIP prefix.
+
+    Rows are first reduced to one row per (ZIP, raw city) with partial sums,
+    so the regular expressions of city normalization run once per distinct
+    spelling of a ZIP rather than once per row.
+    """
+    per_spelling = geolocation.groupBy("geolocation_zip_code_prefix", "geolocation_city").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("geolocation_lat").alias("slat"), F.sum("geolocation_lng").alias("slng"))
+    return per_spelling.groupBy("geolocation_zip_code_prefix").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        (F.sum("slat") / F.sum("n")).cast("double").alias("lat"),
+        (F.sum("slng") / F.sum("n")).cast("double").alias("lng"),
         F.count_distinct(text.normalize_city("geolocation_city")).cast("bigint").alias("cities"),
     )
 
@@ -89,6 +96,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     # Edges are stored as (u, v) with v < u: v is the current parent candidate of u.
     e = cut_lineage(e.select("u", "v"))
+    size = e.count()
     for _ in range(max_rounds):
         # Large star: each node links its larger neighbours to its smallest neighbour (or itself).
         both = e.select("u", "v").union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -99,11 +107,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         m2 = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(m2, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(m2.select("u", F.col("m").alias("v"))))
-        small = small.filter(F.col("u") != F.col("v")).distinct()
-        small = cut_lineage(small)
-        changed = small.exceptAll(e).limit(1).count() + e.exceptAll(small).limit(1).count()
-        e = small
-        if changed == 0:
+        small = cut_lineage(small.filter(F.col("u") != F.col("v")).distinct())
+        # Both edge sets are distinct, so equal sizes and one inclusion mean equality.
+        new_size = small.count()
+        unchanged = new_size == size and small.join(e, ["u", "v"], "left_anti").limit(1).count() == 0
+        e, size = small, new_size
+        if unchanged:
             break
     else:
         raise RuntimeError("connected components did not converge")
@@ -121,17 +130,20 @@ def city_name_canonicalization(geolocation: DataFrame) -> DataFrame:
     the same components.  The canonical name of a component is its name with
     the most rows, ties by smallest text.
     """
-    rows = (geolocation
-            .filter(F.col("geolocation_state").isNotNull() & F.col("geolocation_city").isNotNull()
-                    & F.col("geolocation_zip_code_prefix").isNotNull())
-            .select(F.col("geolocation_state").alias("state"),
-                    F.col("geolocation_zip_code_prefix").alias("zip"),
-                    F.col("geolocation_city").alias("raw_city"),
-                    text.normalize_city("geolocation_city").alias("city")))
+    # One row per (state, ZIP, raw spelling) with its row count: repeats
+    # collapse map-side, and normalization runs once per distinct spelling.
+    spellings_per_zip = (geolocation
+                         .filter(F.col("geolocation_state").isNotNull() & F.col("geolocation_city").isNotNull()
+                                 & F.col("geolocation_zip_code_prefix").isNotNull())
+                         .groupBy(F.col("geolocation_state").alias("state"),
+                                  F.col("geolocation_zip_code_prefix").alias("zip"),
+                                  F.col("geolocation_city").alias("raw_city"))
+                         .agg(F.count(F.lit(1)).alias("n")))
     # Key each name as state + U+0001 + city so one string orders names within a state.
     sep = F.lit("\u0001")
-    named = rows.withColumn("name", F.concat("state", sep, "city"))
-    per_name_zip = named.groupBy("state", "zip", "name").agg(F.count(F.lit(1)).alias("n"))
+    # Materialized once: both the graph and the final lookup read it.
+    named = cut_lineage(spellings_per_zip.withColumn("name", F.concat("state", sep, text.normalize_city("raw_city"))))
+    per_name_zip = named.groupBy("state", "zip", "name").agg(F.sum("n").alias("n"))
     star_center = per_name_zip.groupBy("state", "zip").agg(F.min("name").alias("center"))
     edges = per_name_zip.join(star_center, ["state", "zip"]).select(F.col("name").alias("src"), F.col("center").alias("dst"))
     labels = connected_components(edges)
