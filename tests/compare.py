@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference SQL."""
+"""Helpers to compare Spark results with DuckDB SQL stating the expected result."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ SOURCE_TABLES = [
 ]
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     root = os.path.dirname(os.path.abspath(emporia.__file__))
     out = {}
     for path in sorted(glob.glob(os.path.join(root, "**", "sql", "*.sql"), recursive=True)):

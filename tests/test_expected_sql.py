@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns what that SQL returns.
+"""Every query that has expected-result SQL returns what that SQL returns.
 
 Runs on the smallest sample and on the odd copy (NULLs, repeated rows and
 repeated keys).
@@ -10,9 +10,9 @@ import pytest
 
 from emporia.plans import jobs, warehouse_jobs
 from emporia.streaming import feeds
-from tests.compare import assert_same, reference_sql
+from tests.compare import assert_same, expected_sql
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def job(name):
@@ -24,6 +24,6 @@ def job(name):
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("which", ["sample", "odd"])
-def test_query_matches_reference_sql(spark, sample_dir, odd_dir, name, which):
+def test_query_matches_expected_sql(spark, sample_dir, odd_dir, name, which):
     source = sample_dir if which == "sample" else odd_dir
     assert_same(job(name)(spark, source), source, SQL[name])
