@@ -90,10 +90,17 @@ def orders_revenue_by_quarter(orders: DataFrame, payments: DataFrame, by_year: b
 
 def revenue_over_time(orders: DataFrame, payments: DataFrame,
                       start=dates.CALENDAR_START, end=dates.CALENDAR_END) -> DataFrame:
-    """Revenue and orders at month, quarter, year and total level (a rollup)."""
+    """Revenue and orders at month, quarter, year and total level.
+
+    Orders are first summed per (year, quarter, month); the rollup then runs
+    over that small monthly table, since counts and sums add up across
+    levels.  ``grouping_id`` tells a subtotal apart from a NULL period.
+    """
     rev = _period_columns(orders_with_revenue(orders, payments, ["order_purchase_timestamp"]), start, end)
-    rolled = rev.rollup("year", "quarter", "month").agg(
-        F.count(F.lit(1)).cast("bigint").alias("orders"),
+    monthly = rev.groupBy("year", "quarter", "month").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"))
+    rolled = monthly.rollup("year", "quarter", "month").agg(
+        F.sum("orders").cast("bigint").alias("orders"),
         F.sum("revenue").cast(REVENUE).alias("revenue"),
         F.grouping_id().alias("__gid"),
     )
