@@ -36,15 +36,18 @@ def gold_root(spark: SparkSession, source_dir: str, name: str = "gold") -> str:
     return f"{workspace(spark, source_dir)}/{name}"
 
 
-def verify_gold(gold: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Run both checks; raise ``LoadError`` when any count is non-zero."""
-    constraints = warehouse.gold_constraint_check(gold)
-    orphans = warehouse.gold_orphan_keys(gold)
-    bad_constraints = constraints.filter(F.col("violations") > 0).collect()
-    bad_orphans = orphans.filter(F.col("orphan_count") > 0).collect()
-    if bad_constraints or bad_orphans:
-        raise warehouse.LoadError(f"gold checks failed: {bad_constraints + bad_orphans}")
-    return constraints, orphans
+def verify_gold(spark: SparkSession, gold: dict[str, DataFrame], quality_path: str) -> None:
+    """Run both checks once, store their results, and raise ``LoadError`` on any violation.
+
+    The stored results are small (one row per check), so reading them back
+    to decide is cheap and the checks are not computed twice.
+    """
+    store.write_table(warehouse.gold_constraint_check(gold), f"{quality_path}/constraints")
+    store.write_table(warehouse.gold_orphan_keys(gold), f"{quality_path}/orphans")
+    bad = (spark.read.parquet(f"{quality_path}/constraints").filter(F.col("violations") > 0).collect()
+           + spark.read.parquet(f"{quality_path}/orphans").filter(F.col("orphan_count") > 0).collect())
+    if bad:
+        raise warehouse.LoadError(f"gold checks failed: {bad}")
 
 
 def _write_version(spark: SparkSession, root: str, version: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -76,10 +79,7 @@ def build_and_publish(spark: SparkSession, root: str, staged: dict[str, DataFram
         "fact_payments": warehouse.fact_payments(staged["order_payments"]),
     }
     stored.update(_write_version(spark, root, version, facts))
-    constraints, orphans = verify_gold(stored)
-    base = store.version_path(root, version)
-    store.write_table(constraints, f"{base}/_quality/constraints")
-    store.write_table(orphans, f"{base}/_quality/orphans")
+    verify_gold(spark, stored, f"{store.version_path(root, version)}/_quality")
     store.publish(spark, root, version, note="full build")
     return version
 
@@ -177,10 +177,7 @@ def merge_batch(spark: SparkSession, root: str, batch_name: str, batch: dict[str
                    .withColumn(key, F.col(key) + F.col("__max")).select(current[name].columns))
         facts[name] = current[name].unionByName(shifted)
     stored.update(_write_version(spark, root, version, facts))
-    constraints, orphans = verify_gold(stored)
-    base = store.version_path(root, version)
-    store.write_table(constraints, f"{base}/_quality/constraints")
-    store.write_table(orphans, f"{base}/_quality/orphans")
+    verify_gold(spark, stored, f"{store.version_path(root, version)}/_quality")
     store.publish(spark, root, version, note=f"merge {batch_name}")
     return version
 
