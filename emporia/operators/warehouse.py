@@ -306,21 +306,39 @@ def gold_constraint_check(gold: dict[str, DataFrame]) -> DataFrame:
 def gold_orphan_keys(gold: dict[str, DataFrame]) -> DataFrame:
     """NULL and orphan counts for the nine foreign keys.
 
-    An orphan is a non-NULL key with no dimension row; an anti join finds
-    them without multiplying rows even if a dimension key were repeated.
+    Per fact table, one pass counts the NULLs of every foreign key and checks
+    all calendar keys at once: the calendar is bounded by its date range, so
+    its distinct keys are broadcast and joined without a shuffle.  Keys into
+    the customer, product and seller dimensions, which grow with the data,
+    are checked with an anti join on the non-NULL values, so NULL keys never
+    crowd one shuffle partition.
     """
     frames = []
-    for table, column, dim, key in FOREIGN_KEYS:
-        fact = gold[table].select(F.col(column).alias("__fk"))
-        nulls = fact.agg(F.count_if(F.col("__fk").isNull()).alias("null_count"))
-        dim_keys = gold[dim].select(F.col(key).alias("__pk"))
-        orphans = (fact.filter(F.col("__fk").isNotNull())
-                   .join(dim_keys, F.col("__fk") == F.col("__pk"), "left_anti")
-                   .agg(F.count(F.lit(1)).alias("orphan_count")))
-        frames.append(
-            nulls.withColumn("__one", F.lit(1)).join(orphans.withColumn("__one", F.lit(1)), "__one").select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                F.col("null_count").cast("bigint"), F.col("orphan_count").cast("bigint")))
+    for table in dict.fromkeys(t for t, _, _, _ in FOREIGN_KEYS):
+        fks = [(c, dim, key) for t, c, dim, key in FOREIGN_KEYS if t == table]
+        fact = gold[table]
+        flagged = fact.select(*[c for c, _, _ in fks])
+        for i, (column, dim, key) in enumerate(fks):
+            if dim == "dim_date":
+                days = gold[dim].select(F.col(key).alias(f"__k{i}")).distinct().withColumn(f"__hit{i}", F.lit(True))
+                flagged = flagged.join(F.broadcast(days), F.col(column) == F.col(f"__k{i}"), "left").drop(f"__k{i}")
+        aggs = []
+        for i, (column, dim, _) in enumerate(fks):
+            aggs.append(F.count_if(F.col(column).isNull()).alias(f"__n{i}"))
+            if dim == "dim_date":
+                aggs.append(F.count_if(F.col(column).isNotNull() & F.col(f"__hit{i}").isNull()).alias(f"__o{i}"))
+        one = flagged.agg(*aggs)
+        for i, (column, dim, key) in enumerate(fks):
+            if dim != "dim_date":
+                orphans = (fact.select(F.col(column).alias("__fk")).filter(F.col("__fk").isNotNull())
+                           .join(gold[dim].select(F.col(key).alias("__pk")), F.col("__fk") == F.col("__pk"), "left_anti")
+                           .agg(F.count(F.lit(1)).alias(f"__o{i}")))
+                one = one.withColumn("__one", F.lit(1)).join(orphans.withColumn("__one", F.lit(1)), "__one").drop("__one")
+        rows = F.array(*[
+            F.struct(F.lit(column).alias("column_name"), F.col(f"__n{i}").cast("bigint").alias("null_count"),
+                     F.col(f"__o{i}").cast("bigint").alias("orphan_count"))
+            for i, (column, _, _) in enumerate(fks)])
+        frames.append(one.select(F.lit(table).alias("table_name"), F.inline(rows)))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
