@@ -279,18 +279,22 @@ def _rows(table: str, pairs: list[tuple[str, str, Column]], frame: DataFrame) ->
     return agg.select(F.lit(table).alias("table_name"), F.inline(structs))
 
 
-def gold_constraint_check(gold: dict[str, DataFrame]) -> DataFrame:
+def gold_constraint_check(gold: dict[str, DataFrame], primary_keys: dict[str, str] = PRIMARY_KEYS,
+                          not_null=NOT_NULL, max_length=MAX_LENGTH) -> DataFrame:
     """Violation counts for primary keys, required columns and text lengths.
 
-    Per table: one aggregate for NULL and length rules, and one grouped count
-    of the surrogate key for repeats.
+    The specification defaults to the warehouse's; any tables can be checked
+    by passing ``primary_keys`` (table -> key column), ``not_null`` ((table,
+    column) pairs) and ``max_length`` ((table, column, limit) triples).  Per
+    table: one aggregate for NULL and length rules, and one grouped count of
+    the key for repeats.
     """
     frames = []
     for table, df in gold.items():
-        pk = PRIMARY_KEYS[table]
+        pk = primary_keys[table]
         pairs = [(pk, "__pk_null", F.count_if(F.col(pk).isNull()))]
-        pairs += [(c, "not_null", F.count_if(F.col(c).isNull())) for t, c in NOT_NULL if t == table]
-        pairs += [(c, "max_length", F.count_if(_too_long(c, n))) for t, c, n in MAX_LENGTH if t == table]
+        pairs += [(c, "not_null", F.count_if(F.col(c).isNull())) for t, c in not_null if t == table]
+        pairs += [(c, "max_length", F.count_if(_too_long(c, n))) for t, c, n in max_length if t == table]
         base = _rows(table, pairs, df)
         shared = (df.filter(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("__n"))
                   .agg(F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).alias("__shared")))

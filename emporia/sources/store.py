@@ -23,6 +23,18 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.save(path)
 
 
+def load_table(df: DataFrame, schema, path: str, mode: str = "overwrite") -> None:
+    """Write ``df`` as a table of ``schema``: columns picked by name and cast to its types.
+
+    Casts follow ANSI rules, so a value that does not fit its target type
+    (an amount too large for its decimal, text that is not a number) fails
+    the load instead of being written as NULL.
+    """
+    from emporia.sources.raw import conform
+
+    write_table(conform(df, schema), path, mode)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

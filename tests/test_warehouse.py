@@ -110,3 +110,25 @@ def test_dim_products_decimals(spark, sample_dir):
     assert dict(dp.dtypes)["product_weight_g"] == "decimal(10,2)"
     staged = cleaning.stage_products(raw.read_source(spark, sample_dir, "products"))
     assert dp.count() == staged.count()
+
+
+def test_load_table_casts_by_name_and_refuses_overflow(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from emporia.sources import store
+
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("price", T.DecimalType(10, 2))])
+    df = spark.createDataFrame([(1.5, "a"), (2.25, "b")], "price double, id string")
+    store.load_table(df, schema, str(tmp_path / "ok"))
+    back = spark.read.parquet(str(tmp_path / "ok"))
+    assert back.columns == ["id", "price"] and dict(back.dtypes)["price"] == "decimal(10,2)"
+    too_big = spark.createDataFrame([("c", 1.0e8)], "id string, price double")
+    with pytest.raises(Exception):
+        store.load_table(too_big, schema, str(tmp_path / "bad"))
+
+
+def test_constraint_check_on_any_tables(spark):
+    df = spark.createDataFrame([(1, "ab"), (1, None), (None, "abcd")], "k int, name string")
+    rows = {(r.column_name, r.check_name): r.violations for r in warehouse.gold_constraint_check(
+        {"t": df}, primary_keys={"t": "k"}, not_null=[("t", "name")], max_length=[("t", "name", 3)]).collect()}
+    assert rows == {("k", "primary_key"): 3, ("name", "not_null"): 1, ("name", "max_length"): 1}
