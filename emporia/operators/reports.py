@@ -381,3 +381,43 @@ def order_status_flags(orders: DataFrame, statuses=text.ALLOWED_STATUSES) -> Dat
     """One never-NULL boolean per allowed status."""
     norm = text.normalize_status("order_status")
     return orders.select("order_id", *[F.coalesce(norm == F.lit(s), F.lit(False)).alias(f"is_{s}") for s in statuses])
+
+
+def order_cancellation_by_state(orders: DataFrame, customers: DataFrame,
+                                start=dates.CALENDAR_START, end=dates.CALENDAR_END) -> DataFrame:
+    """Orders and the share canceled or unavailable per customer state and purchase quarter.
+
+    Status is compared lower-cased without trailing spaces; an order without
+    a matching customer has state NULL, and a purchase outside the calendar
+    (or missing) falls in the NULL quarter.
+    """
+    status = text.normalize_status("order_status")
+    lost = F.coalesce(status.isin("canceled", "unavailable"), F.lit(False))
+    per = orders.select(
+        "customer_id", lost.alias("lost"),
+        dates.calendar_part("order_purchase_timestamp", "year", start, end).alias("year"),
+        dates.calendar_part("order_purchase_timestamp", "quarter", start, end).alias("quarter"),
+    ).join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+    return per.groupBy("customer_state", "year", "quarter").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.count_if("lost").cast("bigint").alias("canceled_orders"),
+        money.ratio(F.count_if("lost"), F.count(F.lit(1))).alias("cancel_share"),
+    )
+
+
+def seller_handoff_lateness(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: item rows, rows handed to the carrier after their shipping limit, and the share.
+
+    An item is late when its order's carrier hand-off is strictly after the
+    item's shipping limit; items whose order, hand-off or limit is missing
+    count as items but never as late.  Orders are one row per id, so the
+    join does not multiply items.
+    """
+    handoff = orders.select("order_id", "order_delivered_carrier_date")
+    joined = items.select("seller_id", "order_id", "shipping_limit_date").join(handoff, "order_id", "left")
+    late = F.coalesce(F.col("order_delivered_carrier_date") > F.col("shipping_limit_date"), F.lit(False))
+    return joined.groupBy("seller_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("items"),
+        F.count_if(late).cast("bigint").alias("late_handoffs"),
+        money.ratio(F.count_if(late), F.count(F.lit(1))).alias("late_share"),
+    )

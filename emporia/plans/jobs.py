@@ -395,3 +395,11 @@ def category_demand_forecast(spark: SparkSession, source_dir: str, window: int =
 def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
     from emporia.operators import model
     return model.review_score_model(*_src(spark, source_dir, "order_reviews", "shop_orders", "order_items"))
+
+
+def order_cancellation_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_cancellation_by_state(*_src(spark, source_dir, "shop_orders", "customers"))
+
+
+def seller_handoff_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.seller_handoff_lateness(*_src(spark, source_dir, "order_items", "shop_orders"))

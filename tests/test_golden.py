@@ -175,3 +175,16 @@ def test_sliced_kpis(g):
     assert (k.total_revenue, k.orders) == (Decimal("270.00"), 2)
     k = reports.sliced_overview_kpis(*args, categories=["others"]).first()
     assert (k.total_revenue, k.orders) == (Decimal("40.00"), 1)
+
+
+def test_cancellation_and_handoff(g):
+    rows = {(r.customer_state, r.year, r.quarter): (r.orders, r.canceled_orders) for r in
+            reports.order_cancellation_by_state(g["shop_orders"], g["customers"]).collect()}
+    assert rows[(None, 2018, 2)] == (1, 0)
+    assert sum(o for o, _ in rows.values()) == 5
+    late = {r.seller_id: (r.items, r.late_handoffs) for r in
+            reports.seller_handoff_lateness(g["order_items"], g["shop_orders"]).collect()}
+    # o1 hands off 2017-01-03 09:00, before its limit 2017-01-04; o3 has no hand-off.
+    assert late["s1"] == (3, 0)
+    assert late["s2"] == (1, 0)
+    assert late["s9"] == (1, 0)
