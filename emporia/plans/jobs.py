@@ -23,9 +23,14 @@ def _src(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
 
 # ---------------------------------------------------------------- sources
 
-def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Copy the eight raw sources to bronze; one row per source with its counts."""
-    paths = write_bronze(spark, source_dir)
+def ingest_raw_sources(spark: SparkSession, source_dir: str, source_format: str = "parquet",
+                       null_value: str | None = None) -> DataFrame:
+    """Copy the eight raw sources to bronze; one row per source with its counts.
+
+    ``source_format="csv"`` reads ``<table>.csv`` exports instead of Parquet
+    (``null_value``: the exports' NULL token, if any).
+    """
+    paths = write_bronze(spark, source_dir, source_format, null_value)
     widths = {name: len(schema.fields) for name, schema in schemas.RAW_SOURCES.items()}
     counted = counts_of(spark, paths)
     width = F.create_map(*[x for name, w in widths.items() for x in (F.lit(name), F.lit(w))])

@@ -33,12 +33,22 @@ def counts_of(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def write_bronze(spark: SparkSession, source_dir: str) -> dict[str, str]:
-    """Copy the eight raw sources, in their fixed schemas, to bronze tables."""
+def write_bronze(spark: SparkSession, source_dir: str, source_format: str = "parquet",
+                 null_value: str | None = None) -> dict[str, str]:
+    """Copy the eight raw sources, in their fixed schemas, to bronze tables.
+
+    ``source_format`` is ``parquet`` (``<table>.parquet``) or ``csv``
+    (``<table>.csv`` exports with a header row; columns matched by name;
+    ``null_value`` is the export's NULL token, if it has one).
+    """
     paths = {}
     for name in schemas.RAW_SOURCES:
         path = layer_path(spark, source_dir, "bronze", name)
-        store.write_table(raw.read_source(spark, source_dir, name), path)
+        if source_format == "csv":
+            df = raw.read_csv_source(spark, f"{source_dir}/{name}.csv", name, null_value=null_value)
+        else:
+            df = raw.read_source(spark, source_dir, name)
+        store.write_table(df, path)
         paths[name] = path
     return paths
 

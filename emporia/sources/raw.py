@@ -48,25 +48,33 @@ def read_sources(spark: SparkSession, source_dir: str, tables=None) -> dict[str,
     return {name: read_source(spark, source_dir, name) for name in names}
 
 
-def read_csv_source(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
+def read_csv_source(spark: SparkSession, path: str, table: str, multiline: bool = True,
+                    null_value: str | None = None) -> DataFrame:
     """Read a CSV export of one source, matching columns by header.
 
-    Every column is first read as text, then selected by name and converted
-    with ``try_cast`` semantics only where the text parses; a value that does
-    not parse is a load error (ANSI cast), because the raw layer keeps values
-    exactly as delivered.  ``multiLine`` keeps quoted line breaks inside one
-    record; it also stops one file from being split between tasks, which is
-    the price of correctness for such files.
+    Every column is first read as text, then selected by name and cast to
+    its type; a value that does not parse is a load error (ANSI cast),
+    because the raw layer keeps values exactly as delivered.  ``multiLine``
+    keeps quoted line breaks inside one record; it also stops one file from
+    being split between tasks, which is the price of correctness for such
+    files.  Spaces around values are kept.  By default an empty field, quoted
+    or not, reads as NULL; an export that marks NULL with a token of its own
+    (for example a backslash followed by N) passes it as ``null_value`` so that empty text stays
+    empty.
     """
     schema = schemas.ALL_SOURCES[table]
-    text = (
+    reader = (
         spark.read.option("header", True)
         .option("multiLine", multiline)
         .option("escape", '"')
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
-        .csv(path)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    text = reader.csv(path)
     renamed = text.toDF(*[c.lstrip("﻿").strip() for c in text.columns])
     return conform(renamed, schema)
 

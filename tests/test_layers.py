@@ -40,3 +40,23 @@ def test_deduplicated_copies(spark, odd_dir):
         assert rows[name].distinct_rows == src.distinct().count() == copy.count()
         assert rows[name].removed_rows == rows[name].row_count - rows[name].distinct_rows
         assert _same(copy, src.distinct())
+
+
+def test_csv_exports_round_trip_into_bronze(spark, odd_dir, tmp_path):
+    # Write every odd source as a CSV export, then ingest the folder: the
+    # bronze tables must equal the sources exactly.
+    folder = tmp_path / "csv"
+    for name in schemas.RAW_SOURCES:
+        (raw.read_source(spark, odd_dir, name).coalesce(1).write.option("header", True)
+         .option("escape", '"').option("nullValue", "\\N")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(str(tmp_path / "parts" / name)))
+        part = next((tmp_path / "parts" / name).glob("part-*.csv"))
+        folder.mkdir(exist_ok=True)
+        (folder / f"{name}.csv").write_bytes(part.read_bytes())
+    counts = {r.table_name: r.row_count for r in jobs.ingest_raw_sources(spark, str(folder), "csv", null_value="\\N").collect()}
+    for name in schemas.RAW_SOURCES:
+        bronze = spark.read.parquet(layer_path(spark, str(folder), "bronze", name))
+        src = raw.read_source(spark, odd_dir, name)
+        assert counts[name] == src.count()
+        assert _same(bronze, src), name
