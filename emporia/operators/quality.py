@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from emporia.functions import text
 from emporia.functions.dates import as_timestamp
-from emporia.sources.schemas import RAW_SOURCES
 
 # Key column checked for repeats in each raw table.
 DUPLICATE_KEY_COLUMNS: dict[str, str] = {

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import math
-import unicodedata
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from emporia.functions import text
