@@ -309,45 +309,61 @@ def lookup_zip(geolocation: DataFrame, prefix: int) -> DataFrame:
     return geolocation.filter(c.contains(digits)).filter(F.trim(c).try_cast("bigint") == F.lit(int(prefix)))
 
 
+def _table_rules(table: str, df: DataFrame) -> list[tuple[str, Column]]:
+    """(rule name, violation predicate) pairs of the staging audit for one table."""
+    if table == "order_items":
+        ship = F.col("shipping_limit_date")
+        bad_ship = (ship.isNotNull() & F.try_to_timestamp(F.trim(ship)).isNull()
+                    if isinstance(df.schema["shipping_limit_date"].dataType, T.StringType) else F.lit(False))
+        return [("invalid_shipping_limit_date", bad_ship),
+                ("invalid_price", _amount_invalid(df, "price")),
+                ("invalid_freight_value", _amount_invalid(df, "freight_value"))]
+    if table == "shop_orders":
+        status = F.col("order_status")
+        return [
+            ("invalid_order_id_count", text.is_blank_spaces("order_id")),
+            ("invalid_customer_id_count", text.is_blank_spaces("customer_id")),
+            ("invalid_order_status_count", text.is_blank_spaces("order_status")),
+            ("unexpected_order_status_count", status.isNotNull() & ~text.normalize_status(status).isin(*text.ALLOWED_STATUSES)),
+            ("null_order_purchase_timestamp_count", F.col("order_purchase_timestamp").isNull()),
+            ("invalid_order_approved_at_count", _before("order_approved_at", "order_purchase_timestamp")),
+            ("invalid_order_delivered_carrier_date_count", _before("order_delivered_carrier_date", "order_approved_at")),
+            ("invalid_order_delivered_customer_date_count", _before("order_delivered_customer_date", "order_delivered_carrier_date")),
+            ("invalid_order_estimated_delivery_date_count", _before("order_estimated_delivery_date", "order_purchase_timestamp")),
+        ]
+    if table == "order_payments":
+        return [("payment_issues", any_payment_failure(df))]
+    if table == "products":
+        return [("blank_category", text.is_blank("product_category_name")),
+                ("missing_sizes", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in SIZE_COLUMNS]))]
+    return []
+
+
 def staging_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Every staging check as rows of (check_name, table_name, column_name, violations).
 
-    'missing' counts come from the per-table profile, 'duplicate_keys' counts
-    the distinct repeated key values, and 'rule' rows carry the item, order,
-    payment and product audits.  Each table is aggregated once for its
-    profile and rules, and once more per key for repeats.
+    'missing' rows count missing values per column (zeros counted as
+    missing), 'rule' rows carry the item, order, payment and product rules,
+    and 'duplicate_keys' rows count the distinct key values held by more
+    than one row.  Each table is scanned once for all its missing and rule
+    counts -- one aggregate, partial per partition -- and once more for the
+    grouping of its key.
     """
-    missing = profile_missing(tables).select(
-        F.lit("missing").alias("check_name"), "table_name", "column_name",
-        F.col("missing_count").alias("violations"))
-
-    dup_frames = []
-    for table, key in DUPLICATE_KEY_COLUMNS.items():
-        if table not in tables:
-            continue
-        repeated = (tables[table].groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-                    .agg(F.count_if(F.col("n") > 1).cast("bigint").alias("violations")))
-        dup_frames.append(repeated.select(F.lit("duplicate_keys").alias("check_name"), F.lit(table).alias("table_name"),
+    frames = []
+    for table, df in tables.items():
+        checks = [("missing", f.name, missing_predicate(f)) for f in df.schema.fields]
+        checks += [("rule", name, rule) for name, rule in _table_rules(table, df)]
+        one = df.agg(*[F.count_if(expr).alias(f"__v{i}") for i, (_, _, expr) in enumerate(checks)])
+        rows = F.array(*[
+            F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"),
+                     F.col(f"__v{i}").cast("bigint").alias("violations"))
+            for i, (check, column, _) in enumerate(checks)])
+        frames.append(one.select(F.inline(rows)).select("check_name", F.lit(table).alias("table_name"),
+                                                         "column_name", "violations"))
+        key = DUPLICATE_KEY_COLUMNS.get(table)
+        if key:
+            repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+                        .agg(F.count_if(F.col("n") > 1).cast("bigint").alias("violations")))
+            frames.append(repeated.select(F.lit("duplicate_keys").alias("check_name"), F.lit(table).alias("table_name"),
                                           F.lit(key).alias("column_name"), "violations"))
-
-    def melt(frame: DataFrame, table: str) -> DataFrame:
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("violations"))
-                          for c in frame.columns])
-        return frame.select(F.lit("rule").alias("check_name"), F.lit(table).alias("table_name"), F.inline(pairs))
-
-    rule_frames = []
-    if "order_items" in tables:
-        rule_frames.append(melt(audit_order_items(tables["order_items"]), "order_items"))
-    if "shop_orders" in tables:
-        rule_frames.append(melt(audit_orders(tables["shop_orders"]), "shop_orders"))
-    if "order_payments" in tables:
-        p = tables["order_payments"]
-        rule_frames.append(melt(p.agg(F.count_if(any_payment_failure(p)).alias("payment_issues")), "order_payments"))
-    if "products" in tables:
-        pr = tables["products"]
-        size_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in SIZE_COLUMNS])
-        rule_frames.append(melt(pr.agg(F.count_if(text.is_blank("product_category_name")).alias("blank_category"),
-                                       F.count_if(size_null).alias("missing_sizes")), "products"))
-    return _union([missing, *dup_frames, *rule_frames])
-
-
+    return _union(frames)
