@@ -421,3 +421,45 @@ def seller_handoff_lateness(items: DataFrame, orders: DataFrame) -> DataFrame:
         F.count_if(late).cast("bigint").alias("late_handoffs"),
         money.ratio(F.count_if(late), F.count(F.lit(1))).alias("late_share"),
     )
+
+
+def late_delivery_by_route(items: DataFrame, sellers: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Delivered orders and the share delivered after the estimate per (seller state, customer state).
+
+    An order counts once per seller state among its items (an order shipped
+    from two states counts on both routes).  Delivered means a delivery time
+    is recorded; late means the delivery date is after the estimated date.
+    Items without a sellers row, and orders without a customers row, fall in
+    the NULL state of that side.
+    """
+    delivered = orders.filter(F.col("order_delivered_customer_date").isNotNull()).select(
+        "order_id", "customer_id",
+        F.coalesce(F.to_date("order_delivered_customer_date") > F.col("order_estimated_delivery_date"),
+                   F.lit(False)).alias("late"))
+    with_state = delivered.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+    routes = (items.select("order_id", "seller_id").join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+              .select("order_id", "seller_state").distinct())
+    return routes.join(with_state, "order_id").groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).cast("bigint").alias("delivered_orders"),
+        F.count_if("late").cast("bigint").alias("late_orders"),
+        money.ratio(F.count_if("late"), F.count(F.lit(1))).alias("late_share"),
+    )
+
+
+def category_freight_share(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Price, freight and freight's share of price plus freight per category and purchase year.
+
+    Categories are staged ('others' for blank; NULL when the product is
+    unknown); the year is that of the order's purchase, NULL when the order
+    or its purchase time is missing.  Amounts are rounded to cents per row.
+    """
+    years = orders.select("order_id", F.year("order_purchase_timestamp").cast("int").alias("year"))
+    joined = items_with_category(items, products).select(
+        "order_id", "product_category_name", "price", "freight_value").join(years, "order_id", "left")
+    per = joined.groupBy("product_category_name", "year").agg(
+        F.count(F.lit(1)).cast("bigint").alias("items"),
+        F.coalesce(F.sum(money.cents("price")), F.lit(0)).cast(ITEM_TOTAL).alias("total_price"),
+        F.coalesce(F.sum(money.cents("freight_value")), F.lit(0)).cast(ITEM_TOTAL).alias("total_freight"),
+    )
+    return per.withColumn("freight_share", money.ratio(
+        F.col("total_freight"), F.col("total_price") + F.col("total_freight")))

@@ -408,3 +408,11 @@ def order_cancellation_by_state(spark: SparkSession, source_dir: str) -> DataFra
 
 def seller_handoff_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.seller_handoff_lateness(*_src(spark, source_dir, "order_items", "shop_orders"))
+
+
+def late_delivery_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.late_delivery_by_route(*_src(spark, source_dir, "order_items", "sellers", "shop_orders", "customers"))
+
+
+def category_freight_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.category_freight_share(*_src(spark, source_dir, "order_items", "shop_orders", "products"))

@@ -188,3 +188,11 @@ def test_cancellation_and_handoff(g):
     assert late["s1"] == (3, 0)
     assert late["s2"] == (1, 0)
     assert late["s9"] == (1, 0)
+
+
+def test_late_delivery_routes(g):
+    rows = {(r.seller_state, r.customer_state): (r.delivered_orders, r.late_orders) for r in
+            reports.late_delivery_by_route(g["order_items"], g["sellers"], g["shop_orders"], g["customers"]).collect()}
+    # o1 ships from SP to SP on time; o2 from RJ to SP two days late; o4 has
+    # unknown seller and customer and is late; o3 and o5 are not delivered.
+    assert rows == {("SP", "SP"): (1, 0), ("RJ", "SP"): (1, 1), (None, None): (1, 1)}
