@@ -189,6 +189,10 @@ def items_with_category(items: DataFrame, products: DataFrame) -> DataFrame:
     """Items with their product's staged category; NULL when the product is unknown.
 
     Products have one row per id, so this left join never multiplies items.
+    Spark broadcasts the product side when its measured size allows; beyond
+    that, a product holding a large share of the items is split by AQE's
+    skew-join handling.  ``operators.joins.lookup_join`` salts explicitly
+    where a plan must not depend on AQE.
     """
     cats = products.select("product_id", staged_category().alias("product_category_name"))
     return items.join(cats, "product_id", "left")

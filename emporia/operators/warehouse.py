@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions import dates, money, text
 from emporia.operators.cleaning import stage_customers, stage_products
+from emporia.operators.joins import hot_keys, lookup_join
 from emporia.operators.keys import add_surrogate_key
 
 
@@ -210,10 +211,12 @@ def fact_order_items(items: DataFrame, dim_prod: DataFrame, dim_sell: DataFrame,
                      start=dates.CALENDAR_START, end=dates.CALENDAR_END) -> DataFrame:
     """Every item row with product, seller and shipping-date keys and decimal money.
 
-    One seller or product can hold a large share of the items; those joins
-    face a dimension with one row per key, which AQE's skew-join handling
-    splits on the item side when a partition grows too large.
+    One seller or product can hold a large share of the items, so both
+    lookups salt their hot keys (see ``lookup_join``); the hot keys are
+    counted on the item scan and the salt comes from the item's own key.
     """
+    hot_products = hot_keys(items, "product_id")
+    hot_sellers = hot_keys(items, "seller_id")
     keyed = add_surrogate_key(items, "order_item_key")
     projected = keyed.select(
         "order_item_key", "order_id", "order_item_id", "product_id", "seller_id",
@@ -221,13 +224,12 @@ def fact_order_items(items: DataFrame, dim_prod: DataFrame, dim_sell: DataFrame,
         money.cents("price", money.ITEM_PRECISION).alias("price"),
         money.cents("freight_value", money.ITEM_PRECISION).alias("freight_value"),
     )
-    return (
-        projected
-        .join(dim_prod.select("product_id", "product_key"), "product_id", "left")
-        .join(dim_sell.select("seller_id", "seller_key"), "seller_id", "left")
-        .select("order_item_key", "order_id", "order_item_id", "product_key", "seller_key",
-                "shipping_limit_date_key", "price", "freight_value")
-    )
+    with_product = lookup_join(projected, dim_prod.select("product_id", "product_key"), "product_id",
+                               hot=hot_products, row_id="order_item_key", max_broadcast_rows=0)
+    with_seller = lookup_join(with_product, dim_sell.select("seller_id", "seller_key"), "seller_id",
+                              hot=hot_sellers, row_id="order_item_key", max_broadcast_rows=0)
+    return with_seller.select("order_item_key", "order_id", "order_item_id", "product_key", "seller_key",
+                              "shipping_limit_date_key", "price", "freight_value")
 
 
 def fact_payments(payments: DataFrame) -> DataFrame:
@@ -268,42 +270,35 @@ FOREIGN_KEYS = [
 ]
 
 
-def _rows(table: str, pairs: list[tuple[str, str, Column]], frame: DataFrame) -> DataFrame:
-    """One aggregate over ``frame`` melted into (table, column, check, violations) rows."""
-    agg = frame.agg(*[expr.alias(f"__v{i}") for i, (_, _, expr) in enumerate(pairs)])
-    structs = F.array(*[
-        F.struct(F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
-                 F.col(f"__v{i}").cast("bigint").alias("violations"))
-        for i, (column, check, _) in enumerate(pairs)
-    ])
-    return agg.select(F.lit(table).alias("table_name"), F.inline(structs))
-
-
 def gold_constraint_check(gold: dict[str, DataFrame], primary_keys: dict[str, str] = PRIMARY_KEYS,
                           not_null=NOT_NULL, max_length=MAX_LENGTH) -> DataFrame:
     """Violation counts for primary keys, required columns and text lengths.
 
     The specification defaults to the warehouse's; any tables can be checked
     by passing ``primary_keys`` (table -> key column), ``not_null`` ((table,
-    column) pairs) and ``max_length`` ((table, column, limit) triples).  Per
-    table: one aggregate for NULL and length rules, and one grouped count of
-    the key for repeats.
+    column) pairs) and ``max_length`` ((table, column, limit) triples).
+
+    One grouped aggregate per table: rows are grouped by the key with the
+    rule counts summed per key (partially, map-side), then a second
+    aggregate over the per-key rows counts the rows of repeated or NULL keys
+    and totals the rules.
     """
     frames = []
     for table, df in gold.items():
         pk = primary_keys[table]
-        pairs = [(pk, "__pk_null", F.count_if(F.col(pk).isNull()))]
-        pairs += [(c, "not_null", F.count_if(F.col(c).isNull())) for t, c in not_null if t == table]
-        pairs += [(c, "max_length", F.count_if(_too_long(c, n))) for t, c, n in max_length if t == table]
-        base = _rows(table, pairs, df)
-        shared = (df.filter(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("__n"))
-                  .agg(F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).alias("__shared")))
-        nulls = base.filter(F.col("check_name") == "__pk_null").select(F.col("violations").alias("__nulls"))
-        pk_row = (nulls.withColumn("__one", F.lit(1)).join(shared.withColumn("__one", F.lit(1)), "__one")
-                  .select(F.lit(table).alias("table_name"), F.lit(pk).alias("column_name"),
-                          F.lit("primary_key").alias("check_name"),
-                          (F.col("__nulls") + F.col("__shared")).cast("bigint").alias("violations")))
-        frames.append(pk_row.unionByName(base.filter(F.col("check_name") != "__pk_null")))
+        rules = [(c, "not_null", F.col(c).isNull()) for t, c in not_null if t == table]
+        rules += [(c, "max_length", _too_long(c, n)) for t, c, n in max_length if t == table]
+        per_key = df.groupBy(pk).agg(F.count(F.lit(1)).alias("__n"),
+                                     *[F.count_if(rule).alias(f"__r{i}") for i, (_, _, rule) in enumerate(rules)])
+        totals = per_key.agg(
+            F.coalesce(F.sum(F.when(F.col(pk).isNull() | (F.col("__n") > 1), F.col("__n"))), F.lit(0)).alias("__pk"),
+            *[F.coalesce(F.sum(f"__r{i}"), F.lit(0)).alias(f"__r{i}") for i in range(len(rules))])
+        checks = [(pk, "primary_key", "__pk")] + [(c, check, f"__r{i}") for i, (c, check, _) in enumerate(rules)]
+        rows = F.array(*[
+            F.struct(F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
+                     F.col(value).cast("bigint").alias("violations"))
+            for column, check, value in checks])
+        frames.append(totals.select(F.lit(table).alias("table_name"), F.inline(rows)))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from emporia.functions import dates
 from emporia.operators import analytics, cleaning, estimates, geo, quality, reports, warehouse
 from emporia.plans.layers import counts_of, layer_path, write_bronze, write_silver
+from emporia.session import cut_lineage
 from emporia.sources import raw, schemas, store
 
 
@@ -374,19 +375,28 @@ def fact_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write_and_read(spark, fact, _table_path(spark, source_dir, "fact_payments"))
 
 
-def _lazy_gold(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _built_gold(spark: SparkSession, source_dir: str, materialize_facts: bool) -> dict[str, DataFrame]:
+    """The seven gold tables built from the sources, without load refusals.
+
+    With ``materialize_facts`` each fact is checkpointed once, so that a
+    check reading a fact several times does not rebuild its joins.
+    """
     staged = {n: raw.read_source(spark, source_dir, n) for n in
               ("customers", "sellers", "products", "shop_orders", "order_items", "order_payments")}
     staged["products"] = cleaning.stage_products(staged["products"])
-    return warehouse.build_gold(spark, staged, check=False)
+    gold = warehouse.build_gold(spark, staged, check=False)
+    if materialize_facts:
+        for name in ("fact_orders", "fact_order_items", "fact_payments"):
+            gold[name] = cut_lineage(gold[name])
+    return gold
 
 
 def gold_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.gold_constraint_check(_lazy_gold(spark, source_dir))
+    return warehouse.gold_constraint_check(_built_gold(spark, source_dir, materialize_facts=False))
 
 
 def gold_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.gold_orphan_keys(_lazy_gold(spark, source_dir))
+    return warehouse.gold_orphan_keys(_built_gold(spark, source_dir, materialize_facts=True))
 
 
 # ---------------------------------------------------------------- forecasting and learning
