@@ -41,3 +41,13 @@ def test_surrogate_keys_do_not_shuffle_rows(spark, sample_dir):
     # The only exchange aggregates one count per input partition.
     assert plan.count("Exchange") <= 2
     assert "SortMergeJoin" not in plan
+
+
+def test_item_fact_lookups_are_salted(spark, sample_dir):
+    from emporia.operators import warehouse
+
+    items = raw.read_source(spark, sample_dir, "order_items")
+    dp = warehouse.dim_products(raw.read_source(spark, sample_dir, "products"))
+    ds = warehouse.dim_sellers(raw.read_source(spark, sample_dir, "sellers"))
+    plan = warehouse.fact_order_items(items, dp, ds)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("__salt") >= 2
