@@ -18,14 +18,39 @@ from emporia.functions import text
 DEFAULT_CATEGORY = "others"
 
 
+def _apply(df: DataFrame, columns, fn) -> DataFrame:
+    columns = [columns] if isinstance(columns, str) else list(columns)
+    return df.withColumns({c: fn(c) for c in columns})
+
+
+def standardize_text(df: DataFrame, columns) -> DataFrame:
+    """Trim spaces and lower-case the given text columns."""
+    return _apply(df, columns, text.standardize_city)
+
+
+def fold_accent_columns(df: DataFrame, columns) -> DataFrame:
+    """Trim, lower-case and accent-fold the given text columns; NULL stays NULL."""
+    return _apply(df, columns, text.fold_accents)
+
+
+def normalize_city_columns(df: DataFrame, columns) -> DataFrame:
+    """Fold accents, then reduce names holding a non-letter to a-z words."""
+    return _apply(df, columns, text.normalize_city)
+
+
+def strip_special_columns(df: DataFrame, columns) -> DataFrame:
+    """Delete every character other than ASCII letters, digits and spaces."""
+    return _apply(df, columns, text.strip_special)
+
+
 def stage_customers(customers: DataFrame) -> DataFrame:
     """Trim and lower-case ``customer_city``; nothing else changes."""
-    return customers.withColumn("customer_city", text.standardize_city("customer_city"))
+    return standardize_text(customers, "customer_city")
 
 
 def stage_geolocation(geolocation: DataFrame) -> DataFrame:
     """Fold accents and normalize ``geolocation_city`` to a-z words."""
-    return geolocation.withColumn("geolocation_city", text.normalize_city("geolocation_city"))
+    return normalize_city_columns(geolocation, "geolocation_city")
 
 
 def fill_blank(df: DataFrame, column: str, value: str = DEFAULT_CATEGORY) -> DataFrame:

@@ -16,6 +16,21 @@ def layer_path(spark: SparkSession, source_dir: str, layer: str, table: str) ->
     return f"{workspace(spark, source_dir)}/{layer}/{table}"
 
 
+def snapshot_layer(spark: SparkSession, tables: dict[str, DataFrame], root: str, layer: str) -> dict[str, DataFrame]:
+    """Write every table under ``<root>/<layer>/<table>``, replacing earlier copies, and read them back."""
+    out = {}
+    for name, df in tables.items():
+        path = f"{root}/{layer}/{name}"
+        store.write_table(df, path)
+        out[name] = spark.read.parquet(path)
+    return out
+
+
+def read_layer_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
+    """Full scan of one table of a layer written by ``snapshot_layer``."""
+    return spark.read.parquet(f"{root}/{layer}/{table}")
+
+
 def stage(tables: dict[str, DataFrame], seller_corrections=()) -> dict[str, DataFrame]:
     """The five staging cleanings; the other tables pass through unchanged."""
     staged = dict(tables)

@@ -47,3 +47,21 @@ def test_text_audits_accept_text_columns(spark):
                                   "order_id string, order_item_id string, product_id string, seller_id string, "
                                   "shipping_limit_date string, price string, freight_value string")
     assert tuple(quality.audit_order_items(items).first()) == (1, 1, 1)
+
+
+def test_column_list_cleanings_and_layer_snapshot(spark, tmp_path):
+    from emporia.plans.layers import read_layer_table, snapshot_layer
+
+    # Made-up names with padding, accents and punctuation.
+    df = spark.createDataFrame([("  São Paulo ", "Olho d'Água"), (None, "4º Centenário")], "a string, b string")
+    std = cleaning.standardize_text(df, ["a", "b"]).collect()
+    assert std[0].a == "são paulo" and std[1].a is None
+    folded = cleaning.fold_accent_columns(df, "b").collect()
+    assert folded[0].b == "olho d'agua"
+    norm = cleaning.normalize_city_columns(df, ["a", "b"]).collect()
+    assert (norm[0].a, norm[0].b, norm[1].b) == ("sao paulo", "olho d agua", "centenario")
+    stripped = cleaning.strip_special_columns(df, "b").collect()
+    assert stripped[0].b == "Olho dgua" and stripped[1].b == "4 Centenrio"
+    written = snapshot_layer(spark, {"t": df}, str(tmp_path), "silver")
+    assert written["t"].count() == 2
+    assert read_layer_table(spark, str(tmp_path), "silver", "t").count() == 2
