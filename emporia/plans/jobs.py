@@ -81,13 +81,13 @@ def staging_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def deduplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write one de-duplicated copy per raw table and report rows removed."""
+    sources = {name: raw.read_source(spark, source_dir, name) for name in schemas.RAW_SOURCES}
+    paths = {name: layer_path(spark, source_dir, "deduplicated", name) for name in sources}
+    store.write_tables({paths[name]: cleaning.deduplicate(df) for name, df in sources.items()})
     frames = []
-    for name in schemas.RAW_SOURCES:
-        src = raw.read_source(spark, source_dir, name)
-        path = layer_path(spark, source_dir, "deduplicated", name)
-        store.write_table(cleaning.deduplicate(src), path)
+    for name, src in sources.items():
         total = src.agg(F.count(F.lit(1)).alias("row_count"))
-        kept = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("distinct_rows"))
+        kept = spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("distinct_rows"))
         frames.append(total.withColumn("__one", F.lit(1)).join(kept.withColumn("__one", F.lit(1)), "__one").select(
             F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"),
             F.col("distinct_rows").cast("bigint"),

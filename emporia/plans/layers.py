@@ -18,12 +18,9 @@ def layer_path(spark: SparkSession, source_dir: str, layer: str, table: str) ->
 
 def snapshot_layer(spark: SparkSession, tables: dict[str, DataFrame], root: str, layer: str) -> dict[str, DataFrame]:
     """Write every table under ``<root>/<layer>/<table>``, replacing earlier copies, and read them back."""
-    out = {}
-    for name, df in tables.items():
-        path = f"{root}/{layer}/{name}"
-        store.write_table(df, path)
-        out[name] = spark.read.parquet(path)
-    return out
+    paths = {name: f"{root}/{layer}/{name}" for name in tables}
+    store.write_tables({paths[name]: df for name, df in tables.items()})
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
 def read_layer_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
@@ -56,15 +53,15 @@ def write_bronze(spark: SparkSession, source_dir: str, source_format: str = "par
     (``<table>.csv`` exports with a header row; columns matched by name;
     ``null_value`` is the export's NULL token, if it has one).
     """
-    paths = {}
+    paths, frames = {}, {}
     for name in schemas.RAW_SOURCES:
         path = layer_path(spark, source_dir, "bronze", name)
         if source_format == "csv":
             df = raw.read_csv_source(spark, f"{source_dir}/{name}.csv", name, null_value=null_value)
         else:
             df = raw.read_source(spark, source_dir, name)
-        store.write_table(df, path)
-        paths[name] = path
+        paths[name], frames[path] = path, df
+    store.write_tables(frames)
     return paths
 
 
@@ -73,11 +70,8 @@ def write_silver(spark: SparkSession, source_dir: str, bronze_paths: dict[str, s
     """Stage the bronze tables into silver, and write the staging audit beside them."""
     bronze = {name: spark.read.parquet(p) for name, p in bronze_paths.items()}
     audit_path = layer_path(spark, source_dir, "silver_audit", "staging_audit")
-    store.write_table(quality.staging_audit(bronze), audit_path)
     staged = stage(bronze, seller_corrections)
-    paths = {}
-    for name, df in staged.items():
-        path = layer_path(spark, source_dir, "silver", name)
-        store.write_table(df, path)
-        paths[name] = path
+    paths = {name: layer_path(spark, source_dir, "silver", name) for name in staged}
+    store.write_tables({audit_path: quality.staging_audit(bronze),
+                        **{paths[name]: df for name, df in staged.items()}})
     return paths, audit_path

@@ -42,8 +42,8 @@ def verify_gold(spark: SparkSession, gold: dict[str, DataFrame], quality_path: s
     The stored results are small (one row per check), so reading them back
     to decide is cheap and the checks are not computed twice.
     """
-    store.write_table(warehouse.gold_constraint_check(gold), f"{quality_path}/constraints")
-    store.write_table(warehouse.gold_orphan_keys(gold), f"{quality_path}/orphans")
+    store.write_tables({f"{quality_path}/constraints": warehouse.gold_constraint_check(gold),
+                        f"{quality_path}/orphans": warehouse.gold_orphan_keys(gold)})
     bad = (spark.read.parquet(f"{quality_path}/constraints").filter(F.col("violations") > 0).collect()
            + spark.read.parquet(f"{quality_path}/orphans").filter(F.col("orphan_count") > 0).collect())
     if bad:
@@ -52,8 +52,7 @@ def verify_gold(spark: SparkSession, gold: dict[str, DataFrame], quality_path: s
 
 def _write_version(spark: SparkSession, root: str, version: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     base = store.version_path(root, version)
-    for name, df in tables.items():
-        store.write_table(df, f"{base}/{name}")
+    store.write_tables({f"{base}/{name}": df for name, df in tables.items()})
     return {name: spark.read.parquet(f"{base}/{name}") for name in tables}
 
 
@@ -108,12 +107,9 @@ def land_batch(spark: SparkSession, root: str, batch_name: str, batch: dict[str,
     Landing the batch first makes every later step read a fixed file scan,
     which is what keeps surrogate keys stable if a task is re-run.
     """
-    out = {}
-    for name, df in batch.items():
-        path = f"{root}/incoming/{batch_name}/{name}"
-        store.write_table(df, path)
-        out[name] = spark.read.parquet(path)
-    return out
+    paths = {name: f"{root}/incoming/{batch_name}/{name}" for name in batch}
+    store.write_tables({paths[name]: df for name, df in batch.items()})
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
 def _max_key(df: DataFrame, key: str) -> DataFrame:

@@ -10,6 +10,7 @@ current, and a rerun simply writes a new version.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,23 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.save(path)
 
 
+def write_tables(tables: dict[str, DataFrame], max_parallel: int = 4, mode: str = "overwrite") -> None:
+    """Write independent tables (path -> DataFrame) as concurrent Spark jobs.
+
+    Each write is its own job; submitting a few at once lets small tables
+    share the cluster instead of waiting for each other.  The first failure
+    is raised after all submitted writes have finished.
+    """
+    if len(tables) <= 1 or max_parallel <= 1:
+        for path, df in tables.items():
+            write_table(df, path, mode)
+        return
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(tables))) as pool:
+        futures = [pool.submit(write_table, df, path, mode) for path, df in tables.items()]
+    for f in futures:
+        f.result()
+
+
 def load_table(df: DataFrame, schema, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a table of ``schema``: columns picked by name and cast to its types.
 
