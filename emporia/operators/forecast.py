@@ -2,12 +2,17 @@
 
 The history is the number of distinct orders per category and purchase
 quarter.  Quarters not fully covered by the data (the last, partial one) are
-not used for fitting.  Each category's series, with quarters that had no
-orders filled in as 0, gets an ordinary least-squares trend over its last
-``window`` complete quarters (Spark's ``regr_slope`` / ``regr_intercept``
-aggregates), and the forecast is that line at the next quarter, floored at
-0.  A backtest fits the same model without the last complete quarter and
-reports its error next to the naive forecast (last quarter repeated).
+not used.  Each category's series, with quarters that had no orders filled
+in as 0, is forecast as a level plus a damped trend: the level is the mean
+of the last ``level_quarters`` complete quarters, the trend the
+least-squares slope (Spark's ``regr_slope``) over the last
+``trend_quarters``, and the forecast ``level + damping * slope``, floored
+at 0.  On the order history a straight-line trend overshoots once growth
+levels off, which the damping guards against; backtests over several
+origins favoured this over both a plain trend and repeating the last
+quarter.  A backtest column reports the error of the same model predicting
+the last complete quarter from the quarters before it, next to the error of
+repeating the quarter before.
 
 Everything is a grouped aggregate over one row per (category, quarter); the
 category-by-quarter grid is bounded by categories times quarters.
@@ -40,23 +45,25 @@ def quarterly_category_orders(items: DataFrame, orders: DataFrame, products: Dat
     return history, bounds
 
 
-def _fit(series: DataFrame, upto: str, window: int) -> DataFrame:
-    """Least-squares line per category over quarters (upto - window, upto]."""
-    recent = series.filter((F.col("q") <= F.col(upto)) & (F.col("q") > F.col(upto) - window))
+def _fit(series: DataFrame, upto: str, level_quarters: int, trend_quarters: int) -> DataFrame:
+    """Level, slope and last value per category from quarters up to ``upto``."""
+    recent = series.filter((F.col("q") <= F.col(upto)) & (F.col("q") > F.col(upto) - max(level_quarters, trend_quarters)))
+    in_level = F.col("q") > F.col(upto) - level_quarters
+    in_trend = F.col("q") > F.col(upto) - trend_quarters
     return recent.groupBy("product_category_name", upto).agg(
-        F.regr_slope("orders", "q").alias("slope"),
-        F.regr_intercept("orders", "q").alias("intercept"),
-        F.count(F.lit(1)).alias("history_quarters"),
+        F.avg(F.when(in_level, F.col("orders"))).alias("level"),
+        F.regr_slope(F.when(in_trend, F.col("orders")), F.when(in_trend, F.col("q"))).alias("slope"),
+        F.count(F.when(in_trend, F.lit(1))).alias("history_quarters"),
         F.max_by("orders", "q").alias("last_orders"),
     )
 
 
-def _predict(fit: DataFrame, at: F.Column) -> F.Column:
-    line = F.col("intercept") + F.col("slope") * at
-    return F.greatest(F.lit(0.0), F.coalesce(line, F.col("last_orders").cast("double")))
+def _predict(damping: float) -> F.Column:
+    return F.greatest(F.lit(0.0), F.col("level") + F.lit(damping) * F.coalesce(F.col("slope"), F.lit(0.0)))
 
 
-def category_demand_forecast(items: DataFrame, orders: DataFrame, products: DataFrame, window: int = 8) -> DataFrame:
+def category_demand_forecast(items: DataFrame, orders: DataFrame, products: DataFrame, level_quarters: int = 2,
+                             trend_quarters: int = 4, damping: float = 0.5) -> DataFrame:
     history, bounds = quarterly_category_orders(items, orders, products)
     start = history.groupBy("product_category_name").agg(F.min("q").alias("first_q"))
     grid = (start.withColumn("__one", F.lit(1)).join(bounds.withColumn("__one", F.lit(1)), "__one")
@@ -65,26 +72,25 @@ def category_demand_forecast(items: DataFrame, orders: DataFrame, products: Data
                     F.explode(F.sequence("first_q", "last_complete")).alias("q")))
     series = (grid.join(history, ["product_category_name", "q"], "left")
               .withColumn("orders", F.coalesce("orders", F.lit(0)).cast("double")))
-    fitted = _fit(series, "last_complete", window)
+    fitted = _fit(series, "last_complete", level_quarters, trend_quarters)
     target = F.col("last_complete") + 1
     forecast = fitted.select(
         "product_category_name",
         (F.floor(target / 4)).cast("int").alias("forecast_year"),
         (target % 4 + 1).cast("int").alias("forecast_quarter"),
-        _predict(fitted, target).alias("forecast_orders"),
+        _predict(damping).alias("forecast_orders"),
         F.col("last_orders").cast("bigint").alias("last_quarter_orders"),
         F.col("slope").alias("trend_per_quarter"),
         F.col("history_quarters").cast("int"),
-        F.col("last_complete"),
     )
-    # Backtest: refit without the last complete quarter and predict it.
-    back = series.withColumn("upto", F.col("last_complete") - 1)
-    back_fit = _fit(back, "upto", window)
+    # Backtest: the same model without the last complete quarter, predicting it.
+    back = series.withColumn("upto", F.col("last_complete") - 1).filter(F.col("q") <= F.col("upto"))
+    back_fit = _fit(back, "upto", level_quarters, trend_quarters)
     actual = series.filter(F.col("q") == F.col("last_complete")).select(
         "product_category_name", F.col("orders").alias("actual"))
     backtest = back_fit.join(actual, "product_category_name").select(
         "product_category_name",
-        F.abs(_predict(back_fit, F.col("upto") + 1) - F.col("actual")).alias("backtest_abs_error"),
+        F.abs(_predict(damping) - F.col("actual")).alias("backtest_abs_error"),
         F.abs(F.col("last_orders") - F.col("actual")).alias("naive_abs_error"),
     )
-    return forecast.join(backtest, "product_category_name", "left").drop("last_complete")
+    return forecast.join(backtest, "product_category_name", "left")

@@ -401,10 +401,9 @@ def gold_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forecasting and learning
 
-def category_demand_forecast(spark: SparkSession, source_dir: str, window: int = 8) -> DataFrame:
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     from emporia.operators import forecast
-    return forecast.category_demand_forecast(*_src(spark, source_dir, "order_items", "shop_orders", "products"),
-                                             window=window)
+    return forecast.category_demand_forecast(*_src(spark, source_dir, "order_items", "shop_orders", "products"))
 
 
 def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:

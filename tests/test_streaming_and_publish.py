@@ -124,9 +124,9 @@ def _versions(spark, root):
     return [r.version for r in spark.read.parquet(f"{root}/_published").orderBy("published_at").collect()]
 
 
-def test_forecast_matches_least_squares(spark, sample_dir):
+def test_forecast_matches_brute_force(spark, sample_dir):
     items, orders, products = (raw.read_source(spark, sample_dir, t) for t in ("order_items", "shop_orders", "products"))
-    out = {r.product_category_name: r for r in forecast.category_demand_forecast(items, orders, products, window=4).collect()}
+    out = {r.product_category_name: r for r in forecast.category_demand_forecast(items, orders, products).collect()}
     history, bounds = forecast.quarterly_category_orders(items, orders, products)
     last = bounds.first().last_complete
     hist = {}
@@ -137,14 +137,11 @@ def test_forecast_matches_least_squares(spark, sample_dir):
         if first > last:
             assert cat not in out
             continue
-        qs = [q for q in range(max(first, last - 3), last + 1)]
-        ys = [series.get(q, 0) for q in qs]
-        if len(qs) >= 2:
-            slope, intercept = np.polyfit(qs, ys, 1)
-            expected = max(0.0, intercept + slope * (last + 1))
-        else:
-            expected = max(0.0, float(ys[-1]))
-        assert out[cat].forecast_orders == pytest.approx(expected, abs=1e-6)
+        level = np.mean([series.get(q, 0) for q in range(max(first, last - 1), last + 1)])
+        qs = list(range(max(first, last - 3), last + 1))
+        slope = np.polyfit(qs, [series.get(q, 0) for q in qs], 1)[0] if len(qs) >= 2 else 0.0
+        assert out[cat].forecast_orders == pytest.approx(max(0.0, level + 0.5 * slope), abs=1e-6)
+        assert out[cat].last_quarter_orders == series.get(last, 0)
 
 
 def test_review_model_beats_mean_on_held_out_orders(spark):
@@ -155,3 +152,11 @@ def test_review_model_beats_mean_on_held_out_orders(spark):
     assert row.test_rmse < row.baseline_rmse
     splits = {r.order_id: r.split for r in res.select("order_id", "split").distinct().collect()}
     assert set(splits.values()) == {"train", "test"}
+
+
+def test_forecast_backtest_is_not_worse_than_repeating_the_last_quarter(spark):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    items, orders, products = (raw.read_source(spark, src, t) for t in ("order_items", "shop_orders", "products"))
+    row = forecast.category_demand_forecast(items, orders, products).agg(
+        F.avg("backtest_abs_error").alias("model"), F.avg("naive_abs_error").alias("naive")).first()
+    assert row.model <= row.naive * 1.1
