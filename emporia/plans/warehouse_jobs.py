@@ -9,6 +9,8 @@ previous warehouse in place, and a rerun publishes an identical one.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,12 +66,15 @@ def build_and_publish(spark: SparkSession, root: str, staged: dict[str, DataFram
     so that the facts look keys up in exactly the stored dimension rows.
     """
     version = store.new_version_id()
-    dims = {
-        "dim_customers": warehouse.dim_customers(staged["customers"]),
-        "dim_sellers": warehouse.dim_sellers(staged["sellers"]),
-        "dim_products": warehouse.dim_products(staged["products"], staged=True),
-        "dim_date": warehouse.dim_date(spark, start, end),
-    }
+    # The three load checks are independent jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        pending = {
+            "dim_customers": pool.submit(warehouse.dim_customers, staged["customers"]),
+            "dim_sellers": pool.submit(warehouse.dim_sellers, staged["sellers"]),
+            "dim_products": pool.submit(warehouse.dim_products, staged["products"], staged=True),
+        }
+    dims = {name: future.result() for name, future in pending.items()}
+    dims["dim_date"] = warehouse.dim_date(spark, start, end)
     stored = _write_version(spark, root, version, dims)
     facts = {
         "fact_orders": warehouse.fact_orders(staged["shop_orders"], stored["dim_customers"], start, end),
