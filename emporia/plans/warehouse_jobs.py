@@ -105,6 +105,23 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, start=dates.CALENDAR
 
 
 # ------------------------------------------------------------------ incremental merge
+#
+# An incrementally loaded warehouse keeps its dimensions in version folders
+# (rewritten by each merge, since rows may be updated) and its facts
+# append-only, one partition per load batch:
+#
+#     <root>/versions/<version>/dim_*                   dimensions
+#     <root>/facts/<fact>/load_batch=<name>/            fact rows added by a batch
+#     <root>/_batches                                   (version, batch) rows
+#     <root>/_published                                 current version marker
+#
+# A version sees the fact partitions of the batches recorded for it, so a
+# batch partition written by an interrupted merge stays invisible until its
+# version is published, and a merge touches only its own batch's facts.
+
+BATCH_COLUMN = "load_batch"
+DIMENSION_TABLES = ["dim_customers", "dim_sellers", "dim_products", "dim_date"]
+
 
 def land_batch(spark: SparkSession, root: str, batch_name: str, batch: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write an incoming batch to files and read it back.
@@ -117,6 +134,34 @@ def land_batch(spark: SparkSession, root: str, batch_name: str, batch: dict[str,
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
+def _batch_path(root: str, table: str, batch_name: str) -> str:
+    return f"{root}/facts/{table}/{BATCH_COLUMN}={batch_name}"
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[str]:
+    """Load batches visible in the current version (a short list, one row per batch)."""
+    version = store.current_version(spark, root)
+    if version is None or not store.table_exists(spark, f"{root}/_batches"):
+        return []
+    rows = spark.read.parquet(f"{root}/_batches").filter(F.col("version") == version).select("batch").collect()
+    return sorted(r.batch for r in rows)
+
+
+def read_gold_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """One table of the current version of an incrementally loaded warehouse."""
+    if table in DIMENSION_TABLES:
+        return store.read_current(spark, root, table)
+    batches = committed_batches(spark, root)
+    facts = spark.read.option("basePath", f"{root}/facts/{table}").parquet(*[_batch_path(root, table, b) for b in batches])
+    return facts.drop(BATCH_COLUMN)
+
+
+def _publish_batches(spark: SparkSession, root: str, version: str, batches: list[str], note: str) -> None:
+    rows = spark.createDataFrame([(version, b) for b in batches], "version string, batch string")
+    rows.coalesce(1).write.mode("append").parquet(f"{root}/_batches")
+    store.publish(spark, root, version, note=note)
+
+
 def _max_key(df: DataFrame, key: str) -> DataFrame:
     return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias("__max"))
 
@@ -133,22 +178,65 @@ def _upsert_dimension(current: DataFrame, incoming_dim: DataFrame, business_key:
     return untouched.unionByName(updated.select(current.columns)).unionByName(numbered)
 
 
+def _staged_batch(spark: SparkSession, landed: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    staged = dict(landed)
+    if "products" in staged:
+        staged["products"] = stage_products(staged["products"])
+    return {name: staged[name] if name in staged else spark.createDataFrame([], schema)
+            for name, schema in schemas.RAW_SOURCES.items()}
+
+
+def _write_fact_batch(spark: SparkSession, root: str, batch_name: str, facts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    paths = {name: _batch_path(root, name, batch_name) for name in facts}
+    store.write_tables({paths[name]: df for name, df in facts.items()})
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+
+def load_first_batch(spark: SparkSession, root: str, batch_name: str, batch: dict[str, DataFrame],
+                     start=dates.CALENDAR_START, end=dates.CALENDAR_END) -> str:
+    """Build a new incremental warehouse from one batch and publish it.
+
+    Any warehouse already under ``root`` is replaced as the current
+    version: the new version sees only this batch's facts.
+    """
+    staged = _staged_batch(spark, land_batch(spark, root, batch_name, batch))
+    version = store.new_version_id()
+    dims = _write_version(spark, root, version, {
+        "dim_customers": warehouse.dim_customers(staged["customers"]),
+        "dim_sellers": warehouse.dim_sellers(staged["sellers"]),
+        "dim_products": warehouse.dim_products(staged["products"], staged=True),
+        "dim_date": warehouse.dim_date(spark, start, end),
+    })
+    facts = _write_fact_batch(spark, root, batch_name, {
+        "fact_orders": warehouse.fact_orders(staged["shop_orders"], dims["dim_customers"], start, end),
+        "fact_order_items": warehouse.fact_order_items(staged["order_items"], dims["dim_products"],
+                                                       dims["dim_sellers"], start, end),
+        "fact_payments": warehouse.fact_payments(staged["order_payments"]),
+    })
+    verify_gold(spark, {**dims, **facts}, f"{store.version_path(root, version)}/_quality")
+    _publish_batches(spark, root, version, [batch_name], note=f"load {batch_name}")
+    return version
+
+
 def merge_batch(spark: SparkSession, root: str, batch_name: str, batch: dict[str, DataFrame],
-                start=dates.CALENDAR_START, end=dates.CALENDAR_END) -> str:
+                start=dates.CALENDAR_START, end=dates.CALENDAR_END) -> str | None:
     """Merge one batch of raw rows into the published warehouse and publish the result.
 
     Dimension rows are upserted by business id without renumbering; fact rows
-    are added for orders the warehouse does not hold yet (all rows of an
-    order arrive in one batch), so merging the same batch again adds nothing.
+    are added, in this batch's own partition, for orders the warehouse does
+    not hold yet (all rows of an order arrive in one batch), with keys after
+    the current maximum.  Only the dimensions and the new fact rows are
+    checked: earlier fact rows were checked when their batch was published,
+    and no dimension key ever disappears.  A batch already published is
+    left alone, so merging it again changes nothing; a merge stopped before
+    publishing rewrites its own partition when run again.
     """
-    landed = land_batch(spark, root, batch_name, batch)
-    current = {name: store.read_current(spark, root, name) for name in schemas.GOLD_TABLES}
-    staged = dict(landed)
-    if "products" in staged:
-        staged["products"] = stage_products(staged["products"])
-    empty = {name: spark.createDataFrame([], schema) for name, schema in schemas.RAW_SOURCES.items()}
-    staged = {name: staged.get(name, empty[name]) for name in schemas.RAW_SOURCES}
-
+    committed = committed_batches(spark, root)
+    if batch_name in committed:
+        return None
+    staged = _staged_batch(spark, land_batch(spark, root, batch_name, batch))
+    current_dims = {name: store.read_current(spark, root, name) for name in DIMENSION_TABLES}
+    current_facts = {name: read_gold_table(spark, root, name) for name in FACTS}
     incoming_dims = {
         "dim_customers": warehouse.dim_customers(staged["customers"], keyed=False),
         "dim_sellers": warehouse.dim_sellers(staged["sellers"], keyed=False),
@@ -156,30 +244,30 @@ def merge_batch(spark: SparkSession, root: str, batch_name: str, batch: dict[str
     }
     version = store.new_version_id()
     merged_dims = {
-        name: _upsert_dimension(current[name], incoming_dims[name], business_key, key)
+        name: _upsert_dimension(current_dims[name], incoming_dims[name], business_key, key)
         for name, (_, business_key, key) in DIMENSIONS.items()
     }
-    merged_dims["dim_date"] = current["dim_date"]
-    stored = _write_version(spark, root, version, merged_dims)
+    merged_dims["dim_date"] = current_dims["dim_date"]
+    dims = _write_version(spark, root, version, merged_dims)
 
-    new_orders = staged["shop_orders"].join(current["fact_orders"].select("order_id"), "order_id", "left_anti")
-    new_items = staged["order_items"].join(current["fact_order_items"].select("order_id").distinct(), "order_id", "left_anti")
-    new_pays = staged["order_payments"].join(current["fact_payments"].select("order_id").distinct(), "order_id", "left_anti")
+    new_rows = {
+        name: staged[source].join(current_facts[name].select("order_id").distinct(), "order_id", "left_anti")
+        for name, (source, _) in FACTS.items()
+    }
     added = {
-        "fact_orders": warehouse.fact_orders(cut_lineage(new_orders), stored["dim_customers"], start, end),
-        "fact_order_items": warehouse.fact_order_items(cut_lineage(new_items), stored["dim_products"],
-                                                       stored["dim_sellers"], start, end),
-        "fact_payments": warehouse.fact_payments(cut_lineage(new_pays)),
+        "fact_orders": warehouse.fact_orders(cut_lineage(new_rows["fact_orders"]), dims["dim_customers"], start, end),
+        "fact_order_items": warehouse.fact_order_items(cut_lineage(new_rows["fact_order_items"]), dims["dim_products"],
+                                                       dims["dim_sellers"], start, end),
+        "fact_payments": warehouse.fact_payments(cut_lineage(new_rows["fact_payments"])),
     }
-    facts = {}
+    shifted = {}
     for name, (_, key) in FACTS.items():
-        shift = _max_key(current[name], key).withColumn("__one", F.lit(1))
-        shifted = (added[name].withColumn("__one", F.lit(1)).join(F.broadcast(shift), "__one")
-                   .withColumn(key, F.col(key) + F.col("__max")).select(current[name].columns))
-        facts[name] = current[name].unionByName(shifted)
-    stored.update(_write_version(spark, root, version, facts))
-    verify_gold(spark, stored, f"{store.version_path(root, version)}/_quality")
-    store.publish(spark, root, version, note=f"merge {batch_name}")
+        offset = _max_key(current_facts[name], key).withColumn("__one", F.lit(1))
+        shifted[name] = (added[name].withColumn("__one", F.lit(1)).join(F.broadcast(offset), "__one")
+                         .withColumn(key, F.col(key) + F.col("__max")).select(current_facts[name].columns))
+    facts = _write_fact_batch(spark, root, batch_name, shifted)
+    verify_gold(spark, {**dims, **facts}, f"{store.version_path(root, version)}/_quality")
+    _publish_batches(spark, root, version, [*committed, batch_name], note=f"merge {batch_name}")
     return version
 
 
@@ -191,10 +279,7 @@ def incremental_load(spark: SparkSession, root: str, batches: list[tuple[str, di
     again publishes the same tables.
     """
     first_name, first = batches[0]
-    landed = land_batch(spark, root, first_name, first)
-    staged = dict(landed)
-    staged["products"] = stage_products(staged["products"])
-    build_and_publish(spark, root, staged, start, end)
+    load_first_batch(spark, root, first_name, first, start, end)
     for name, batch in batches[1:]:
         merge_batch(spark, root, name, batch, start, end)
-    return store.read_current(spark, root, "fact_orders")
+    return read_gold_table(spark, root, "fact_orders")

@@ -103,9 +103,10 @@ def test_incremental_merge_keeps_keys_and_is_idempotent(spark, odd_dir):
     for n in ("customers", "sellers", "products", "geolocation"):
         b1[n] = src[n]
     root = warehouse_jobs.gold_root(spark, odd_dir, "merge_test")
+    warehouse_jobs.load_first_batch(spark, root, "b1", b1)
+    after_first = {r.order_id: r.order_key for r in warehouse_jobs.read_gold_table(spark, root, "fact_orders").collect()}
     merged = warehouse_jobs.incremental_load(spark, root, [("b1", b1), ("b2", b2)])
-    after_first = {r.order_id: r.order_key for r in spark.read.parquet(
-        f"{store.version_path(root, _versions(spark, root)[0])}/fact_orders").collect()}
+    assert warehouse_jobs.committed_batches(spark, root) == ["b1", "b2"]
     rows = {r.order_id: r for r in merged.collect()}
     assert len(rows) == src["shop_orders"].count()
     assert all(rows[o].order_key == k for o, k in after_first.items())
@@ -115,13 +116,12 @@ def test_incremental_merge_keeps_keys_and_is_idempotent(spark, odd_dir):
     assert merged.select(cols).exceptAll(whole.select(cols)).count() == 0
     assert merged.filter(F.col("customer_key").isNull()).count() == whole.filter(F.col("customer_key").isNull()).count()
     before = merged.collect()
-    warehouse_jobs.merge_batch(spark, root, "b2", b2)
-    again = store.read_current(spark, root, "fact_orders").collect()
+    assert warehouse_jobs.merge_batch(spark, root, "b2", b2) is None
+    again = warehouse_jobs.read_gold_table(spark, root, "fact_orders").collect()
     assert sorted(map(tuple, before), key=str) == sorted(map(tuple, again), key=str)
-
-
-def _versions(spark, root):
-    return [r.version for r in spark.read.parquet(f"{root}/_published").orderBy("published_at").collect()]
+    # Items and payments: every source row lands once across the two batches.
+    for table, source in (("fact_order_items", "order_items"), ("fact_payments", "order_payments")):
+        assert warehouse_jobs.read_gold_table(spark, root, table).count() == src[source].count()
 
 
 def test_forecast_matches_brute_force(spark, sample_dir):
