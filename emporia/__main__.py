@@ -5,7 +5,7 @@
     python -m emporia revenue_by_category /data/marketplace --output /data/reports/by_category
 
 Without ``--output`` the first rows are printed; with it the result is
-written as Parquet.
+written as Parquet to a path that must not exist yet.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def main() -> None:
     spark = build_session(master=args.master)
     result = _find(args.job)(spark, args.source_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     spark.stop()

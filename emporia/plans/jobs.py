@@ -41,7 +41,7 @@ def ingest_raw_sources(spark: SparkSession, source_dir: str, source_format: str
 def load_category_translation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the category lookup exactly as stored and write it as a table."""
     path = layer_path(spark, source_dir, "bronze", "category_translation")
-    store.write_table(raw.read_source(spark, source_dir, "category_translation"), path)
+    store.write_table(raw.read_source(spark, source_dir, "category_translation"), path, mode="overwrite")
     return spark.read.parquet(path)
 
 
@@ -83,7 +83,7 @@ def deduplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write one de-duplicated copy per raw table and report rows removed."""
     sources = {name: raw.read_source(spark, source_dir, name) for name in schemas.RAW_SOURCES}
     paths = {name: layer_path(spark, source_dir, "deduplicated", name) for name in sources}
-    store.write_tables({paths[name]: cleaning.deduplicate(df) for name, df in sources.items()})
+    store.write_tables({paths[name]: cleaning.deduplicate(df) for name, df in sources.items()}, mode="overwrite")
     frames = []
     for name, src in sources.items():
         total = src.agg(F.count(F.lit(1)).alias("row_count"))
@@ -330,7 +330,7 @@ def _table_path(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    store.write_table(df, path)
+    store.write_table(df, path, mode="overwrite")
     return spark.read.parquet(path)
 
 

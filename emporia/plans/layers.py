@@ -16,10 +16,14 @@ def layer_path(spark: SparkSession, source_dir: str, layer: str, table: str) ->
     return f"{workspace(spark, source_dir)}/{layer}/{table}"
 
 
-def snapshot_layer(spark: SparkSession, tables: dict[str, DataFrame], root: str, layer: str) -> dict[str, DataFrame]:
-    """Write every table under ``<root>/<layer>/<table>``, replacing earlier copies, and read them back."""
+def snapshot_layer(spark: SparkSession, tables: dict[str, DataFrame], root: str, layer: str,
+                   mode: str = "errorifexists") -> dict[str, DataFrame]:
+    """Write every table under ``<root>/<layer>/<table>`` and read them back.
+
+    Existing tables make the write fail unless ``mode="overwrite"`` is given.
+    """
     paths = {name: f"{root}/{layer}/{name}" for name in tables}
-    store.write_tables({paths[name]: df for name, df in tables.items()})
+    store.write_tables({paths[name]: df for name, df in tables.items()}, mode=mode)
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
@@ -61,7 +65,7 @@ def write_bronze(spark: SparkSession, source_dir: str, source_format: str = "par
         else:
             df = raw.read_source(spark, source_dir, name)
         paths[name], frames[path] = path, df
-    store.write_tables(frames)
+    store.write_tables(frames, mode="overwrite")
     return paths
 
 
@@ -73,5 +77,5 @@ def write_silver(spark: SparkSession, source_dir: str, bronze_paths: dict[str, s
     staged = stage(bronze, seller_corrections)
     paths = {name: layer_path(spark, source_dir, "silver", name) for name in staged}
     store.write_tables({audit_path: quality.staging_audit(bronze),
-                        **{paths[name]: df for name, df in staged.items()}})
+                        **{paths[name]: df for name, df in staged.items()}}, mode="overwrite")
     return paths, audit_path

@@ -45,7 +45,7 @@ def verify_gold(spark: SparkSession, gold: dict[str, DataFrame], quality_path: s
     to decide is cheap and the checks are not computed twice.
     """
     store.write_tables({f"{quality_path}/constraints": warehouse.gold_constraint_check(gold),
-                        f"{quality_path}/orphans": warehouse.gold_orphan_keys(gold)})
+                        f"{quality_path}/orphans": warehouse.gold_orphan_keys(gold)}, mode="overwrite")
     bad = (spark.read.parquet(f"{quality_path}/constraints").filter(F.col("violations") > 0).collect()
            + spark.read.parquet(f"{quality_path}/orphans").filter(F.col("orphan_count") > 0).collect())
     if bad:
@@ -54,7 +54,7 @@ def verify_gold(spark: SparkSession, gold: dict[str, DataFrame], quality_path: s
 
 def _write_version(spark: SparkSession, root: str, version: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     base = store.version_path(root, version)
-    store.write_tables({f"{base}/{name}": df for name, df in tables.items()})
+    store.write_tables({f"{base}/{name}": df for name, df in tables.items()}, mode="overwrite")
     return {name: spark.read.parquet(f"{base}/{name}") for name in tables}
 
 
@@ -130,7 +130,7 @@ def land_batch(spark: SparkSession, root: str, batch_name: str, batch: dict[str,
     which is what keeps surrogate keys stable if a task is re-run.
     """
     paths = {name: f"{root}/incoming/{batch_name}/{name}" for name in batch}
-    store.write_tables({paths[name]: df for name, df in batch.items()})
+    store.write_tables({paths[name]: df for name, df in batch.items()}, mode="overwrite")
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
@@ -188,7 +188,7 @@ def _staged_batch(spark: SparkSession, landed: dict[str, DataFrame]) -> dict[str
 
 def _write_fact_batch(spark: SparkSession, root: str, batch_name: str, facts: dict[str, DataFrame]) -> dict[str, DataFrame]:
     paths = {name: _batch_path(root, name, batch_name) for name in facts}
-    store.write_tables({paths[name]: df for name, df in facts.items()})
+    store.write_tables({paths[name]: df for name, df in facts.items()}, mode="overwrite")
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 

@@ -17,14 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet at ``path``.
+
+    By default an existing table is left alone and the write fails; pass
+    ``mode="overwrite"`` to replace a table this library manages.
+    """
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
-def write_tables(tables: dict[str, DataFrame], max_parallel: int = 4, mode: str = "overwrite") -> None:
+def write_tables(tables: dict[str, DataFrame], max_parallel: int = 4, mode: str = "errorifexists") -> None:
     """Write independent tables (path -> DataFrame) as concurrent Spark jobs.
 
     Each write is its own job; submitting a few at once lets small tables
@@ -41,7 +46,7 @@ def write_tables(tables: dict[str, DataFrame], max_parallel: int = 4, mode: str
         f.result()
 
 
-def load_table(df: DataFrame, schema, path: str, mode: str = "overwrite") -> None:
+def load_table(df: DataFrame, schema, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a table of ``schema``: columns picked by name and cast to its types.
 
     Casts follow ANSI rules, so a value that does not fit its target type

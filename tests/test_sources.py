@@ -65,3 +65,18 @@ def test_column_list_cleanings_and_layer_snapshot(spark, tmp_path):
     written = snapshot_layer(spark, {"t": df}, str(tmp_path), "silver")
     assert written["t"].count() == 2
     assert read_layer_table(spark, str(tmp_path), "silver", "t").count() == 2
+
+
+def test_writers_do_not_replace_existing_tables_unless_asked(spark, tmp_path):
+    import pytest
+
+    from emporia.sources import store
+
+    df = spark.range(3)
+    path = str(tmp_path / "t")
+    store.write_table(df, path)
+    with pytest.raises(Exception):
+        store.write_table(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 3
+    store.write_table(spark.range(5), path, mode="overwrite")
+    assert spark.read.parquet(path).count() == 5
