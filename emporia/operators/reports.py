@@ -112,19 +112,22 @@ def revenue_over_time(orders: DataFrame, payments: DataFrame,
 def payment_type_distribution(payments: DataFrame) -> DataFrame:
     """Orders, payment rows and value per payment type, each with its share.
 
-    Shares are computed over the small per-type result (one row per type).
+    Types are free text, so their number is not bounded; the totals for the
+    shares come from a one-row aggregate of the per-type rows rather than a
+    window that would gather every type into one task.
     """
     per_type = payments.groupBy("payment_type").agg(
         F.count_distinct("order_id").cast("bigint").alias("orders"),
         F.count(F.lit(1)).cast("bigint").alias("payments"),
         F.coalesce(F.sum(money.cents("payment_value", money.PAYMENT_PRECISION)), F.lit(0)).cast(REVENUE).alias("value"),
     )
-    whole = Window.partitionBy()
-    return per_type.select(
+    totals = per_type.agg(F.sum("orders").alias("__orders"), F.sum("payments").alias("__payments"),
+                          F.sum("value").alias("__value"))
+    return _one_row_join(per_type, totals).select(
         "payment_type", "orders", "payments", "value",
-        money.ratio(F.col("orders"), F.sum("orders").over(whole)).alias("order_share"),
-        money.ratio(F.col("payments"), F.sum("payments").over(whole)).alias("payment_share"),
-        money.ratio(F.col("value"), F.sum("value").over(whole)).alias("value_share"),
+        money.ratio(F.col("orders"), F.col("__orders")).alias("order_share"),
+        money.ratio(F.col("payments"), F.col("__payments")).alias("payment_share"),
+        money.ratio(F.col("value"), F.col("__value")).alias("value_share"),
     )
 
 
