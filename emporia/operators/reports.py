@@ -222,7 +222,11 @@ def price_tier(price: Column, bounds=(50, 150), labels=("Low", "Mid", "High")) -
 
 
 def revenue_by_price_tier(items: DataFrame, bounds=(50, 150), labels=("Low", "Mid", "High")) -> DataFrame:
-    """Revenue, units and revenue share per price band of the rounded item price."""
+    """Revenue, units and revenue share per price band of the rounded item price.
+
+    The share window runs over the per-tier rows, at most one per label plus
+    the NULL tier, so it stays small whatever the data size.
+    """
     priced = items.select(money.cents("price").alias("p"))
     tiers = priced.groupBy(price_tier(F.col("p"), bounds, labels).alias("price_tier")).agg(
         F.coalesce(F.sum("p"), F.lit(0)).cast(ITEM_TOTAL).alias("revenue"),
