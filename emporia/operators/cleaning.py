@@ -141,9 +141,10 @@ def _converted(c, current: T.DataType, target: T.DataType, timestamp_format: str
         return c
     if isinstance(current, T.StringType):
         t = F.trim(c)
-        if isinstance(target, T.TimestampNTZType):
-            parsed = F.try_to_timestamp(t, F.lit(timestamp_format)) if timestamp_format else F.try_to_timestamp(t)
-            return parsed.cast(T.TimestampNTZType())
+        if isinstance(target, T.TimestampNTZType) and timestamp_format:
+            # A custom format parses in the session zone; converting back to
+            # zone-less keeps the wall-clock value.
+            return F.try_to_timestamp(t, F.lit(timestamp_format)).cast(T.TimestampNTZType())
         return t.try_cast(target)
     return c.try_cast(target)
 
@@ -152,8 +153,8 @@ def standardize_types(df: DataFrame, schema: T.StructType, timestamp_format: str
     """Convert text columns to the types of ``schema``; unparseable text becomes NULL.
 
     Columns that already have the target type pass through.  Text is trimmed
-    of spaces before conversion.  Timestamps use ``try_to_timestamp`` so that
-    a format can be given; the result is zone-less.
+    of spaces before conversion.  Timestamps in the standard layout are
+    parsed zone-less; ``timestamp_format`` gives another layout.
     """
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:

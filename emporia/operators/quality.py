@@ -196,7 +196,7 @@ def audit_order_items(items: DataFrame) -> DataFrame:
     """One row of three violation counts; accepts typed or text columns."""
     ship = F.col("shipping_limit_date")
     if isinstance(items.schema["shipping_limit_date"].dataType, T.StringType):
-        bad_ship = ship.isNotNull() & F.try_to_timestamp(F.trim(ship)).isNull()
+        bad_ship = ship.isNotNull() & F.trim(ship).try_cast("timestamp_ntz").isNull()
     else:
         bad_ship = F.lit(False)
     return items.agg(
@@ -313,7 +313,7 @@ def _table_rules(table: str, df: DataFrame) -> list[tuple[str, Column]]:
     """(rule name, violation predicate) pairs of the staging audit for one table."""
     if table == "order_items":
         ship = F.col("shipping_limit_date")
-        bad_ship = (ship.isNotNull() & F.try_to_timestamp(F.trim(ship)).isNull()
+        bad_ship = (ship.isNotNull() & F.trim(ship).try_cast("timestamp_ntz").isNull()
                     if isinstance(df.schema["shipping_limit_date"].dataType, T.StringType) else F.lit(False))
         return [("invalid_shipping_limit_date", bad_ship),
                 ("invalid_price", _amount_invalid(df, "price")),
