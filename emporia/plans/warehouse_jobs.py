@@ -106,18 +106,19 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, start=dates.CALENDAR
 
 # ------------------------------------------------------------------ incremental merge
 #
-# An incrementally loaded warehouse keeps its dimensions in version folders
-# (rewritten by each merge, since rows may be updated) and its facts
+# An incrementally loaded warehouse keeps each dimension as revisions
+# (rewritten only by a merge that brings rows for it) and its facts
 # append-only, one partition per load batch:
 #
-#     <root>/versions/<version>/dim_*                   dimensions
+#     <root>/dims/<dim>/rev=<version>/                  a dimension revision
 #     <root>/facts/<fact>/load_batch=<name>/            fact rows added by a batch
+#     <root>/_dims                                      (version, table, rev) rows
 #     <root>/_batches                                   (version, batch) rows
 #     <root>/_published                                 current version marker
 #
-# A version sees the fact partitions of the batches recorded for it, so a
-# batch partition written by an interrupted merge stays invisible until its
-# version is published, and a merge touches only its own batch's facts.
+# A version sees the dimension revisions and fact batches recorded for it,
+# so files written by an interrupted merge stay invisible until its version
+# is published, and a merge writes only what its batch changes.
 
 BATCH_COLUMN = "load_batch"
 DIMENSION_TABLES = ["dim_customers", "dim_sellers", "dim_products", "dim_date"]
@@ -138,30 +139,52 @@ def _batch_path(root: str, table: str, batch_name: str) -> str:
     return f"{root}/facts/{table}/{BATCH_COLUMN}={batch_name}"
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Load batches visible in the current version (a short list, one row per batch)."""
+def _dim_path(root: str, table: str, rev: str) -> str:
+    return f"{root}/dims/{table}/rev={rev}"
+
+
+def _current_rows(spark: SparkSession, root: str, name: str):
     version = store.current_version(spark, root)
-    if version is None or not store.table_exists(spark, f"{root}/_batches"):
+    if version is None or not store.table_exists(spark, f"{root}/{name}"):
         return []
-    rows = spark.read.parquet(f"{root}/_batches").filter(F.col("version") == version).select("batch").collect()
-    return sorted(r.batch for r in rows)
+    # One row per batch or per dimension: a short list.
+    return spark.read.parquet(f"{root}/{name}").filter(F.col("version") == version).collect()
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[str]:
+    """Load batches visible in the current version."""
+    return sorted(r.batch for r in _current_rows(spark, root, "_batches"))
+
+
+def dimension_revisions(spark: SparkSession, root: str) -> dict[str, str]:
+    """Dimension table -> revision used by the current version."""
+    return {r.table: r.rev for r in _current_rows(spark, root, "_dims")}
 
 
 def read_gold_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One table of the current version of an incrementally loaded warehouse."""
     if table in DIMENSION_TABLES:
-        return store.read_current(spark, root, table)
+        return spark.read.parquet(_dim_path(root, table, dimension_revisions(spark, root)[table]))
     batches = committed_batches(spark, root)
     facts = spark.read.option("basePath", f"{root}/facts/{table}").parquet(*[_batch_path(root, table, b) for b in batches])
     return facts.drop(BATCH_COLUMN)
 
 
-def _publish_batches(spark: SparkSession, root: str, version: str, batches: list[str], note: str) -> None:
-    rows = spark.createDataFrame([(version, b) for b in batches], "version string, batch string")
-    rows.coalesce(1).write.mode("append").parquet(f"{root}/_batches")
+def _publish_incremental(spark: SparkSession, root: str, version: str, batches: list[str],
+                         revisions: dict[str, str], note: str) -> None:
+    spark.createDataFrame([(version, b) for b in batches], "version string, batch string").coalesce(1) \
+        .write.mode("append").parquet(f"{root}/_batches")
+    spark.createDataFrame([(version, t, r) for t, r in revisions.items()], "version string, table string, rev string") \
+        .coalesce(1).write.mode("append").parquet(f"{root}/_dims")
     store.publish(spark, root, version, note=note)
 
 
+def _write_dimensions(spark: SparkSession, root: str, version: str, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    paths = {name: _dim_path(root, name, version) for name in dims}
+    store.write_tables({paths[name]: df for name, df in dims.items()}, mode="overwrite")
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+
 def _max_key(df: DataFrame, key: str) -> DataFrame:
     return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias("__max"))
 
@@ -197,11 +220,11 @@ def load_first_batch(spark: SparkSession, root: str, batch_name: str, batch: dic
     """Build a new incremental warehouse from one batch and publish it.
 
     Any warehouse already under ``root`` is replaced as the current
-    version: the new version sees only this batch's facts.
+    version: the new version sees only this batch's rows.
     """
     staged = _staged_batch(spark, land_batch(spark, root, batch_name, batch))
     version = store.new_version_id()
-    dims = _write_version(spark, root, version, {
+    dims = _write_dimensions(spark, root, version, {
         "dim_customers": warehouse.dim_customers(staged["customers"]),
         "dim_sellers": warehouse.dim_sellers(staged["sellers"]),
         "dim_products": warehouse.dim_products(staged["products"], staged=True),
@@ -214,7 +237,8 @@ def load_first_batch(spark: SparkSession, root: str, batch_name: str, batch: dic
         "fact_payments": warehouse.fact_payments(staged["order_payments"]),
     })
     verify_gold(spark, {**dims, **facts}, f"{store.version_path(root, version)}/_quality")
-    _publish_batches(spark, root, version, [batch_name], note=f"load {batch_name}")
+    _publish_incremental(spark, root, version, [batch_name], {name: version for name in dims},
+                         note=f"load {batch_name}")
     return version
 
 
@@ -222,33 +246,37 @@ def merge_batch(spark: SparkSession, root: str, batch_name: str, batch: dict[str
                 start=dates.CALENDAR_START, end=dates.CALENDAR_END) -> str | None:
     """Merge one batch of raw rows into the published warehouse and publish the result.
 
-    Dimension rows are upserted by business id without renumbering; fact rows
-    are added, in this batch's own partition, for orders the warehouse does
-    not hold yet (all rows of an order arrive in one batch), with keys after
-    the current maximum.  Only the dimensions and the new fact rows are
-    checked: earlier fact rows were checked when their batch was published,
-    and no dimension key ever disappears.  A batch already published is
-    left alone, so merging it again changes nothing; a merge stopped before
-    publishing rewrites its own partition when run again.
+    Dimension rows are upserted by business id without renumbering, in a new
+    revision of each dimension the batch brings rows for; other dimensions
+    keep their revision.  Fact rows are added, in this batch's own
+    partition, for orders the warehouse does not hold yet (all rows of an
+    order arrive in one batch), with keys after the current maximum.  Only
+    new revisions and new fact rows are checked: earlier rows were checked
+    when they were published, and no dimension key ever disappears.  A batch
+    already published is left alone, so merging it again changes nothing; a
+    merge stopped before publishing rewrites its own files when run again.
     """
     committed = committed_batches(spark, root)
     if batch_name in committed:
         return None
+    revisions = dimension_revisions(spark, root)
     staged = _staged_batch(spark, land_batch(spark, root, batch_name, batch))
-    current_dims = {name: store.read_current(spark, root, name) for name in DIMENSION_TABLES}
+    current_dims = {name: read_gold_table(spark, root, name) for name in DIMENSION_TABLES}
     current_facts = {name: read_gold_table(spark, root, name) for name in FACTS}
-    incoming_dims = {
-        "dim_customers": warehouse.dim_customers(staged["customers"], keyed=False),
-        "dim_sellers": warehouse.dim_sellers(staged["sellers"], keyed=False),
-        "dim_products": warehouse.dim_products(staged["products"], staged=True, keyed=False),
-    }
     version = store.new_version_id()
-    merged_dims = {
-        name: _upsert_dimension(current_dims[name], incoming_dims[name], business_key, key)
-        for name, (_, business_key, key) in DIMENSIONS.items()
+
+    builders = {
+        "dim_customers": lambda: warehouse.dim_customers(staged["customers"], keyed=False),
+        "dim_sellers": lambda: warehouse.dim_sellers(staged["sellers"], keyed=False),
+        "dim_products": lambda: warehouse.dim_products(staged["products"], staged=True, keyed=False),
     }
-    merged_dims["dim_date"] = current_dims["dim_date"]
-    dims = _write_version(spark, root, version, merged_dims)
+    changed = {}
+    for name, (source, business_key, key) in DIMENSIONS.items():
+        if staged[source].limit(1).count():
+            changed[name] = _upsert_dimension(current_dims[name], builders[name](), business_key, key)
+    dims = dict(current_dims)
+    dims.update(_write_dimensions(spark, root, version, changed))
+    revisions = {**revisions, **{name: version for name in changed}}
 
     new_rows = {
         name: staged[source].join(current_facts[name].select("order_id").distinct(), "order_id", "left_anti")
@@ -266,8 +294,15 @@ def merge_batch(spark: SparkSession, root: str, batch_name: str, batch: dict[str
         shifted[name] = (added[name].withColumn("__one", F.lit(1)).join(F.broadcast(offset), "__one")
                          .withColumn(key, F.col(key) + F.col("__max")).select(current_facts[name].columns))
     facts = _write_fact_batch(spark, root, batch_name, shifted)
-    verify_gold(spark, {**dims, **facts}, f"{store.version_path(root, version)}/_quality")
-    _publish_batches(spark, root, version, [*committed, batch_name], note=f"merge {batch_name}")
+    quality = f"{store.version_path(root, version)}/_quality"
+    store.write_table(warehouse.gold_constraint_check({**{n: dims[n] for n in changed}, **facts}),
+                      f"{quality}/constraints", mode="overwrite")
+    store.write_table(warehouse.gold_orphan_keys({**dims, **facts}), f"{quality}/orphans", mode="overwrite")
+    bad = (spark.read.parquet(f"{quality}/constraints").filter(F.col("violations") > 0).collect()
+           + spark.read.parquet(f"{quality}/orphans").filter(F.col("orphan_count") > 0).collect())
+    if bad:
+        raise warehouse.LoadError(f"merge checks failed: {bad}")
+    _publish_incremental(spark, root, version, [*committed, batch_name], revisions, note=f"merge {batch_name}")
     return version
 
 

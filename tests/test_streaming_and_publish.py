@@ -107,6 +107,8 @@ def test_incremental_merge_keeps_keys_and_is_idempotent(spark, odd_dir):
     after_first = {r.order_id: r.order_key for r in warehouse_jobs.read_gold_table(spark, root, "fact_orders").collect()}
     merged = warehouse_jobs.incremental_load(spark, root, [("b1", b1), ("b2", b2)])
     assert warehouse_jobs.committed_batches(spark, root) == ["b1", "b2"]
+    # Batch 2 brings no dimension rows, so every dimension keeps one revision.
+    assert len(set(warehouse_jobs.dimension_revisions(spark, root).values())) == 1
     rows = {r.order_id: r for r in merged.collect()}
     assert len(rows) == src["shop_orders"].count()
     assert all(rows[o].order_key == k for o, k in after_first.items())
@@ -160,3 +162,35 @@ def test_forecast_backtest_is_not_worse_than_repeating_the_last_quarter(spark):
     row = forecast.category_demand_forecast(items, orders, products).agg(
         F.avg("backtest_abs_error").alias("model"), F.avg("naive_abs_error").alias("naive")).first()
     assert row.model <= row.naive * 1.1
+
+
+def test_merge_upserts_dimensions_without_renumbering(spark, tmp_path):
+    from tests import golden
+
+    g = golden.frames(spark)
+    b1 = {name: df for name, df in g.items() if name != "category_translation"}
+    b1["customers"] = g["customers"].filter(F.col("customer_id").isin("c1", "c2"))
+    b1["shop_orders"] = g["shop_orders"].filter(F.col("order_id").isin("o1", "o2"))
+    for name in ("order_items", "order_payments", "order_reviews"):
+        b1[name] = g[name].filter(F.col("order_id").isin("o1", "o2"))
+    # Batch 2: a new customer and a changed city for c2 (made-up values).
+    b2 = {
+        "customers": spark.createDataFrame([("c3", "u2", "22790", "rio de janeiro", "RJ"),
+                                            ("c2", "u1", "01037", "Campinas", "SP")], schemas.CUSTOMERS),
+        "shop_orders": g["shop_orders"].filter(~F.col("order_id").isin("o1", "o2")),
+        "order_items": g["order_items"].filter(~F.col("order_id").isin("o1", "o2")),
+        "order_payments": g["order_payments"].filter(~F.col("order_id").isin("o1", "o2")),
+    }
+    root = str(tmp_path / "wh")
+    warehouse_jobs.load_first_batch(spark, root, "b1", b1)
+    before = {r.customer_id: r.customer_key for r in warehouse_jobs.read_gold_table(spark, root, "dim_customers").collect()}
+    warehouse_jobs.merge_batch(spark, root, "b2", b2)
+    after = {r.customer_id: r for r in warehouse_jobs.read_gold_table(spark, root, "dim_customers").collect()}
+    assert {c: after[c].customer_key for c in before} == before
+    assert after["c3"].customer_key == max(before.values()) + 1
+    assert after["c2"].customer_city == "campinas"
+    orders = {r.order_id: r.customer_key for r in warehouse_jobs.read_gold_table(spark, root, "fact_orders").collect()}
+    assert orders["o3"] == after["c3"].customer_key and orders["o4"] is None
+    assert sorted(orders) == ["o1", "o2", "o3", "o4", "o5"]
+    revs = warehouse_jobs.dimension_revisions(spark, root)
+    assert revs["dim_customers"] != revs["dim_sellers"]
