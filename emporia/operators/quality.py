@@ -104,27 +104,24 @@ def distinct_city_counts(customers: DataFrame, geolocation: DataFrame) -> DataFr
     """Distinct city spellings before and after each cleaning step.
 
     Each cleaning is a function of the raw value, so the raw spellings are
-    reduced to their distinct set first (a partial aggregate) and the steps
-    are measured on that small set instead of on every row.
+    reduced to their distinct set first (a partial aggregate) and each step
+    is counted on that small set, one distinct count per stage.
     """
     cust = customers.select(F.col("customer_city").alias("c")).distinct()
     geo = geolocation.select(F.col("geolocation_city").alias("c")).distinct()
-    cust_counts = cust.agg(
-        F.count_distinct("c").alias("raw"),
-        F.count_distinct(text.standardize_city("c")).alias("cleaned"),
-    )
-    geo_counts = geo.agg(
-        F.count_distinct("c").alias("raw"),
-        F.count_distinct(text.fold_accents("c")).alias("folded"),
-        F.count_distinct(text.normalize_city("c")).alias("normalized"),
-    )
-
-    def rows(frame: DataFrame, table: str, stages: list[str]) -> DataFrame:
-        pairs = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("bigint").alias("distinct_cities")) for s in stages])
-        return frame.select(F.lit(table).alias("table_name"), F.inline(pairs))
-
-    return rows(cust_counts, "customers", ["raw", "cleaned"]).unionByName(
-        rows(geo_counts, "geolocation", ["raw", "folded", "normalized"]))
+    stages = [
+        ("customers", "raw", cust, F.col("c")),
+        ("customers", "cleaned", cust, text.standardize_city("c")),
+        ("geolocation", "raw", geo, F.col("c")),
+        ("geolocation", "folded", geo, text.fold_accents("c")),
+        ("geolocation", "normalized", geo, text.normalize_city("c")),
+    ]
+    return _union([
+        frame.select(expr.alias("v")).filter(F.col("v").isNotNull()).distinct()
+        .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_cities"))
+        .select(F.lit(table).alias("table_name"), F.lit(stage).alias("stage"), "distinct_cities")
+        for table, stage, frame, expr in stages
+    ])
 
 
 def non_lowercase_values(df: DataFrame, column: str, table_name: str) -> DataFrame:
