@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions import text
 from emporia.operators import estimates, geo
+from emporia.operators.components import connected_components
 from emporia.sources import raw
 
 
@@ -17,7 +18,7 @@ def test_connected_components_long_chain(spark):
     names = [f"n{i:04d}" for i in range(300)]
     edges = [(names[i], names[i + 1]) for i in range(299)] + [("x1", "x2"), ("x2", "x3"), ("x3", "x1")]
     df = spark.createDataFrame(edges, "src string, dst string")
-    got = {r.node: r.component for r in geo.connected_components(df).collect()}
+    got = {r.node: r.component for r in connected_components(df).collect()}
     assert all(got[n] == "n0000" for n in names)
     assert {got["x1"], got["x2"], got["x3"]} == {"x1"}
 
