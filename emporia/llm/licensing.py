@@ -14,7 +14,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm.tables import read_table, row_key
+from emporia.llm.tables import join_lookup, read_table, row_key
 
 #: Spellings that mean the same in a license, after punctuation has become spaces.
 SPELLINGS = {
@@ -70,7 +70,7 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     whole = keyed.select("row", digest("text").alias("digest"), F.lit(True).alias("whole"))
     lines = keyed.select("row", F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.select("row", digest("line").alias("digest"), F.lit(False).alias("whole"))
-    found = (whole.union(lines).join(digests, "digest").groupBy("row")
+    found = (join_lookup(whole.union(lines), digests, "digest").groupBy("row")
              .agg(F.min(F.when(F.col("whole"), F.col("known_id"))).alias("license_id"),
                   F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("known_id")))).alias("notices")))
     others = [c for c in docs.columns if c != "text"]

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm.tables import payloads, read_table, row_key
+from emporia.llm.tables import join_lookup, payloads, read_table, row_key
 from emporia.session import cut_lineage
 
 MIN_WORDS = 8
@@ -108,10 +108,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     holders = table.select("row", F.explode(long_lines).alias("line")).distinct()
     firsts = (holders.groupBy("line").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
               .filter("n > 1").drop("n"))
-    pairs = holders.join(firsts, "line").filter(F.col("row") != F.col("first")).select("row", "first").distinct()
+    pairs = join_lookup(holders, firsts, "line").filter(F.col("row") != F.col("first")).select("row", "first").distinct()
     texts = table.dropDuplicates(["row"])
     earlier = texts.select(F.col("row").alias("first"), F.col("lines").alias("first_lines"))
-    aligned = pairs.join(texts, "row").join(earlier, "first").select("row", "lines", "words", "first_lines")
+    aligned = join_lookup(pairs.join(texts, "row"), earlier, "first").select("row", "lines", "words", "first_lines")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm.suffixes import common_prefixes, suffix_array
-from emporia.llm.tables import payloads, read_table, row_key
+from emporia.llm.tables import join_lookup, payloads, read_table, row_key
 from emporia.session import cut_lineage
 
 LENGTH = 400
@@ -78,7 +78,7 @@ def cut_chunks(text: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nd
     Returns the hash of each chunk's anchor, the hash of all its text, the number of its text, its
     first place and its number of windows.  The windows of a text are split among its chunks.
     """
-    anchor = max(1, length // 3)
+    anchor = max(1, 2 * length // 3)
     span = length - anchor + 1  # anchors that a window has to choose from
     n_windows = len(text) - length + 1
     if n_windows < 1:
@@ -156,11 +156,11 @@ def _settle(chunks: DataFrame) -> DataFrame:
     anchors = (chunks.groupBy("anchor")
                .agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("disputed"))
                .filter("n > 1").drop("n"))
-    shared = cut_lineage(chunks.join(anchors, "anchor"))
+    shared = cut_lineage(join_lookup(chunks, anchors, "anchor"))
     copies = (shared.filter("disputed").groupBy("anchor", "content")
               .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "windows")).alias("copy")))
     repeated = copies.filter("n > 1").select("anchor", "content", F.lit(True).alias("again"))
-    settled = (shared.join(repeated, ["anchor", "content"], "left").filter("again OR NOT disputed")
+    settled = (join_lookup(shared, repeated, ["anchor", "content"], "left").filter("again OR NOT disputed")
                .select("row", "start", "windows", F.lit(False).alias("sorted")))
     return settled.union(copies.select("copy.*", F.lit(True).alias("sorted")))
 

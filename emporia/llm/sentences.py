@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm.tables import payloads, read_table, row_key
+from emporia.llm.tables import join_lookup, payloads, read_table, row_key
 
 MIN_WORDS = 20
 #: A sentence ends after its full stop, question or exclamation mark, or with its line.
@@ -79,7 +79,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found = keyed.mapInArrow(hash_runs, f"hash long, row {keyed.schema['row'].dataType.simpleString()}, start int, end int")
     firsts = (found.groupBy("hash").agg(F.min(F.struct("row", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
               .filter("n > 1").drop("n"))
-    return (found.join(firsts, "hash").filter(F.struct("row", "start") != F.col("first"))
+    return (join_lookup(found, firsts, "hash").filter(F.struct("row", "start") != F.col("first"))
             .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("runs")))
 
 

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm.tables import payloads, read_table, row_key
+from emporia.llm.tables import join_lookup, payloads, read_table, row_key
 from emporia.operators.components import connected_components
 from emporia.session import cut_lineage
 
@@ -112,7 +112,7 @@ def links(nodes: DataFrame, max_bits: int = MAX_BITS, bucket_rows: int = BUCKET_
         members = (members.select("bits", split.alias("mask"))
                    .withColumn("shared", F.col("bits").bitwiseAND(F.col("mask"))).distinct())
         sizes = members.groupBy("mask", "shared").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        members = cut_lineage(members.join(sizes, ["mask", "shared"]))
+        members = cut_lineage(join_lookup(members, sizes, ["mask", "shared"]))
         small = members.filter(F.col("n") <= bucket_rows)
         edges = _link_buckets(small, max_bits)
         found = edges if found is None else found.union(edges)
@@ -186,7 +186,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     joined = connected_components(links(nodes, max_bits)).select(F.col("node").alias("bits"), "component")
     known = nodes.join(joined, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     firsts = known.groupBy("component").agg(F.min("first").alias("first"), F.min("first_id").alias("first_id"))
-    return signed.join(known.select("bits", "component").join(firsts, "component").drop("component"), "bits")
+    return join_lookup(signed, known.select("bits", "component").join(firsts, "component").drop("component"), "bits")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm.tables import read_table
+from emporia.llm.tables import join_lookup, read_table
 from emporia.session import checkpoint_root
 
 RECORDS_PER_FILE = 1000
@@ -59,7 +59,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, records_per_
     originals = (rows.filter(F.col("bytes") >= min_bytes).groupBy("digest")
                  .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
                  .filter("copies > 1").select("digest", "first_id", F.lit(True).alias("shared")))
-    rows = rows.join(originals, "digest", "left").withColumn(
+    rows = join_lookup(rows, originals, "digest", "left").withColumn(
         "revisits", F.coalesce("shared", F.lit(False)) & ~F.col("page_id").eqNullSafe(F.col("first_id")))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{NEW_LINE}Content-Type: text/html; charset=utf-8{NEW_LINE}Content-Length: "),
                     F.col("bytes").cast("string"), F.lit(NEW_LINE * 2))
@@ -137,8 +137,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     originals = (responses.groupBy(F.col("record_id").alias("refers_to_record"))
                  .agg(F.any_value("page_id").alias("refers_to"), F.any_value("payload_bytes").alias("payload_bytes"),
                       F.any_value("payload_digest").alias("payload_digest")))
-    revisits = (found.filter("record_type = 'revisit'").select("page_id", "record_type", "refers_to_record")
-                .join(originals, "refers_to_record", "left"))
+    revisits = (found.filter("record_type = 'revisit'").select("page_id", "record_type", "refers_to_record"))
+    revisits = join_lookup(revisits, originals, "refers_to_record", "left")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return responses.select(*columns).union(revisits.select(*columns))
 
