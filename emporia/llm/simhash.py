@@ -183,7 +183,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     signed = cut_lineage(fingerprints(docs.select(row_key().alias("row"), "text"), shingle_words))
     nodes = cut_lineage(signed.groupBy("bits").agg(F.min("row").alias("first"), F.min("row.id").alias("first_id")))
-    joined = connected_components(links(nodes, max_bits)).select(F.col("node").alias("bits"), "component")
+    joined = connected_components(cut_lineage(links(nodes, max_bits))).select(F.col("node").alias("bits"), "component")
     known = nodes.join(joined, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     firsts = known.groupBy("component").agg(F.min("first").alias("first"), F.min("first_id").alias("first_id"))
     return join_lookup(signed, known.select("bits", "component").join(firsts, "component").drop("component"), "bits")
