@@ -13,6 +13,7 @@ the others show where the texts differ.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 from collections import Counter
@@ -27,7 +28,8 @@ from emporia.llm.tables import read_table
 from emporia.session import cut_lineage
 
 LEAF_WORDS = 8
-LEAF_DIGITS = 6
+#: Three bytes of a leaf's digest are four digits in base 64.
+LEAF_DIGITS = 4
 _RUNS = re.compile(rb"\S+(?:\s+\S+){0,%d}" % (LEAF_WORDS - 1))
 
 
@@ -42,7 +44,7 @@ def fingerprint(text: bytes) -> str:
             paragraphs.clear()
 
     for line in text.split(b"\n"):
-        leaves = "".join([digest(run)[:LEAF_DIGITS] for run in _RUNS.findall(line)])
+        leaves = base64.b64encode(b"".join([xxhash.xxh3_64_digest(run)[:3] for run in _RUNS.findall(line)])).decode()
         if leaves:
             paragraphs.append(leaves)
         if not leaves or int(digest(leaves)[:2], 16) % 8 == 0:
