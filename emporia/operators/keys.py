@@ -1,67 +1,68 @@
 """Dense surrogate keys 1..N without sorting or moving rows.
 
-A global ``row_number()`` sends every row to one task, and
-``monotonically_increasing_id()`` alone leaves gaps between partitions.
-Instead each row is tagged with ``monotonically_increasing_id()``, whose
-documented layout is the partition index in the upper 31 bits and the
-row's position within the partition in the lower 33 bits.  A tiny aggregate
-counts rows per partition, a running sum over that small table gives every
-partition its starting offset, and the key is offset + position + 1.
-
-Cost: one extra pass that reads no columns, plus a broadcast of one row per
-input partition -- bounded by the number of input splits, not by the data.
-No row is shuffled and no key value can skew the work, so a key or a group
-of copies holding a third of all rows costs nothing extra.
-
-Stability: the input must be a deterministic scan -- a file scan with
-filters and projections, or a checkpointed DataFrame -- because a task that
-is re-run after a lost executor must see the same rows in the same order.
-Facts are therefore numbered on their source scan, before any join.
+A global ``row_number()`` sends every row to one task.  Instead, rows keep the
+place that they have in storage: a row's key is the number of rows in earlier
+files plus its index within its file, both of which Spark exposes for file
+scans.  A tiny table with one row per file gives every file its offset.  How a
+scan is split into tasks does not matter, so the keys hold even if executors
+join or tasks are re-run in between.
+
+Rows that do not come straight from files (or of which a filter dropped some,
+which would leave gaps) are first written to the checkpoint folder together
+with their partition and position; counts and keys both read that copy.
+
+Cost: one extra pass that reads no data columns, plus a broadcast of one row
+per file or partition.  No row is shuffled, and a key or a group of copies
+holding a third of all rows costs nothing extra.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporia.session import cut_lineage
+
 _POSITION_BITS = 33
 
 
+def _placed_by_file(df: DataFrame) -> DataFrame | None:
+    """Rows with their file (``__part``) and index in it (``__pos``); None if ``df`` is not a file scan."""
+    try:
+        return df.withColumns({"__part": F.col("_metadata.file_path"), "__pos": F.col("_metadata.row_index")})
+    except AnalysisException:
+        return None
+
+
+def _placed_by_checkpoint(df: DataFrame) -> DataFrame:
+    """A stored copy of the rows with their partition and position at the time of writing."""
+    # The documented layout: partition index in the upper 31 bits, position in the lower 33.
+    stored = cut_lineage(df.withColumn("__rowid", F.monotonically_increasing_id()))
+    return stored.withColumns({"__part": F.shiftright("__rowid", _POSITION_BITS),
+                               "__pos": F.col("__rowid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))}).drop("__rowid")
+
+
+def _row_counts(placed: DataFrame) -> DataFrame:
+    return cut_lineage(placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"), F.max("__pos").alias("__last")))
+
+
 def add_surrogate_key(df: DataFrame, name: str, base: int | DataFrame = 0) -> DataFrame:
     """Return ``df`` with a leading bigint column ``name`` holding base+1..base+N.
 
     ``base`` may be an int or a one-row DataFrame with a single bigint column,
     which lets an incremental load continue after the current maximum key.
+    ``df`` is a table with any filters and projections; checkpoint a join first.
     """
-    tagged = df.withColumn("__rowid", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("__rowid"), _POSITION_BITS)
-    pos = F.col("__rowid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-
-    counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))
-    # One row per input partition: small by construction, so one task and a
-    # broadcast are fine here.
+    if isinstance(base, DataFrame):
+        base = base.first()[0] or 0
+    placed = _placed_by_file(df)
+    counts = _row_counts(placed) if placed is not None else None
+    if counts is None or not counts.filter(F.col("__last") + 1 != F.col("__rows")).isEmpty():
+        placed = _placed_by_checkpoint(df)
+        counts = _row_counts(placed)
+    # One row per file or partition: small by construction, so one task and a broadcast are fine here.
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
-    if isinstance(base, DataFrame):
-        # A one-row frame: attach it to the per-partition offsets through a
-        # constant key, so the data rows never see a cartesian product.
-        base_row = base.select(
-            F.lit(1).alias("__one"),
-            F.coalesce(F.col(base.columns[0]).cast("bigint"), F.lit(0)).alias("__base"),
-        )
-        offsets = (
-            offsets.withColumn("__one", F.lit(1))
-            .join(F.broadcast(base_row), "__one")
-            .select("__part", (F.col("__offset") + F.col("__base")).alias("__offset"))
-        )
-        start = F.lit(0)
-    else:
-        start = F.lit(int(base))
-
-    keyed = (
-        tagged.withColumn("__part", part)
-        .withColumn("__pos", pos)
-        .join(F.broadcast(offsets), "__part")
-        .withColumn(name, (start + F.col("__offset") + F.col("__pos") + F.lit(1)).cast("bigint"))
-    )
-    return keyed.select(name, *df.columns)
+    key = (F.lit(base + 1) + F.col("__offset") + F.col("__pos")).cast("bigint")
+    return placed.join(F.broadcast(offsets), "__part").withColumn(name, key).select(name, *df.columns)

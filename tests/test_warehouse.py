@@ -28,6 +28,28 @@ def test_surrogate_keys_are_dense_on_many_partitions(spark, tmp_path):
     assert again == sorted((r.k, r.a, r.b) for r in keyed.collect())
 
 
+def test_surrogate_keys_hold_when_the_split_layout_changes(spark, tmp_path):
+    spark.range(4000).repartition(5).write.parquet(str(tmp_path / "t"))
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes")}
+    spark.conf.set("spark.sql.files.openCostInBytes", "1024")
+    try:
+        for condition in ("true", "id % 3 = 0"):
+            keyed = add_surrogate_key(spark.read.parquet(str(tmp_path / "t")).filter(condition), "k")
+            seen = set()
+            for parts in ("1", "3", "40"):
+                # As if executors had joined: the same query is split into other tasks.
+                spark.conf.set("spark.sql.files.minPartitionNum", parts)
+                spark.conf.set("spark.sql.files.maxPartitionBytes", str(200_000 // int(parts)))
+                rows = keyed.filter("k > 0").collect()
+                assert sorted(r.k for r in rows) == list(range(1, len(rows) + 1))
+                seen.add(frozenset((r.k, r.id) for r in rows))
+            assert len(seen) == 1 and len(rows) in (4000, 1334)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_surrogate_keys_continue_after_base(spark):
     df = spark.range(10).toDF("x")
     base = spark.createDataFrame([(41,)], "m long")
