@@ -187,6 +187,11 @@ def order_delivery_metrics(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", *[c.alias(n) for n, c in delivery_metrics().items()])
 
 
+def _with_key(rows: DataFrame, key: str) -> DataFrame:
+    """Rows that bring their surrogate key keep it; a merge assigns keys before it builds facts."""
+    return rows if key in rows.columns else add_surrogate_key(rows, key)
+
+
 def fact_orders(orders: DataFrame, dim_cust: DataFrame, start=dates.CALENDAR_START, end=dates.CALENDAR_END) -> DataFrame:
     """Every order with its customer key, five date keys and two delivery measures.
 
@@ -194,7 +199,7 @@ def fact_orders(orders: DataFrame, dim_cust: DataFrame, start=dates.CALENDAR_STA
     large as the orders, so the customer lookup is an ordinary shuffle join
     that AQE may turn into a broadcast when the dimension turns out small.
     """
-    keyed = add_surrogate_key(orders, "order_key")
+    keyed = _with_key(orders, "order_key")
     projected = keyed.select(
         "order_key", "order_id", "customer_id", "order_status",
         *[dates.date_key(src, start, end).alias(k) for k, src in ORDER_DATE_COLUMNS.items()],
@@ -217,7 +222,7 @@ def fact_order_items(items: DataFrame, dim_prod: DataFrame, dim_sell: DataFrame,
     """
     hot_products = hot_keys(items, "product_id")
     hot_sellers = hot_keys(items, "seller_id")
-    keyed = add_surrogate_key(items, "order_item_key")
+    keyed = _with_key(items, "order_item_key")
     projected = keyed.select(
         "order_item_key", "order_id", "order_item_id", "product_id", "seller_id",
         dates.date_key("shipping_limit_date", start, end).alias("shipping_limit_date_key"),
@@ -234,7 +239,7 @@ def fact_order_items(items: DataFrame, dim_prod: DataFrame, dim_sell: DataFrame,
 
 def fact_payments(payments: DataFrame) -> DataFrame:
     """Every payment row with its value as decimal(12,2); no join."""
-    keyed = add_surrogate_key(payments, "payment_key")
+    keyed = _with_key(payments, "payment_key")
     return keyed.select(
         "payment_key", "order_id", "payment_sequential", "payment_type", "payment_installments",
         money.cents("payment_value", money.PAYMENT_PRECISION).alias("payment_value"),

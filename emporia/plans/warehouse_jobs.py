@@ -58,6 +58,14 @@ def _write_version(spark: SparkSession, root: str, version: str, tables: dict[st
     return {name: spark.read.parquet(f"{base}/{name}") for name in tables}
 
 
+def require_all_rows(sources: dict[str, DataFrame], written: dict[str, DataFrame]) -> None:
+    """Raise ``LoadError`` unless each written table has as many rows as what it was built from."""
+    for name, source in sources.items():
+        expected, found = source.count(), written[name].count()
+        if expected != found:
+            raise warehouse.LoadError(f"{name} has {found} rows, its source {expected}")
+
+
 def build_and_publish(spark: SparkSession, root: str, staged: dict[str, DataFrame],
                       start=dates.CALENDAR_START, end=dates.CALENDAR_END) -> str:
     """Build the seven tables from staged sources, check them and publish.
@@ -83,6 +91,7 @@ def build_and_publish(spark: SparkSession, root: str, staged: dict[str, DataFram
         "fact_payments": warehouse.fact_payments(staged["order_payments"]),
     }
     stored.update(_write_version(spark, root, version, facts))
+    require_all_rows({name: staged[source] for name, (source, *_) in {**DIMENSIONS, **FACTS}.items()}, stored)
     verify_gold(spark, stored, f"{store.version_path(root, version)}/_quality")
     store.publish(spark, root, version, note="full build")
     return version
@@ -106,87 +115,69 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, start=dates.CALENDAR
 
 # ------------------------------------------------------------------ incremental merge
 #
-# An incrementally loaded warehouse keeps each dimension as revisions
-# (rewritten only by a merge that brings rows for it) and its facts
-# append-only, one partition per load batch:
+# An incrementally loaded warehouse keeps each dimension as revisions and its
+# facts as the rows that each load wrote.  Every load has its own version id:
 #
-#     <root>/dims/<dim>/rev=<version>/                  a dimension revision
-#     <root>/facts/<fact>/load_batch=<name>/            fact rows added by a batch
-#     <root>/_dims                                      (version, table, rev) rows
-#     <root>/_batches                                   (version, batch) rows
-#     <root>/_published                                 current version marker
+#     <root>/incoming/<version>/<source>      the batch as it arrived, with fact keys
+#     <root>/dims/<dim>/<version>             a dimension revision
+#     <root>/facts/<fact>/load=<version>      fact rows added or replaced by the load
+#     <root>/outdated/<fact>/<version>        (key, load) of all rows replaced so far
+#     <root>/waiting/<fact>/<version>         source rows whose customer, product or seller is still missing
+#     <root>/_parts                           what each version consists of
+#     <root>/_published                       current version marker
 #
-# A version sees the dimension revisions and fact batches recorded for it,
-# so files written by an interrupted merge stay invisible until its version
-# is published, and a merge writes only what its batch changes.
+# No file is ever overwritten, and readers see only what the current version
+# lists, so a load that stops half-way leaves the warehouse as it was.
 
-BATCH_COLUMN = "load_batch"
 DIMENSION_TABLES = ["dim_customers", "dim_sellers", "dim_products", "dim_date"]
+# Fact -> the ids that it looks up: column, source of the dimension, dimension key.
+LOOKUPS = {
+    "fact_orders": [("customer_id", "customers", "customer_key")],
+    "fact_order_items": [("product_id", "products", "product_key"), ("seller_id", "sellers", "seller_key")],
+    "fact_payments": [],
+}
+_PARTS = "version string, kind string, name string, part string, place long"
 
 
-def land_batch(spark: SparkSession, root: str, batch_name: str, batch: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write an incoming batch to files and read it back.
-
-    Landing the batch first makes every later step read a fixed file scan,
-    which is what keeps surrogate keys stable if a task is re-run.
-    """
-    paths = {name: f"{root}/incoming/{batch_name}/{name}" for name in batch}
-    store.write_tables({paths[name]: df for name, df in batch.items()}, mode="overwrite")
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
-
-
-def _batch_path(root: str, table: str, batch_name: str) -> str:
-    return f"{root}/facts/{table}/{BATCH_COLUMN}={batch_name}"
-
-
-def _dim_path(root: str, table: str, rev: str) -> str:
-    return f"{root}/dims/{table}/rev={rev}"
-
-
-def _current_rows(spark: SparkSession, root: str, name: str):
+def _parts(spark: SparkSession, root: str, kind: str) -> dict[str, list]:
+    """Name -> parts of one kind in the current version, in order: a short list per table or batch."""
     version = store.current_version(spark, root)
-    if version is None or not store.table_exists(spark, f"{root}/{name}"):
-        return []
-    # One row per batch or per dimension: a short list.
-    return spark.read.parquet(f"{root}/{name}").filter(F.col("version") == version).collect()
+    if version is None:
+        return {}
+    found: dict[str, list] = {}
+    rows = spark.read.schema(_PARTS).parquet(f"{root}/_parts").filter((F.col("version") == version) & (F.col("kind") == kind))
+    for row in rows.orderBy("place").collect():
+        found.setdefault(row["name"], []).append(row)
+    return found
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Load batches visible in the current version."""
-    return sorted(r.batch for r in _current_rows(spark, root, "_batches"))
+    """Batches that the current version holds, in the order of their loads."""
+    rows = [r for batch in _parts(spark, root, "batch").values() for r in batch]
+    return [r["name"] for r in sorted(rows, key=lambda r: r.place)]
 
 
 def dimension_revisions(spark: SparkSession, root: str) -> dict[str, str]:
-    """Dimension table -> revision used by the current version."""
-    return {r.table: r.rev for r in _current_rows(spark, root, "_dims")}
+    """Dimension -> the load that wrote the revision used by the current version."""
+    return {name: rows[0].part for name, rows in _parts(spark, root, "dim").items()}
+
+
+def _stored_facts(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Current rows of a fact, with the ``load`` that wrote them."""
+    key = FACTS[table][1]
+    loads = [r.part for r in _parts(spark, root, "fact")[table]]
+    rows = spark.read.option("basePath", f"{root}/facts/{table}").parquet(*[f"{root}/facts/{table}/load={v}" for v in loads])
+    outdated = _parts(spark, root, "outdated").get(table)
+    if outdated:
+        rows = rows.join(spark.read.parquet(f"{root}/outdated/{table}/{outdated[0].part}"), [key, "load"], "left_anti")
+    return rows
 
 
 def read_gold_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One table of the current version of an incrementally loaded warehouse."""
     if table in DIMENSION_TABLES:
-        return spark.read.parquet(_dim_path(root, table, dimension_revisions(spark, root)[table]))
-    batches = committed_batches(spark, root)
-    facts = spark.read.option("basePath", f"{root}/facts/{table}").parquet(*[_batch_path(root, table, b) for b in batches])
-    return facts.drop(BATCH_COLUMN)
-
-
-def _publish_incremental(spark: SparkSession, root: str, version: str, batches: list[str],
-                         revisions: dict[str, str], note: str) -> None:
-    spark.createDataFrame([(version, b) for b in batches], "version string, batch string").coalesce(1) \
-        .write.mode("append").parquet(f"{root}/_batches")
-    spark.createDataFrame([(version, t, r) for t, r in revisions.items()], "version string, table string, rev string") \
-        .coalesce(1).write.mode("append").parquet(f"{root}/_dims")
-    store.publish(spark, root, version, note=note)
-
-
-def _write_dimensions(spark: SparkSession, root: str, version: str, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    paths = {name: _dim_path(root, name, version) for name in dims}
-    store.write_tables({paths[name]: df for name, df in dims.items()}, mode="overwrite")
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
-
-
-def _max_key(df: DataFrame, key: str) -> DataFrame:
-    return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias("__max"))
+        return spark.read.parquet(f"{root}/dims/{table}/{dimension_revisions(spark, root)[table]}")
+    return _stored_facts(spark, root, table).drop("load")
 
 
 def _upsert_dimension(current: DataFrame, incoming_dim: DataFrame, business_key: str, key: str) -> DataFrame:
@@ -195,126 +186,187 @@ def _upsert_dimension(current: DataFrame, incoming_dim: DataFrame, business_key:
     updated = (current.select(key, business_key).join(incoming_dim, business_key, "inner")
                .select(key, business_key, *attrs))
     untouched = current.join(incoming_dim.select(business_key), business_key, "left_anti").select(current.columns)
-    fresh = incoming_dim.join(current.select(business_key), business_key, "left_anti")
-    fresh = cut_lineage(fresh)
-    numbered = add_surrogate_key(fresh, key, base=_max_key(current, key)).select(current.columns)
+    fresh = cut_lineage(incoming_dim.join(current.select(business_key), business_key, "left_anti"))
+    numbered = add_surrogate_key(fresh, key, base=current.agg(F.max(key))).select(current.columns)
     return untouched.unionByName(updated.select(current.columns)).unionByName(numbered)
 
 
-def _staged_batch(spark: SparkSession, landed: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    staged = dict(landed)
-    if "products" in staged:
-        staged["products"] = stage_products(staged["products"])
-    return {name: staged[name] if name in staged else spark.createDataFrame([], schema)
-            for name, schema in schemas.RAW_SOURCES.items()}
-
-
-def _write_fact_batch(spark: SparkSession, root: str, batch_name: str, facts: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    paths = {name: _batch_path(root, name, batch_name) for name in facts}
-    store.write_tables({paths[name]: df for name, df in facts.items()}, mode="overwrite")
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
+def _write_and_read(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write path -> rows side by side, and read them back."""
+    store.write_tables(tables)
+    return {path: spark.read.parquet(path) for path in tables}
 
 
 def load_first_batch(spark: SparkSession, root: str, batch_name: str, batch: dict[str, DataFrame],
                      start=dates.CALENDAR_START, end=dates.CALENDAR_END) -> str:
     """Build a new incremental warehouse from one batch and publish it.
 
-    Any warehouse already under ``root`` is replaced as the current
-    version: the new version sees only this batch's rows.
+    A warehouse that is already under ``root`` stays in place until then; the
+    new version sees only this batch's rows.
     """
-    staged = _staged_batch(spark, land_batch(spark, root, batch_name, batch))
-    version = store.new_version_id()
-    dims = _write_dimensions(spark, root, version, {
-        "dim_customers": warehouse.dim_customers(staged["customers"]),
-        "dim_sellers": warehouse.dim_sellers(staged["sellers"]),
-        "dim_products": warehouse.dim_products(staged["products"], staged=True),
-        "dim_date": warehouse.dim_date(spark, start, end),
-    })
-    facts = _write_fact_batch(spark, root, batch_name, {
-        "fact_orders": warehouse.fact_orders(staged["shop_orders"], dims["dim_customers"], start, end),
-        "fact_order_items": warehouse.fact_order_items(staged["order_items"], dims["dim_products"],
-                                                       dims["dim_sellers"], start, end),
-        "fact_payments": warehouse.fact_payments(staged["order_payments"]),
-    })
-    verify_gold(spark, {**dims, **facts}, f"{store.version_path(root, version)}/_quality")
-    _publish_incremental(spark, root, version, [batch_name], {name: version for name in dims},
-                         note=f"load {batch_name}")
-    return version
+    return _load(spark, root, batch_name, batch, start, end, onto_current=False)
 
 
 def merge_batch(spark: SparkSession, root: str, batch_name: str, batch: dict[str, DataFrame],
                 start=dates.CALENDAR_START, end=dates.CALENDAR_END) -> str | None:
     """Merge one batch of raw rows into the published warehouse and publish the result.
 
-    Dimension rows are upserted by business id without renumbering, in a new
-    revision of each dimension the batch brings rows for; other dimensions
-    keep their revision.  Fact rows are added, in this batch's own
-    partition, for orders the warehouse does not hold yet (all rows of an
-    order arrive in one batch), with keys after the current maximum.  Only
-    new revisions and new fact rows are checked: earlier rows were checked
-    when they were published, and no dimension key ever disappears.  A batch
-    already published is left alone, so merging it again changes nothing; a
-    merge stopped before publishing rewrites its own files when run again.
+    * Dimension rows are upserted by business id without renumbering.
+    * An order that the warehouse holds takes the values that arrive and keeps its
+      ``order_key``; other orders are added.
+    * All item and payment rows are added, also for orders that have some already.
+    * Facts that were waiting for a customer, product or seller get its key when it arrives.
+
+    Of the facts loaded before, only the ids and keys of orders are read, and
+    only new rows and changed dimensions are checked.  A batch already
+    published is left alone, so merging it again changes nothing.
     """
-    committed = committed_batches(spark, root)
-    if batch_name in committed:
+    if batch_name in committed_batches(spark, root):
         return None
-    revisions = dimension_revisions(spark, root)
-    staged = _staged_batch(spark, land_batch(spark, root, batch_name, batch))
-    current_dims = {name: read_gold_table(spark, root, name) for name in DIMENSION_TABLES}
-    current_facts = {name: read_gold_table(spark, root, name) for name in FACTS}
-    version = store.new_version_id()
+    return _load(spark, root, batch_name, batch, start, end, onto_current=True)
+
+
+def _load(spark: SparkSession, root: str, batch_name: str, batch: dict[str, DataFrame], start, end,
+          onto_current: bool) -> str:
+    version = f"v{store.new_version_id()}"  # a letter keeps Spark from reading the folder's name as a number
+    kinds = ("batch", "dim", "fact", "outdated", "waiting", "last_key")
+    parts = {kind: _parts(spark, root, kind) if onto_current else {} for kind in kinds}
+    arrived = {name: batch[name] if name in batch else spark.createDataFrame([], schema)
+               for name, schema in schemas.RAW_SOURCES.items()}
+    # A fixed copy in files: every later step reads the same rows in the same order.
+    landed = _write_and_read(spark, {f"{root}/incoming/{version}/{name}": df for name, df in arrived.items()})
+    staged = {name: landed[f"{root}/incoming/{version}/{name}"] for name in arrived}
+    staged["products"] = stage_products(staged["products"])
+
+    dims, changed = _load_dimensions(spark, root, version, staged, parts["dim"], start, end)
+    rows, outdated = {}, {}
+    for name, (source, key) in FACTS.items():
+        rows[name], outdated[name] = _fact_sources(spark, root, name, staged, parts)
+    facts = {
+        "fact_orders": warehouse.fact_orders(rows["fact_orders"], dims["dim_customers"], start, end),
+        "fact_order_items": warehouse.fact_order_items(rows["fact_order_items"], dims["dim_products"],
+                                                       dims["dim_sellers"], start, end),
+        "fact_payments": warehouse.fact_payments(rows["fact_payments"]),
+    }
+    written = _write_and_read(spark, {f"{root}/facts/{name}/load={version}": df for name, df in facts.items()})
+    facts = dict(zip(facts, written.values()))
+    require_all_rows(rows, facts)
+    _verify_load(spark, {name: dims[name] for name in changed}, dims, facts, f"{store.version_path(root, version)}/_quality")
+
+    entries = [("batch", r["name"], r.part, r.place) for b in parts["batch"].values() for r in b]
+    entries.append(("batch", batch_name, version, len(entries)))
+    entries += [("dim", name, version if name in changed else parts["dim"][name][0].part, 0) for name in DIMENSION_TABLES]
+    side_tables = {}
+    for name, (_, key) in FACTS.items():
+        loads = [r.part for r in parts["fact"].get(name, [])] + [version]
+        entries += [("fact", name, load, place) for place, load in enumerate(loads)]
+        last = facts[name].agg(F.max(key)).first()[0] or 0
+        entries.append(("last_key", name, "", max(last, _last_key(parts, name))))
+        if LOOKUPS[name]:
+            side_tables[f"{root}/outdated/{name}/{version}"] = outdated[name]
+            side_tables[f"{root}/waiting/{name}/{version}"] = _still_waiting(spark, root, name, rows[name], facts[name], parts)
+            entries += [("outdated", name, version, 0), ("waiting", name, version, 0)]
+    store.write_tables(side_tables)
+    spark.createDataFrame([(version, *entry) for entry in entries], _PARTS).coalesce(1).write.mode("append").parquet(f"{root}/_parts")
+    store.publish(spark, root, version, note=f"load {batch_name}")
+    return version
 
+
+def _load_dimensions(spark: SparkSession, root: str, version: str, staged: dict[str, DataFrame], revisions: dict[str, list],
+                     start, end) -> tuple[dict[str, DataFrame], list[str]]:
+    """The dimensions after this load, and the names of those that it wrote."""
     builders = {
-        "dim_customers": lambda: warehouse.dim_customers(staged["customers"], keyed=False),
-        "dim_sellers": lambda: warehouse.dim_sellers(staged["sellers"], keyed=False),
-        "dim_products": lambda: warehouse.dim_products(staged["products"], staged=True, keyed=False),
+        "dim_customers": lambda keyed: warehouse.dim_customers(staged["customers"], keyed=keyed),
+        "dim_sellers": lambda keyed: warehouse.dim_sellers(staged["sellers"], keyed=keyed),
+        "dim_products": lambda keyed: warehouse.dim_products(staged["products"], staged=True, keyed=keyed),
     }
-    changed = {}
+    dims = {name: spark.read.parquet(f"{root}/dims/{name}/{rows[0].part}") for name, rows in revisions.items()}
+    new = {}
     for name, (source, business_key, key) in DIMENSIONS.items():
-        if staged[source].limit(1).count():
-            changed[name] = _upsert_dimension(current_dims[name], builders[name](), business_key, key)
-    dims = dict(current_dims)
-    dims.update(_write_dimensions(spark, root, version, changed))
-    revisions = {**revisions, **{name: version for name in changed}}
-
-    new_rows = {
-        name: staged[source].join(current_facts[name].select("order_id").distinct(), "order_id", "left_anti")
-        for name, (source, _) in FACTS.items()
-    }
-    added = {
-        "fact_orders": warehouse.fact_orders(cut_lineage(new_rows["fact_orders"]), dims["dim_customers"], start, end),
-        "fact_order_items": warehouse.fact_order_items(cut_lineage(new_rows["fact_order_items"]), dims["dim_products"],
-                                                       dims["dim_sellers"], start, end),
-        "fact_payments": warehouse.fact_payments(cut_lineage(new_rows["fact_payments"])),
-    }
-    shifted = {}
-    for name, (_, key) in FACTS.items():
-        offset = _max_key(current_facts[name], key).withColumn("__one", F.lit(1))
-        shifted[name] = (added[name].withColumn("__one", F.lit(1)).join(F.broadcast(offset), "__one")
-                         .withColumn(key, F.col(key) + F.col("__max")).select(current_facts[name].columns))
-    facts = _write_fact_batch(spark, root, batch_name, shifted)
-    quality = f"{store.version_path(root, version)}/_quality"
-    store.write_table(warehouse.gold_constraint_check({**{n: dims[n] for n in changed}, **facts}),
-                      f"{quality}/constraints", mode="overwrite")
-    store.write_table(warehouse.gold_orphan_keys({**dims, **facts}), f"{quality}/orphans", mode="overwrite")
+        if name not in dims:
+            new[name] = builders[name](True)
+        elif not staged[source].isEmpty():
+            new[name] = _upsert_dimension(dims[name], builders[name](False), business_key, key)
+    if "dim_date" not in dims:
+        new["dim_date"] = warehouse.dim_date(spark, start, end)
+    written = _write_and_read(spark, {f"{root}/dims/{name}/{version}": df for name, df in new.items()})
+    return {**dims, **dict(zip(new, written.values()))}, list(new)
+
+
+def _last_key(parts: dict[str, dict[str, list]], fact: str) -> int:
+    return parts["last_key"][fact][0].place if fact in parts["last_key"] else 0
+
+
+def _waiting(spark: SparkSession, root: str, fact: str, parts: dict[str, dict[str, list]]) -> DataFrame | None:
+    waiting = parts["waiting"].get(fact)
+    return spark.read.parquet(f"{root}/waiting/{fact}/{waiting[0].part}") if waiting else None
+
+
+def _fact_sources(spark: SparkSession, root: str, fact: str, staged: dict[str, DataFrame],
+                  parts: dict[str, dict[str, list]]) -> tuple[DataFrame, DataFrame]:
+    """Source rows with keys of all fact rows that this load writes, and (key, load) of all rows outdated after it."""
+    source, key = FACTS[fact]
+    rows = staged[source]
+    outdated = spark.createDataFrame([], f"{key} long, load string")
+    if parts["outdated"].get(fact):
+        outdated = spark.read.parquet(f"{root}/outdated/{fact}/{parts['outdated'][fact][0].part}")
+    replaced = None
+    if fact == "fact_orders" and parts["fact"]:
+        known = _stored_facts(spark, root, fact).select("order_id", key, "load")
+        # Only what arrives is looked up, so this is as small as the batch.
+        again = cut_lineage(rows.join(known, "order_id"))
+        replaced = again.select(key, "load")
+        fresh = cut_lineage(rows.join(again.select("order_id"), "order_id", "left_anti"))
+        keyed = add_surrogate_key(fresh, key, base=_last_key(parts, fact)).unionByName(again.drop("load"))
+    else:
+        keyed = add_surrogate_key(rows, key, base=_last_key(parts, fact))
+    waiting = _waiting(spark, root, fact, parts)
+    if waiting is not None:
+        if replaced is not None:
+            waiting = waiting.join(replaced.select(key), key, "left_anti")
+        found = [waiting.join(staged[dim].select(column), column, "left_semi") for column, dim, _ in LOOKUPS[fact]]
+        ready = found[0] if len(found) == 1 else found[0].unionByName(found[1]).dropDuplicates([key])
+        stored = _stored_facts(spark, root, fact).select(key, "load")
+        ready = cut_lineage(ready)
+        if not ready.isEmpty():
+            freed = stored.join(ready.select(key), key, "left_semi")
+            replaced = freed if replaced is None else replaced.unionByName(freed)
+            keyed = keyed.unionByName(ready)
+    return keyed, outdated if replaced is None else outdated.unionByName(replaced)
+
+
+def _still_waiting(spark: SparkSession, root: str, fact: str, rows: DataFrame, written: DataFrame,
+                   parts: dict[str, dict[str, list]]) -> DataFrame:
+    """Source rows with an id that no dimension row has: those of this load, and earlier ones that it did not write."""
+    key = FACTS[fact][1]
+    missing = F.lit(False)
+    for column, _, dim_key in LOOKUPS[fact]:
+        missing = missing | (F.col(column).isNotNull() & F.col(dim_key).isNull())
+    found = rows.join(written.select(key, *[dim_key for *_, dim_key in LOOKUPS[fact]]), key).filter(missing).select(rows.columns)
+    earlier = _waiting(spark, root, fact, parts)
+    return found if earlier is None else found.unionByName(earlier.join(rows.select(key), key, "left_anti"))
+
+
+def _verify_load(spark: SparkSession, changed: dict[str, DataFrame], dims: dict[str, DataFrame], facts: dict[str, DataFrame],
+                 quality: str) -> None:
+    store.write_tables({f"{quality}/constraints": warehouse.gold_constraint_check({**changed, **facts}),
+                        f"{quality}/orphans": warehouse.gold_orphan_keys({**dims, **facts})})
     bad = (spark.read.parquet(f"{quality}/constraints").filter(F.col("violations") > 0).collect()
            + spark.read.parquet(f"{quality}/orphans").filter(F.col("orphan_count") > 0).collect())
     if bad:
-        raise warehouse.LoadError(f"merge checks failed: {bad}")
-    _publish_incremental(spark, root, version, [*committed, batch_name], revisions, note=f"merge {batch_name}")
-    return version
+        raise warehouse.LoadError(f"load checks failed: {bad}")
 
 
 def incremental_load(spark: SparkSession, root: str, batches: list[tuple[str, dict[str, DataFrame]]],
                      start=dates.CALENDAR_START, end=dates.CALENDAR_END) -> DataFrame:
-    """Build the warehouse from the first batch, merge the others; return fact_orders.
+    """Load the batches one after the other into the warehouse under ``root``; return fact_orders.
 
-    Each run rebuilds from the first batch, so running the whole sequence
-    again publishes the same tables.
+    Batches that are published already are skipped, so a run that was stopped
+    goes on with the first one that is not.
     """
-    first_name, first = batches[0]
-    load_first_batch(spark, root, first_name, first, start, end)
-    for name, batch in batches[1:]:
-        merge_batch(spark, root, name, batch, start, end)
+    for name, batch in batches:
+        if store.current_version(spark, root) is None:
+            load_first_batch(spark, root, name, batch, start, end)
+        else:
+            merge_batch(spark, root, name, batch, start, end)
     return read_gold_table(spark, root, "fact_orders")

@@ -194,3 +194,42 @@ def test_merge_upserts_dimensions_without_renumbering(spark, tmp_path):
     assert sorted(orders) == ["o1", "o2", "o3", "o4", "o5"]
     revs = warehouse_jobs.dimension_revisions(spark, root)
     assert revs["dim_customers"] != revs["dim_sellers"]
+
+
+def test_merges_keep_late_and_repeated_deliveries(spark, tmp_path):
+    """Made-up exports: an order comes again, its customer, product and a second payment come late."""
+    import datetime as dt
+
+    day = dt.datetime(2017, 5, 1)
+
+    def order(order_id, customer, delivered=None, status="shipped"):
+        return (order_id, customer, status, day, None, None, delivered, None)
+
+    def frames(orders=(), items=(), payments=(), customers=(), products=()):
+        rows = {"shop_orders": orders, "order_items": items, "order_payments": payments, "customers": customers, "products": products}
+        return {name: spark.createDataFrame(list(r), schemas.RAW_SOURCES[name]) for name, r in rows.items()}
+
+    root = str(tmp_path / "late")
+    exports = [
+        ("e1", frames([order("o1", "c1"), order("o2", "c2"), order("o3", None)], [("o1", 1, "p1", "s1", None, 5.0, 1.0)],
+                      [("o1", 1, "voucher", 1, 2.0)], [("c1", "u1", "01037", "x", "SP")])),
+        ("e2", frames([order("o1", "c1", day + dt.timedelta(3), "delivered"), order("o4", "c2")], [("o1", 2, "p1", "s1", None, 5.0, 1.0)],
+                      [("o1", 2, "boleto", 1, 4.0), ("o1", 1, "voucher", 1, 2.0)], [("c2", "u2", "01037", "x", "SP")])),
+        ("e3", frames(products=[("p1", "toys", 1, 1, 1, 1, 1, 1, 1)])),
+    ]
+    warehouse_jobs.incremental_load(spark, root, exports[:1])
+    first = {r.order_id: r for r in warehouse_jobs.read_gold_table(spark, root, "fact_orders").collect()}
+    assert first["o1"].customer_key and first["o2"].customer_key is None
+    earlier = warehouse_jobs.read_gold_table(spark, root, "fact_orders")
+    warehouse_jobs.incremental_load(spark, root, exports)
+    assert earlier.count() == 3  # what was read before the merges stays readable
+    assert warehouse_jobs.committed_batches(spark, root) == ["e1", "e2", "e3"]
+    rows = warehouse_jobs.read_gold_table(spark, root, "fact_orders").collect()
+    orders = {r.order_id: r for r in rows}
+    customers = {r.customer_id: r.customer_key for r in warehouse_jobs.read_gold_table(spark, root, "dim_customers").collect()}
+    assert len(rows) == 4 and {o: orders[o].order_key for o in first} == {o: r.order_key for o, r in first.items()}
+    assert orders["o1"].order_status == "delivered" and orders["o1"].actual_delivery_time_days == 3
+    assert {o: r.customer_key for o, r in orders.items()} == {"o1": customers["c1"], "o2": customers["c2"], "o3": None, "o4": customers["c2"]}
+    assert warehouse_jobs.read_gold_table(spark, root, "fact_payments").count() == 3
+    items = warehouse_jobs.read_gold_table(spark, root, "fact_order_items").collect()
+    assert len(items) == 2 and all(r.product_key == 1 and r.seller_key is None for r in items)
