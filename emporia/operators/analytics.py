@@ -43,7 +43,8 @@ def credit_installment_profile(payments: DataFrame, payment_type: str = "credit_
     return payments.filter(F.col("payment_type") == payment_type).groupBy("payment_installments").agg(
         F.count(F.lit(1)).cast("bigint").alias("payments"),
         F.coalesce(F.sum(value), F.lit(0)).cast(REVENUE).alias("total_value"),
-        F.avg(value).cast("double").alias("avg_value"),
+        # The mean of decimals keeps six decimals only.
+        F.try_divide(F.sum(value).cast("double"), F.count(value)).alias("avg_value"),
     )
 
 

@@ -47,16 +47,17 @@ def _row_counts(placed: DataFrame) -> DataFrame:
     return cut_lineage(placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"), F.max("__pos").alias("__last")))
 
 
-def add_surrogate_key(df: DataFrame, name: str, base: int | DataFrame = 0) -> DataFrame:
+def add_surrogate_key(df: DataFrame, name: str, base: int | DataFrame = 0, from_files: bool = True) -> DataFrame:
     """Return ``df`` with a leading bigint column ``name`` holding base+1..base+N.
 
     ``base`` may be an int or a one-row DataFrame with a single bigint column,
     which lets an incremental load continue after the current maximum key.
-    ``df`` is a table with any filters and projections; checkpoint a join first.
+    ``df`` is a table with any filters and projections.  For a join or another
+    computed frame pass ``from_files=False``.
     """
     if isinstance(base, DataFrame):
         base = base.first()[0] or 0
-    placed = _placed_by_file(df)
+    placed = _placed_by_file(df) if from_files else None
     counts = _row_counts(placed) if placed is not None else None
     if counts is None or not counts.filter(F.col("__last") + 1 != F.col("__rows")).isEmpty():
         placed = _placed_by_checkpoint(df)

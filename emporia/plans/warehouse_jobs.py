@@ -186,8 +186,8 @@ def _upsert_dimension(current: DataFrame, incoming_dim: DataFrame, business_key:
     updated = (current.select(key, business_key).join(incoming_dim, business_key, "inner")
                .select(key, business_key, *attrs))
     untouched = current.join(incoming_dim.select(business_key), business_key, "left_anti").select(current.columns)
-    fresh = cut_lineage(incoming_dim.join(current.select(business_key), business_key, "left_anti"))
-    numbered = add_surrogate_key(fresh, key, base=current.agg(F.max(key))).select(current.columns)
+    fresh = incoming_dim.join(current.select(business_key), business_key, "left_anti")
+    numbered = add_surrogate_key(fresh, key, base=current.agg(F.max(key)), from_files=False).select(current.columns)
     return untouched.unionByName(updated.select(current.columns)).unionByName(numbered)
 
 
@@ -316,8 +316,8 @@ def _fact_sources(spark: SparkSession, root: str, fact: str, staged: dict[str, D
         # Only what arrives is looked up, so this is as small as the batch.
         again = cut_lineage(rows.join(known, "order_id"))
         replaced = again.select(key, "load")
-        fresh = cut_lineage(rows.join(again.select("order_id"), "order_id", "left_anti"))
-        keyed = add_surrogate_key(fresh, key, base=_last_key(parts, fact)).unionByName(again.drop("load"))
+        fresh = rows.join(again.select("order_id"), "order_id", "left_anti")
+        keyed = add_surrogate_key(fresh, key, base=_last_key(parts, fact), from_files=False).unionByName(again.drop("load"))
     else:
         keyed = add_surrogate_key(rows, key, base=_last_key(parts, fact))
     waiting = _waiting(spark, root, fact, parts)

@@ -62,15 +62,27 @@ def normalized(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def assert_same(spark_df, source_dir: str, sql: str, float_tol: float = 1e-6):
+def _rough(row):
+    """Sort key that does not depend on the last digits of doubles."""
+    return tuple((0, "") if v is None else (1, f"{float(v):.5g}" if isinstance(v, (int, float, decimal.Decimal)) else str(v)) for v in row)
+
+
+def _same(got, want) -> bool:
+    """Doubles agree to nine digits; everything else, decimals and counts included, exactly."""
+    if isinstance(got, float) and isinstance(want, (float, decimal.Decimal)):
+        return math.isclose(got, float(want), rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(want))
+    if isinstance(got, decimal.Decimal) and isinstance(want, float):
+        return got == round(decimal.Decimal(want), -got.as_tuple().exponent)
+    if isinstance(got, dt.datetime) and isinstance(want, dt.datetime):
+        return got.replace(tzinfo=None) == want.replace(tzinfo=None)
+    return got == want
+
+
+def assert_same(spark_df, source_dir: str, sql: str):
     names, expected = duckdb_rows(source_dir, sql)
     assert spark_df.columns == names, f"columns {spark_df.columns} != {names}"
-    got = normalized([tuple(r) for r in spark_df.collect()])
-    want = normalized(expected)
+    got = sorted((tuple(r) for r in spark_df.collect()), key=_rough)
+    want = sorted(expected, key=_rough)
     assert len(got) == len(want), f"{len(got)} rows != {len(want)} rows"
     for g, w in zip(got, want):
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=float_tol, abs_tol=float_tol), f"{g} != {w}"
-            else:
-                assert a == b, f"{g} != {w}"
+        assert all(_same(a, b) for a, b in zip(g, w)), f"{g} != {w}"
