@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions import dates, money
 from emporia.operators.cleaning import staged_category
-from emporia.operators.reports import ITEM_TOTAL, REVENUE, orders_with_revenue
+from emporia.operators.reports import ITEM_TOTAL, REVENUE, orders_with_revenue, price_tier
 
 
 def top_sellers_per_category(items: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
@@ -124,3 +124,41 @@ def daily_revenue_running_total(orders: DataFrame, payments: DataFrame) -> DataF
     w = Window.partitionBy(F.year("purchase_date")).orderBy("purchase_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select("purchase_date", "orders", "revenue",
                         F.sum("revenue").over(w).cast("decimal(32,2)").alias("running_revenue"))
+
+
+def also_bought_products(items: DataFrame, n: int = 5) -> DataFrame:
+    """For each product, the ``n`` others that most orders hold together with it."""
+    baskets = items.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    others = baskets.withColumnRenamed("product_id", "also_bought_product_id")
+    together = (baskets.join(others, "order_id").filter(F.col("product_id") != F.col("also_bought_product_id"))
+                .groupBy("product_id", "also_bought_product_id").agg(F.count(F.lit(1)).cast("bigint").alias("orders_together")))
+    best = Window.partitionBy("product_id").orderBy(F.col("orders_together").desc(), "also_bought_product_id")
+    top = together.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n)
+    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    return top.join(per_product, "product_id").select(
+        "product_id", F.col("rank").cast("int"), "also_bought_product_id", "orders_together",
+        money.ratio(F.col("orders_together"), F.col("orders")).alias("order_share"))
+
+
+def installment_mix_by_value_band(payments: DataFrame, bounds=(50, 150), labels=("Low", "Mid", "High")) -> DataFrame:
+    """Card payments per number of installments within bands of order value."""
+    value = money.cents("payment_value", money.PAYMENT_PRECISION)
+    # An order has few distinct installment counts, so the window sees short groups even if rows repeat.
+    cards = payments.groupBy("order_id", "payment_installments").agg(
+        F.count_if(F.col("payment_type") == "credit_card").alias("cards"), F.coalesce(F.sum(value), F.lit(0)).alias("value"))
+    order_value = F.sum("value").over(Window.partitionBy("order_id"))
+    mix = (cards.withColumn("value_band", price_tier(order_value, bounds, labels)).filter("cards > 0")
+           .groupBy("value_band", "payment_installments").agg(F.sum("cards").cast("bigint").alias("payments")))
+    return mix.withColumn("band_share", money.ratio(F.col("payments"), F.sum("payments").over(Window.partitionBy("value_band"))))
+
+
+def review_response_by_category(reviews: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Reviews, mean score and share of low scores per category of the reviewed order's items."""
+    categories = products.select("product_id", staged_category().alias("product_category_name"))
+    # A review counts once per category of its order, however many items the order has there.
+    bought = items.select("order_id", "product_id").distinct().join(categories, "product_id", "left") \
+        .select("order_id", "product_category_name").distinct()
+    score = F.col("review_score")
+    return reviews.select("order_id", "review_score").join(bought, "order_id").groupBy("product_category_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("reviews"), F.avg(score.cast("double")).alias("avg_score"),
+        money.ratio(F.count_if(score <= 2), F.count(score)).alias("low_share"))

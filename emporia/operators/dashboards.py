@@ -10,6 +10,8 @@ Revenue is reduced to one row per order before it meets any other fact.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,14 +97,15 @@ def price_freight_by_quarter(gold: dict[str, DataFrame], by_year: bool = True) -
     joined = gold["fact_order_items"].select("order_id", "price", "freight_value").join(periods, "order_id", "left")
     year = F.col("year") if by_year else F.lit(None).cast("int")
     return joined.groupBy(year.alias("year"), "quarter").agg(
-        F.sum("price").cast(ITEM_TOTAL).alias("total_price"), F.sum("freight_value").cast(ITEM_TOTAL).alias("total_freight"))
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(ITEM_TOTAL).alias(name)
+          for name, c in (("total_price", "price"), ("total_freight", "freight_value"))])
 
 
 def product_kpis(gold: dict[str, DataFrame]) -> DataFrame:
     items = _items(gold)
     return items.agg(
         F.count(F.lit(1)).cast("bigint").alias("units"),
-        F.sum("price").cast(ITEM_TOTAL).alias("total_price"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast(ITEM_TOTAL).alias("total_price"),
         F.count_distinct("product_key").cast("bigint").alias("products"),
         F.count_distinct("product_category_name").cast("bigint").alias("categories"),
         F.count_distinct("seller_key").cast("bigint").alias("sellers"))
@@ -146,3 +149,29 @@ def delivery_performance(gold: dict[str, DataFrame]) -> DataFrame:
         F.avg("actual_delivery_time_days").cast("double").alias("avg_delivery_days"),
         F.avg(delay).cast("double").alias("avg_delay_days"),
         money.ratio(F.count_if(delay > 0), F.count(delay)).alias("late_share"))
+
+
+# The visuals of both dashboards, and the columns that tell their rows apart.
+VISUALS = {
+    overview_kpis: [], orders_revenue_by_quarter: ["year", "quarter"], payment_type_distribution: ["payment_type"],
+    top_cities: ["rank"], price_freight_by_quarter: ["year", "quarter"], product_kpis: [],
+    revenue_by_category: ["product_category_name"], revenue_by_price_tier: ["price_tier"],
+    top_bottom_categories: ["ranking", "rank"],
+}
+
+
+def all_figures(gold: dict[str, DataFrame]) -> DataFrame:
+    """Every figure of both dashboards as one row: report, label, measure, value.
+
+    The label joins a row's key and text columns with ``|`` (NULL written as
+    NULL, empty if there are none); each other column is a measure.
+    """
+    found = []
+    for report, key in VISUALS.items():
+        table = report(gold)
+        labels = [c for c, kind in table.dtypes if c in key or kind == "string"]
+        measures = [c for c in table.columns if c not in labels]
+        label = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in labels]) if labels else F.lit("")
+        pairs = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures])
+        found.append(table.select(F.lit(report.__name__).alias("report"), label.alias("label"), F.inline(pairs)))
+    return reduce(DataFrame.unionByName, found)

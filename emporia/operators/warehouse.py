@@ -155,6 +155,22 @@ def add_fiscal_periods(calendar: DataFrame, first_month: int = 1) -> DataFrame:
     })
 
 
+def fiscal_calendar(spark: SparkSession, orders: DataFrame, items: DataFrame, first_month: int = 4,
+                    start=dates.CALENDAR_START, end=dates.CALENDAR_END) -> DataFrame:
+    """The calendar with fiscal periods, and per day the orders and items that name it in each date role."""
+    roles = {"purchased": "purchase_date_key", "approved": "approved_date_key", "handed_over": "carrier_date_key",
+             "delivered": "delivered_date_key", "promised": "estimated_delivery_date_key"}
+    keys = order_date_keys(orders, start, end)
+    named = keys.select(F.inline(F.array(*[F.struct(F.lit(role).alias("role"), F.col(c).alias("date_key"))
+                                           for role, c in roles.items()])))
+    shipping = items.select(F.lit("shipping_due").alias("role"), dates.date_key("shipping_limit_date", start, end).alias("date_key"))
+    counts = named.union(shipping).groupBy("date_key").agg(
+        *[F.count_if(F.col("role") == role).alias(role) for role in (*roles, "shipping_due")])
+    calendar = add_fiscal_periods(dim_date(spark, start, end), first_month)
+    return calendar.join(counts, "date_key", "left").select(
+        *calendar.columns, *[F.coalesce(F.col(role), F.lit(0)).cast("bigint").alias(role) for role in (*roles, "shipping_due")])
+
+
 ORDER_DATE_COLUMNS: dict[str, str] = {
     "order_purchase_date_key": "order_purchase_timestamp",
     "order_approved_date_key": "order_approved_at",
@@ -368,7 +384,8 @@ def build_gold(spark: SparkSession, staged: dict[str, DataFrame], start=dates.CA
     }
 
 
-def slice_gold(gold: dict[str, DataFrame], years=(), categories=(), states=(), statuses=()) -> dict[str, DataFrame]:
+def slice_gold(gold: dict[str, DataFrame], years=(), categories=(), states=(), statuses=(),
+               whole_orders: bool = True) -> dict[str, DataFrame]:
     """The warehouse restricted to the dashboard slicers; an empty slicer keeps all.
 
     Year (of purchase), customer state and status select orders; the
@@ -376,7 +393,8 @@ def slice_gold(gold: dict[str, DataFrame], years=(), categories=(), states=(), s
     category.  The kept order ids then restrict items and payments through
     semi joins, so every report on the sliced tables agrees on one set of
     orders.  Items of kept orders are kept whole, as payments carry no item
-    link; dimensions are unchanged.
+    link, unless ``whole_orders`` is False, which leaves items of the chosen
+    categories only; dimensions are unchanged.
     """
     orders = gold["fact_orders"]
     if years:
@@ -395,6 +413,9 @@ def slice_gold(gold: dict[str, DataFrame], years=(), categories=(), states=(), s
     kept = orders.select("order_id")
     sliced = dict(gold)
     sliced["fact_orders"] = orders
-    sliced["fact_order_items"] = gold["fact_order_items"].join(kept, "order_id", "left_semi")
+    items = gold["fact_order_items"]
+    if categories and not whole_orders:
+        items = items.join(prods, "product_key", "left_semi")
+    sliced["fact_order_items"] = items.join(kept, "order_id", "left_semi")
     sliced["fact_payments"] = gold["fact_payments"].join(kept, "order_id", "left_semi")
     return sliced

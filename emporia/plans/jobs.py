@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions import dates
-from emporia.operators import analytics, cleaning, estimates, geo, quality, reports, warehouse
-from emporia.plans.layers import counts_of, layer_path, write_bronze, write_silver
+from emporia.operators import analytics, cleaning, estimates, geo, loading, people, quality, reports, warehouse
+from emporia.plans.layers import counts_of, publish_layer, write_bronze, write_silver
 from emporia.session import cut_lineage
 from emporia.sources import raw, schemas, store
 
@@ -40,9 +40,7 @@ def ingest_raw_sources(spark: SparkSession, source_dir: str, source_format: str
 
 def load_category_translation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the category lookup exactly as stored and write it as a table."""
-    path = layer_path(spark, source_dir, "bronze", "category_translation")
-    store.write_table(raw.read_source(spark, source_dir, "category_translation"), path, mode="overwrite")
-    return spark.read.parquet(path)
+    return _write_and_read(spark, source_dir, "category_translation", raw.read_source(spark, source_dir, "category_translation"))
 
 
 def table_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,8 +80,7 @@ def staging_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def deduplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write one de-duplicated copy per raw table and report rows removed."""
     sources = {name: raw.read_source(spark, source_dir, name) for name in schemas.RAW_SOURCES}
-    paths = {name: layer_path(spark, source_dir, "deduplicated", name) for name in sources}
-    store.write_tables({paths[name]: cleaning.deduplicate(df) for name, df in sources.items()}, mode="overwrite")
+    paths = publish_layer(spark, source_dir, "deduplicated", {name: cleaning.deduplicate(df) for name, df in sources.items()})
     frames = []
     for name, src in sources.items():
         total = src.agg(F.count(F.lit(1)).alias("row_count"))
@@ -325,33 +322,29 @@ def city_name_canonicalization(spark: SparkSession, source_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- single warehouse tables
 
-def _table_path(spark: SparkSession, source_dir: str, name: str) -> str:
-    return layer_path(spark, source_dir, "tables", name)
-
-
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    store.write_table(df, path, mode="overwrite")
-    return spark.read.parquet(path)
+def _write_and_read(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Publish one table on its own and return what was written."""
+    return spark.read.parquet(publish_layer(spark, source_dir, f"tables/{name}", {name: df})[name])
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Checked and keyed customer dimension, written as a table."""
     dim = warehouse.dim_customers(*_src(spark, source_dir, "customers"))
-    return _write_and_read(spark, dim, _table_path(spark, source_dir, "dim_customers"))
+    return _write_and_read(spark, source_dir, "dim_customers", dim)
 
 
 def dim_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     dim = warehouse.dim_sellers(*_src(spark, source_dir, "sellers"))
-    return _write_and_read(spark, dim, _table_path(spark, source_dir, "dim_sellers"))
+    return _write_and_read(spark, source_dir, "dim_sellers", dim)
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     dim = warehouse.dim_products(*_src(spark, source_dir, "products"))
-    return _write_and_read(spark, dim, _table_path(spark, source_dir, "dim_products"))
+    return _write_and_read(spark, source_dir, "dim_products", dim)
 
 
 def dim_date(spark: SparkSession, source_dir: str, start=dates.CALENDAR_START, end=dates.CALENDAR_END) -> DataFrame:
-    return _write_and_read(spark, warehouse.dim_date(spark, start, end), _table_path(spark, source_dir, "dim_date"))
+    return _write_and_read(spark, source_dir, "dim_date", warehouse.dim_date(spark, start, end))
 
 
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -359,7 +352,7 @@ def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     dc = dim_customers(spark, source_dir)
     dim_date(spark, source_dir)
     fact = warehouse.fact_orders(*_src(spark, source_dir, "shop_orders"), dc)
-    return _write_and_read(spark, fact, _table_path(spark, source_dir, "fact_orders"))
+    return _write_and_read(spark, source_dir, "fact_orders", fact)
 
 
 def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -367,12 +360,12 @@ def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     ds = dim_sellers(spark, source_dir)
     dim_date(spark, source_dir)
     fact = warehouse.fact_order_items(*_src(spark, source_dir, "order_items"), dp, ds)
-    return _write_and_read(spark, fact, _table_path(spark, source_dir, "fact_order_items"))
+    return _write_and_read(spark, source_dir, "fact_order_items", fact)
 
 
 def fact_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     fact = warehouse.fact_payments(*_src(spark, source_dir, "order_payments"))
-    return _write_and_read(spark, fact, _table_path(spark, source_dir, "fact_payments"))
+    return _write_and_read(spark, source_dir, "fact_payments", fact)
 
 
 def _built_gold(spark: SparkSession, source_dir: str, materialize_facts: bool) -> dict[str, DataFrame]:
@@ -425,3 +418,42 @@ def late_delivery_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_freight_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.category_freight_share(*_src(spark, source_dir, "order_items", "shop_orders", "products"))
+
+
+def also_bought_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.also_bought_products(*_src(spark, source_dir, "order_items"))
+
+
+def installment_mix_by_value_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.installment_mix_by_value_band(*_src(spark, source_dir, "order_payments"))
+
+
+def review_response_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.review_response_by_category(*_src(spark, source_dir, "order_reviews", "order_items", "products"))
+
+
+def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return people.customer_value_scores(*_src(spark, source_dir, "customers", "shop_orders", "order_payments"))
+
+
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Address versions of each person, written as a table."""
+    history = people.customer_address_history(*_src(spark, source_dir, "customers", "shop_orders"))
+    return _write_and_read(spark, source_dir, "customer_address_history", history)
+
+
+def fiscal_calendar(spark: SparkSession, source_dir: str, first_month: int = 4) -> DataFrame:
+    """Calendar with fiscal periods starting in ``first_month``, and what happened on each day."""
+    return warehouse.fiscal_calendar(spark, *_src(spark, source_dir, "shop_orders", "order_items"), first_month)
+
+
+def typed_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the staged tables in the warehouse's column types if every value fits; account for all values."""
+    names = ("customers", "sellers", "products", "shop_orders", "order_items", "order_payments")
+    staged = dict(zip(loading.COLUMN_TYPES, _src(spark, source_dir, *names)))
+    staged["dim_customers"] = cleaning.stage_customers(staged["dim_customers"])
+    staged["dim_products"] = cleaning.stage_products(staged["dim_products"])
+    found = cut_lineage(loading.account(staged))
+    if found.filter("rejected > 0").isEmpty():
+        publish_layer(spark, source_dir, "typed", {name: loading.convert(name, rows) for name, rows in staged.items()})
+    return found

@@ -13,7 +13,24 @@ from emporia.sources import raw, schemas, store
 
 
 def layer_path(spark: SparkSession, source_dir: str, layer: str, table: str) -> str:
-    return f"{workspace(spark, source_dir)}/{layer}/{table}"
+    """Where the current copy of a layer's table is."""
+    root = f"{workspace(spark, source_dir)}/{layer}"
+    version = store.current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"nothing published under {root}")
+    return f"{store.version_path(root, version)}/{table}"
+
+
+def publish_layer(spark: SparkSession, source_dir: str, layer: str, tables: dict[str, DataFrame]) -> dict[str, str]:
+    """Write a layer's tables to a new folder and make it the current one; return their paths.
+
+    Earlier copies stay, so tables that someone has read before remain readable.
+    """
+    root, version = f"{workspace(spark, source_dir)}/{layer}", store.new_version_id()
+    paths = {name: f"{store.version_path(root, version)}/{name}" for name in tables}
+    store.write_tables({paths[name]: df for name, df in tables.items()})
+    store.publish(spark, root, version)
+    return paths
 
 
 def snapshot_layer(spark: SparkSession, tables: dict[str, DataFrame], root: str, layer: str,
@@ -50,32 +67,28 @@ def counts_of(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def write_bronze(spark: SparkSession, source_dir: str, source_format: str = "parquet",
-                 null_value: str | None = None) -> dict[str, str]:
+                 null_value: str | None = None, multiline: bool = True) -> dict[str, str]:
     """Copy the eight raw sources, in their fixed schemas, to bronze tables.
 
     ``source_format`` is ``parquet`` (``<table>.parquet``) or ``csv``
     (``<table>.csv`` exports with a header row; columns matched by name;
-    ``null_value`` is the export's NULL token, if it has one).
+    ``null_value`` is the export's NULL token, if it has one).  CSV fields may
+    hold line breaks; without any, ``multiline=False`` lets several tasks read
+    one file.
     """
-    paths, frames = {}, {}
+    frames = {}
     for name in schemas.RAW_SOURCES:
-        path = layer_path(spark, source_dir, "bronze", name)
         if source_format == "csv":
-            df = raw.read_csv_source(spark, f"{source_dir}/{name}.csv", name, null_value=null_value)
+            frames[name] = raw.read_csv_source(spark, f"{source_dir}/{name}.csv", name, null_value=null_value, multiline=multiline)
         else:
-            df = raw.read_source(spark, source_dir, name)
-        paths[name], frames[path] = path, df
-    store.write_tables(frames, mode="overwrite")
-    return paths
+            frames[name] = raw.read_source(spark, source_dir, name)
+    return publish_layer(spark, source_dir, "bronze", frames)
 
 
 def write_silver(spark: SparkSession, source_dir: str, bronze_paths: dict[str, str],
                  seller_corrections=()) -> tuple[dict[str, str], str]:
     """Stage the bronze tables into silver, and write the staging audit beside them."""
     bronze = {name: spark.read.parquet(p) for name, p in bronze_paths.items()}
-    audit_path = layer_path(spark, source_dir, "silver_audit", "staging_audit")
-    staged = stage(bronze, seller_corrections)
-    paths = {name: layer_path(spark, source_dir, "silver", name) for name in staged}
-    store.write_tables({audit_path: quality.staging_audit(bronze),
-                        **{paths[name]: df for name, df in staged.items()}}, mode="overwrite")
-    return paths, audit_path
+    paths = publish_layer(spark, source_dir, "silver", {**stage(bronze, seller_corrections),
+                                                        "staging_audit": quality.staging_audit(bronze)})
+    return paths, paths.pop("staging_audit")

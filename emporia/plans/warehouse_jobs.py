@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions import dates
-from emporia.operators import warehouse
+from emporia.operators import dashboards, warehouse
 from emporia.operators.cleaning import stage_products
 from emporia.operators.keys import add_surrogate_key
 from emporia.plans.layers import counts_of, write_bronze, write_silver
@@ -113,6 +113,23 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, start=dates.CALENDAR
     return counts_of(spark, {name: f"{base}/{name}" for name in schemas.GOLD_TABLES})
 
 
+def warehouse_dashboards(spark: SparkSession, source_dir: str, years=(2017, 2018), states=("AB", "CQ", "DV"),
+                         statuses=("delivered", "shipped"),
+                         categories=("others", "camping_trilha", "cozinha_panelas", "roupa_praia")) -> DataFrame:
+    """Refresh the warehouse, then answer both dashboards from its published tables under the given slicers.
+
+    An empty slicer filters nothing.  With categories chosen, item figures
+    cover the items of these categories, and order figures the orders that have one.
+    """
+    refresh_warehouse(spark, source_dir)
+    root = gold_root(spark, source_dir)
+    gold = {name: store.read_current(spark, root, name) for name in schemas.GOLD_TABLES}
+    sliced = warehouse.slice_gold(gold, years, categories, states, statuses, whole_orders=False)
+    # Nine reports read the slice, so its keys are looked up once.
+    sliced.update({name: cut_lineage(sliced[name]) for name in FACTS})
+    return dashboards.all_figures(sliced)
+
+
 # ------------------------------------------------------------------ incremental merge
 #
 # An incrementally loaded warehouse keeps each dimension as revisions and its

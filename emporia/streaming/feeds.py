@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from emporia.functions import money
 from emporia.operators import quality
 from emporia.session import stream_checkpoint, workspace
-from emporia.sources import raw, schemas
+from emporia.sources import raw, schemas, store
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
@@ -80,8 +80,9 @@ def daily_revenue(spark: SparkSession, folder: str, orders: DataFrame, target: s
 
     Payments are joined to the static order table and aggregated by day in
     Spark's state store (one small row per day).  After each micro-batch the
-    complete daily table is rewritten, which is idempotent when a batch is
-    replayed after a restart.
+    complete daily table is written to a new folder and published, so readers
+    keep what they have opened, and replaying a batch after a restart publishes
+    the same table again.  ``store.read_current(spark, target, "daily")`` reads it.
     """
     stream = read_feed(spark, folder, "order_payments", files_per_batch, file_glob)
     days = orders.filter(F.col("order_purchase_timestamp").isNotNull()).select(
@@ -92,7 +93,9 @@ def daily_revenue(spark: SparkSession, folder: str, orders: DataFrame, target: s
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        version = store.new_version_id()
+        store.write_table(batch, f"{store.version_path(target, version)}/daily")
+        store.publish(spark, target, version, note=f"micro-batch {batch_id}")
 
     writer = (per_day.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -125,4 +128,4 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = raw.read_source(spark, source_dir, "shop_orders")
     _run(daily_revenue(spark, source_dir, orders, target, stream_checkpoint(spark, target, "daily_revenue"),
                        file_glob="order_payments.parquet"))
-    return spark.read.parquet(target)
+    return store.read_current(spark, target, "daily")

@@ -28,7 +28,7 @@ def test_staging_layer_drops_no_row(spark, odd_dir):
         assert counts[name] == raw.read_source(spark, odd_dir, name).count()
     staged_geo = spark.read.parquet(layer_path(spark, odd_dir, "silver", "geolocation"))
     assert _same(staged_geo, jobs.staged_geolocation(spark, odd_dir))
-    audit = spark.read.parquet(layer_path(spark, odd_dir, "silver_audit", "staging_audit"))
+    audit = spark.read.parquet(layer_path(spark, odd_dir, "silver", "staging_audit"))
     assert _same(audit, jobs.staging_audit(spark, odd_dir))
 
 
@@ -60,3 +60,9 @@ def test_csv_exports_round_trip_into_bronze(spark, odd_dir, tmp_path):
         src = raw.read_source(spark, odd_dir, name)
         assert counts[name] == src.count()
         assert _same(bronze, src), name
+
+
+def test_results_stay_readable_when_a_table_is_built_again(spark, sample_dir):
+    customers = jobs.dim_customers(spark, sample_dir)
+    orders = jobs.fact_orders(spark, sample_dir)
+    assert orders.join(customers, "customer_key").count() > 0

@@ -67,7 +67,7 @@ def test_daily_revenue_stream_equals_batch(spark, odd_dir, tmp_path):
     target, ckpt = str(tmp_path / "daily"), str(tmp_path / "ckpt")
     for _ in range(2):
         feeds.daily_revenue(spark, str(tmp_path / "feed"), orders, target, ckpt, files_per_batch=1).awaitTermination()
-    got = spark.read.parquet(target)
+    got = store.read_current(spark, target, "daily")
     pays = raw.read_source(spark, odd_dir, "order_payments")
     want = (pays.join(orders.filter(F.col("order_purchase_timestamp").isNotNull()), "order_id")
             .groupBy(F.to_date("order_purchase_timestamp").alias("purchase_date"))
