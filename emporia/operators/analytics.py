@@ -71,15 +71,20 @@ def nearest_rank_percentiles(values: DataFrame, group: str, value: str, percents
 
     The p-th percentile is the smallest v with at least p of the group at or
     below it.  Rows are first reduced to a histogram of (group, value,
-    count), a partial aggregate, so the work grows with the number of
-    distinct values rather than with rows.  A running count over the sorted
-    histogram then finds, per group, the first value whose cumulative count
-    reaches ceil(p * n).  The window sorts and spills as needed.
+    count), a partial aggregate.  Counts are then summed over whole units of
+    the value, a short table, and within each unit, so no task has to sort all
+    values of a group.  A percentile is the first value whose running count
+    reaches ceil(p * n).
     """
-    hist = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(group).orderBy(value)
-    cum = hist.select(group, value, F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__cum"),
-                      F.sum("__c").over(Window.partitionBy(group)).alias("__n"))
+    hist = (values.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("__c"))
+            .withColumn("__unit", F.floor(value)))
+    before = Window.partitionBy(group).orderBy("__unit").rowsBetween(Window.unboundedPreceding, -1)
+    units = hist.groupBy(group, "__unit").agg(F.sum("__c").alias("__in")).select(
+        group, "__unit", F.coalesce(F.sum("__in").over(before), F.lit(0)).alias("__below"),
+        F.sum("__in").over(Window.partitionBy(group)).alias("__n"))
+    within = Window.partitionBy(group, "__unit").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = hist.join(units, [group, "__unit"]).select(
+        group, value, "__n", (F.col("__below") + F.sum("__c").over(within)).alias("__cum"))
     aggs = [F.min(F.when(F.col("__cum") >= F.ceil(F.lit(p) * F.col("__n")), F.col(value))).alias(name)
             for name, p in percents.items()]
     return cum.groupBy(group).agg(F.max("__n").cast("bigint").alias("__count"), *aggs)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions import text
 from emporia.operators.components import connected_components
+from emporia.operators.joins import join_lookup
 from emporia.session import cut_lineage
 
 EARTH_RADIUS_KM = 6371.0
@@ -42,8 +43,8 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
 def customer_geo_enrichment(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Each customer with the centroid of exactly its ZIP text (NULL when none)."""
     cents = centroids(geolocation).withColumnRenamed("geolocation_zip_code_prefix", "customer_zip_code_prefix")
-    return customers.select("customer_id", "customer_zip_code_prefix").join(
-        cents, "customer_zip_code_prefix", "left").select("customer_id", "customer_zip_code_prefix", "lat", "lng")
+    # One ZIP may hold a large share of the customers.
+    return join_lookup(customers.select("customer_id", "customer_zip_code_prefix"), cents, "customer_zip_code_prefix", "left").select("customer_id", "customer_zip_code_prefix", "lat", "lng")
 
 
 def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
@@ -60,9 +61,8 @@ def seller_customer_distance(items: DataFrame, sellers: DataFrame, orders: DataF
     """Mean seller-to-customer distance per (seller_state, customer_state).
 
     The centroid table (one row per ZIP) is computed once and joined on both
-    ends.  Items meet sellers and orders by equi-joins; the seller side is a
-    per-seller table, so a seller with many items only skews the item side,
-    which AQE splits.
+    ends.  Items are reduced to one row per order and seller before they are
+    looked up.
     """
     cents = centroids(geolocation)
     seller_pos = sellers.select("seller_id", "seller_state", F.col("seller_zip_code_prefix").alias("z")).join(
@@ -72,11 +72,13 @@ def seller_customer_distance(items: DataFrame, sellers: DataFrame, orders: DataF
         cents.select(F.col("geolocation_zip_code_prefix").alias("z"), F.col("lat").alias("c_lat"),
                      F.col("lng").alias("c_lng")), "z").drop("z")
     order_pos = orders.select("order_id", "customer_id").join(cust_pos, "customer_id").drop("customer_id")
-    joined = items.select("order_id", "seller_id").join(seller_pos, "seller_id").join(order_pos, "order_id")
+    parcels = items.groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = join_lookup(parcels.join(order_pos, "order_id"), seller_pos, "seller_id")
     dist = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
     return joined.groupBy("seller_state", "customer_state").agg(
-        F.count(F.lit(1)).cast("bigint").alias("items"),
-        F.avg(dist).cast("double").alias("avg_distance_km"),
+        F.sum("n").cast("bigint").alias("items"),
+        # Without a distance, an item counts but has no part in the mean.
+        F.try_divide(F.sum(dist * F.col("n")), F.sum(F.when(dist.isNotNull(), F.col("n")))).alias("avg_distance_km"),
     )
 
 

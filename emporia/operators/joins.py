@@ -2,13 +2,12 @@
 
 A shuffle join sends all rows of one key to one task, so a seller or
 product holding a third of the items would make one task do a third of the
-work.  ``lookup_join`` avoids that in two ways.
+work.  There are two remedies.
 
-When the lookup is small -- its row count, checked with a count that stops
-at ``max_broadcast_rows + 1``, is within ``max_broadcast_rows`` -- it is
-broadcast: the big side is not shuffled at all, so no key can crowd a task.
+``join_lookup`` leaves it to Spark, which broadcasts a small lookup and splits
+a hot key's rows among tasks at run time.
 
-Beyond that bound it salts the hot keys:
+``lookup_join`` salts the hot keys, whatever the session's settings:
 
 1. the *hot* keys are those holding at least ``hot_share`` of the big
    side's rows, found with a partial aggregate over the key column; there
@@ -19,11 +18,8 @@ Beyond that bound it salts the hot keys:
 3. the lookup rows of hot keys are repeated once per salt (at most
    ``buckets / hot_share`` extra rows), and the join runs on (key, salt).
 
-The result equals ``big.join(lookup, key, how)`` for a lookup holding at
-most one row per key.  It is one join, with no branch or union, and its
-largest task holds about 1/buckets of a hot key's rows.  Spark's adaptive
-skew-join splitting does something similar at run time when enabled; this
-keeps the plan balanced without depending on it.
+Both give what ``big.join(lookup, key, how)`` gives for a lookup holding at
+most one row per key.
 """
 
 from __future__ import annotations
@@ -33,9 +29,16 @@ from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 0.01
 DEFAULT_BUCKETS = 32
-# Largest lookup, in rows, that is broadcast.  Lookups are narrow (a key and
-# one or two attributes), so this keeps a broadcast to tens of megabytes.
-DEFAULT_MAX_BROADCAST_ROWS = 500_000
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join many rows to a grouped table with one row per key, where one key may hold a third of all rows.
+
+    Spark splits the rows of such a key among tasks if both sides are dealt out for the join.  A table that
+    was just grouped by the key is dealt out already, which would keep the key's rows in one task; the
+    hint has it dealt anew.
+    """
+    return rows.join(lookup.hint("rebalance"), keys, how)
 
 
 def hot_keys(big: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
@@ -50,27 +53,18 @@ def hot_keys(big: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) ->
     return joined.filter(F.col("__n") >= F.lit(hot_share) * F.col("__total")).select(key)
 
 
-def fits_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``lookup`` has at most ``max_rows`` rows; the count stops at max_rows + 1."""
-    return lookup.limit(max_rows + 1).count() <= max_rows
-
-
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
                 hot: DataFrame | None = None, hot_share: float = DEFAULT_HOT_SHARE,
-                buckets: int = DEFAULT_BUCKETS, row_id: str | Column | None = None,
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``big.join(lookup, key, how)``: broadcast when small, else hot keys salted over ``buckets`` tasks.
+                buckets: int = DEFAULT_BUCKETS, row_id: str | Column | None = None) -> DataFrame:
+    """``big.join(lookup, key, how)`` with hot keys salted over ``buckets`` tasks.
 
     ``hot`` may be given (a one-column frame of keys, e.g. from
     ``hot_keys`` over the source scan); ``row_id`` names a per-row unique
     column to salt by, else ``monotonically_increasing_id()`` is used, which
     is stable when ``big`` is a file scan with filters and projections.
-    ``max_broadcast_rows=0`` always salts.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports left and inner joins")
-    if max_broadcast_rows and fits_broadcast(lookup, max_broadcast_rows):
-        return big.join(F.broadcast(lookup), key, how)
     hot = hot if hot is not None else hot_keys(big, key, hot_share)
     marks = hot.select(F.col(key).alias("__hot_key"), F.lit(True).alias("__hot"))
     rid = (F.col(row_id) if isinstance(row_id, str) else row_id) if row_id is not None else F.monotonically_increasing_id()

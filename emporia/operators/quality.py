@@ -303,7 +303,8 @@ def lookup_zip(geolocation: DataFrame, prefix: int) -> DataFrame:
     """
     c = F.col("geolocation_zip_code_prefix")
     digits = str(abs(int(prefix)))
-    return geolocation.filter(c.contains(digits)).filter(F.trim(c).try_cast("bigint") == F.lit(int(prefix)))
+    whole = F.when(F.trim(c).rlike("^[+-]?[0-9]+$"), F.trim(c).try_cast("bigint"))  # a cast alone would also trim tabs
+    return geolocation.filter(c.contains(digits)).filter(whole == F.lit(int(prefix)))
 
 
 def _table_rules(table: str, df: DataFrame) -> list[tuple[str, Column]]:

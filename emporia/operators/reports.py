@@ -23,15 +23,16 @@ from pyspark.sql import functions as F
 
 from emporia.functions import dates, money, text
 from emporia.operators.cleaning import staged_category
+from emporia.operators.joins import join_lookup
 
 REVENUE = "decimal(22,2)"
 ITEM_TOTAL = "decimal(20,2)"
 
 
 def _one_row_join(*frames: DataFrame) -> DataFrame:
-    """Put single-row aggregates side by side."""
+    """Put single-row aggregates beside the rows of the first frame, or side by side."""
     tagged = [f.withColumn("__one", F.lit(1)) for f in frames]
-    return reduce(lambda a, b: a.join(b, "__one"), tagged).drop("__one")
+    return reduce(lambda a, b: a.join(F.broadcast(b), "__one"), tagged).drop("__one")
 
 
 def order_revenue(payments: DataFrame) -> DataFrame:
@@ -168,8 +169,8 @@ def price_freight_by_quarter(items: DataFrame, orders: DataFrame, by_year: bool
     joined = items.select("order_id", "price", "freight_value").join(periods, "order_id", "left")
     year = F.col("year") if by_year else F.lit(None).cast("int")
     return joined.groupBy(year.alias("year"), "quarter").agg(
-        F.sum(money.cents("price")).cast(ITEM_TOTAL).alias("total_price"),
-        F.sum(money.cents("freight_value")).cast(ITEM_TOTAL).alias("total_freight"),
+        F.coalesce(F.sum(money.cents("price")), F.lit(0)).cast(ITEM_TOTAL).alias("total_price"),
+        F.coalesce(F.sum(money.cents("freight_value")), F.lit(0)).cast(ITEM_TOTAL).alias("total_freight"),
     )
 
 
@@ -314,22 +315,20 @@ def freight_ratio_by_state(items: DataFrame, orders: DataFrame, customers: DataF
 
 def seller_performance(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller: items, orders, revenue, freight, late orders and mean review score."""
-    base = items.groupBy("seller_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("items"),
-        F.count_distinct("order_id").cast("bigint").alias("orders"),
-        F.coalesce(F.sum(money.cents("price")), F.lit(0)).cast(ITEM_TOTAL).alias("revenue"),
-        F.coalesce(F.sum(money.cents("freight_value")), F.lit(0)).cast(ITEM_TOTAL).alias("freight"),
-    )
-    seller_orders = items.select("seller_id", "order_id").distinct()
-    late = orders.select("order_id").filter(
-        F.to_date("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
-    late_counts = seller_orders.join(late, "order_id", "left_semi").groupBy("seller_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("late_orders"))
-    scores = seller_orders.join(reviews.select("order_id", "review_score"), "order_id").groupBy("seller_id").agg(
-        F.avg("review_score").cast("double").alias("avg_review_score"))
-    return (base.join(late_counts, "seller_id", "left").join(scores, "seller_id", "left")
-            .select("seller_id", "items", "orders", "revenue", "freight",
-                    F.coalesce("late_orders", F.lit(0)).cast("bigint").alias("late_orders"), "avg_review_score"))
+    # One row per order and seller first; what an order adds is then joined and summed per seller.
+    shipped = items.groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum(money.cents("price")).alias("revenue"),
+        F.sum(money.cents("freight_value")).alias("freight"))
+    late = orders.filter(F.to_date("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).select(
+        "order_id").distinct().withColumn("late", F.lit(1))
+    scores = reviews.groupBy("order_id").agg(F.sum("review_score").alias("score"), F.count("review_score").alias("scored"))
+    return (shipped.join(late, "order_id", "left").join(scores, "order_id", "left").groupBy("seller_id").agg(
+        F.sum("items").cast("bigint").alias("items"),
+        F.count("order_id").cast("bigint").alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(ITEM_TOTAL).alias("revenue"),
+        F.coalesce(F.sum("freight"), F.lit(0)).cast(ITEM_TOTAL).alias("freight"),
+        F.coalesce(F.sum("late"), F.lit(0)).cast("bigint").alias("late_orders"),
+        money.ratio(F.sum("score"), F.sum("scored")).alias("avg_review_score")))
 
 
 def delay_bucket(delay: Column) -> Column:
@@ -448,7 +447,8 @@ def late_delivery_by_route(items: DataFrame, sellers: DataFrame, orders: DataFra
         F.coalesce(F.to_date("order_delivered_customer_date") > F.col("order_estimated_delivery_date"),
                    F.lit(False)).alias("late"))
     with_state = delivered.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
-    routes = (items.select("order_id", "seller_id").join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+    shipped = items.select("order_id", "seller_id").distinct()
+    routes = (join_lookup(shipped, sellers.select("seller_id", "seller_state"), "seller_id", "left")
               .select("order_id", "seller_state").distinct())
     return routes.join(with_state, "order_id").groupBy("seller_state", "customer_state").agg(
         F.count(F.lit(1)).cast("bigint").alias("delivered_orders"),

@@ -246,9 +246,9 @@ def fact_order_items(items: DataFrame, dim_prod: DataFrame, dim_sell: DataFrame,
         money.cents("freight_value", money.ITEM_PRECISION).alias("freight_value"),
     )
     with_product = lookup_join(projected, dim_prod.select("product_id", "product_key"), "product_id",
-                               hot=hot_products, row_id="order_item_key", max_broadcast_rows=0)
+                               hot=hot_products, row_id="order_item_key")
     with_seller = lookup_join(with_product, dim_sell.select("seller_id", "seller_key"), "seller_id",
-                              hot=hot_sellers, row_id="order_item_key", max_broadcast_rows=0)
+                              hot=hot_sellers, row_id="order_item_key")
     return with_seller.select("order_item_key", "order_id", "order_item_id", "product_key", "seller_key",
                               "shipping_limit_date_key", "price", "freight_value")
 
@@ -330,8 +330,8 @@ def gold_orphan_keys(gold: dict[str, DataFrame]) -> DataFrame:
     all calendar keys at once: the calendar is bounded by its date range, so
     its distinct keys are broadcast and joined without a shuffle.  Keys into
     the customer, product and seller dimensions, which grow with the data,
-    are checked with an anti join on the non-NULL values, so NULL keys never
-    crowd one shuffle partition.
+    are counted per key first, so an anti join moves one row per key however
+    many facts a seller or product has.
     """
     frames = []
     for table in dict.fromkeys(t for t, _, _, _ in FOREIGN_KEYS):
@@ -350,9 +350,10 @@ def gold_orphan_keys(gold: dict[str, DataFrame]) -> DataFrame:
         one = flagged.agg(*aggs)
         for i, (column, dim, key) in enumerate(fks):
             if dim != "dim_date":
-                orphans = (fact.select(F.col(column).alias("__fk")).filter(F.col("__fk").isNotNull())
-                           .join(gold[dim].select(F.col(key).alias("__pk")), F.col("__fk") == F.col("__pk"), "left_anti")
-                           .agg(F.count(F.lit(1)).alias(f"__o{i}")))
+                per_key = (fact.select(F.col(column).alias("__fk")).filter(F.col("__fk").isNotNull())
+                           .groupBy("__fk").agg(F.count(F.lit(1)).alias("__n")))
+                orphans = (per_key.join(gold[dim].select(F.col(key).alias("__pk")), F.col("__fk") == F.col("__pk"), "left_anti")
+                           .agg(F.coalesce(F.sum("__n"), F.lit(0)).alias(f"__o{i}")))
                 one = one.withColumn("__one", F.lit(1)).join(orphans.withColumn("__one", F.lit(1)), "__one").drop("__one")
         rows = F.array(*[
             F.struct(F.lit(column).alias("column_name"), F.col(f"__n{i}").cast("bigint").alias("null_count"),

@@ -371,15 +371,15 @@ def fact_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 def _built_gold(spark: SparkSession, source_dir: str, materialize_facts: bool) -> dict[str, DataFrame]:
     """The seven gold tables built from the sources, without load refusals.
 
-    With ``materialize_facts`` each fact is checkpointed once, so that a
-    check reading a fact several times does not rebuild its joins.
+    With ``materialize_facts`` each fact with foreign keys is checkpointed
+    once, so that a check reading it several times does not rebuild its joins.
     """
     staged = {n: raw.read_source(spark, source_dir, n) for n in
               ("customers", "sellers", "products", "shop_orders", "order_items", "order_payments")}
     staged["products"] = cleaning.stage_products(staged["products"])
     gold = warehouse.build_gold(spark, staged, check=False)
     if materialize_facts:
-        for name in ("fact_orders", "fact_order_items", "fact_payments"):
+        for name in {table for table, *_ in warehouse.FOREIGN_KEYS}:
             gold[name] = cut_lineage(gold[name])
     return gold
 

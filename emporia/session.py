@@ -78,6 +78,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local") and not spark.conf.get(WAREHOUSE_SETTING, None):
+        raise ValueError(f"set spark.checkpoint.dir or {WAREHOUSE_SETTING} to a folder that all executors share")
     root = configured.rstrip("/") if configured else warehouse_root(spark) + "/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
