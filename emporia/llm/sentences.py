@@ -14,22 +14,49 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm.tables import join_lookup, payloads, read_table, row_key
+from emporia.llm.tables import payloads, read_table, row_key
+from emporia.operators.joins import join_lookup
 
 MIN_WORDS = 20
 #: A sentence ends after its full stop, question or exclamation mark, or with its line.
 _SENTENCE = re.compile(rb"[^\n]*?(?:[.!?]+(?=\s)|\n|$)\s*")
 
 
+#: A sentence with more words is cut into its clauses, and those with more after words that their checksum picks,
+#: so that a copy with a changed word is still found around it, and text without full stops has sentences too.
+LONG_SENTENCE = 24
+_CLAUSE = re.compile(rb".+?(?:[,;:](?=\s)|$)\s*", re.DOTALL)
+
+
+_WORD = re.compile(rb"\s*\S+\s*")
+
+
+def _cut_at_words(clause: bytes) -> list[bytes]:
+    parts, start = [], 0
+    for word in _WORD.finditer(clause):
+        if crc32(word[0].strip()) % 8 == 0:
+            parts.append(clause[start:word.end()])
+            start = word.end()
+    return [*parts, clause[start:]] if start < len(clause) else parts
+
+
 def split_sentences(text: bytes) -> list[bytes]:
     """The sentences with the white space that follows them; joined they give the text."""
-    return [s for s in _SENTENCE.findall(text) if s]
+    found = []
+    for sentence in _SENTENCE.findall(text):
+        if len(sentence.split()) > LONG_SENTENCE:
+            for clause in _CLAUSE.findall(sentence):
+                found += _cut_at_words(clause) if len(clause.split()) > LONG_SENTENCE else [clause]
+        elif sentence:
+            found.append(sentence)
+    return found
 
 
 def runs(sentences: list[bytes], min_words: int) -> list[tuple[int, int]]:

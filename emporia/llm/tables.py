@@ -26,16 +26,6 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.struct(F.col(doc_id).alias("id"), F.xxhash64(F.lit(1), F.col(text)).alias("text"))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a grouped table with one row per key, where one key may hold a third of all rows.
-
-    Spark splits the rows of such a key among tasks if both sides are dealt out for the join.  A table that
-    was just grouped by the key is dealt out already, which would keep the key's rows in one task; the
-    hint has it dealt anew.
-    """
-    return rows.join(lookup.hint("rebalance"), keys, how)
-
-
 def count_words(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
