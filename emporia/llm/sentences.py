@@ -84,11 +84,15 @@ def runs(sentences: list[bytes], min_words: int) -> list[tuple[int, int]]:
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``row`` and ``runs`` (array of first and last + 1) of all runs that are not the first of their kind."""
+    """``row`` and ``places`` of all runs that are not the first of their kind.
+
+    A place holds the first sentence and, in the last 16 bits, the number of sentences: each has a word, so there
+    are about ``min_words`` of them at most.
+    """
 
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            source, hashes, starts, ends = [], [], [], []
+            source, hashes, places = [], [], []
             for i, data in enumerate(payloads(batch.column(1))):
                 sentences = split_sentences(data)
                 # White space between sentences may differ from copy to copy.
@@ -96,18 +100,17 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 for start, end in runs(sentences, min_words):
                     source.append(i)
                     hashes.append(xxhash.xxh3_64_intdigest(b" ".join(bare[start:end])) - (1 << 63))
-                    starts.append(start)
-                    ends.append(end)
+                    places.append(start << 16 | end - start)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes, pa.int64()), batch.column(0).take(pa.array(source, pa.int64())),
-                 pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], names=["hash", "row", "start", "end"])
+                 pa.array(places, pa.int64())], names=["hash", "row", "place"])
 
     keyed = docs.select(row_key().alias("row"), "text")
-    found = keyed.mapInArrow(hash_runs, f"hash long, row {keyed.schema['row'].dataType.simpleString()}, start int, end int")
-    firsts = (found.groupBy("hash").agg(F.min(F.struct("row", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+    found = keyed.mapInArrow(hash_runs, f"hash long, row {keyed.schema['row'].dataType.simpleString()}, place long")
+    firsts = (found.groupBy("hash").agg(F.min(F.struct("row", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
               .filter("n > 1").drop("n"))
-    return (join_lookup(found, firsts, "hash").filter(F.struct("row", "start") != F.col("first"))
-            .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("runs")))
+    return (join_lookup(found, firsts, "hash").filter(F.struct("row", "place") != F.col("first"))
+            .groupBy("row").agg(F.collect_set("place").alias("places")))
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -119,14 +122,14 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     """
     docs = docs.drop("n_removed")
     keyed = docs.select(F.struct(*docs.columns).alias("document"), row_key().alias("row"))
-    joined = keyed.join(repeated_runs(docs, min_words), "row", "left").select("document.*", "runs")
+    joined = keyed.join(repeated_runs(docs, min_words), "row", "left").select("document.*", "places")
     place = joined.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = batch.column(place).to_pylist(), []
             for i, repeated in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
-                gone = {k for r in repeated or () for k in range(r["start"], r["end"])}
+                gone = {k for p in repeated or () for k in range(p >> 16, (p >> 16) + (p & 0xFFFF))}
                 counts.append(len(gone))
                 if gone:
                     sentences = split_sentences(texts[i].encode())
