@@ -5,7 +5,9 @@
 2. Each line links the documents that hold it to the first of them, so a line that a third of
    all documents share gives one link per document and not one per pair.
 3. The two documents of a link are aligned by patience diff over their line hashes: lines that
-   occur once in both are put in order and grown to blocks of equal lines.
+   occur once in both are put in order and grown to blocks of equal lines.  Only the stretches that
+   hold shared lines take part, so a long document is not sent along with every document
+   that shares a line with it.
 4. Blocks with at least ``min_words`` words are removed from the later document.
 """
 
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm.tables import payloads, read_table, row_key
@@ -25,6 +27,8 @@ from emporia.operators.joins import join_lookup
 from emporia.session import cut_lineage
 
 MIN_WORDS = 8
+#: Lines of a document that are aligned at once.
+STRETCH = 1024
 
 
 def common_blocks(one: list[int], other: list[int]) -> list[tuple[int, int, int]]:
@@ -105,22 +109,29 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Documents are ordered by doc_id, NULL first, then by a hash of the text.
     """
     table = cut_lineage(_line_table(docs))
-    long_lines = F.array_distinct(F.filter("lines", lambda _, i: F.get("words", i) >= min_words))
-    holders = table.select("row", F.explode(long_lines).alias("line")).distinct()
-    firsts = (holders.groupBy("line").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
-              .filter("n > 1").drop("n"))
-    pairs = join_lookup(holders, firsts, "line").filter(F.col("row") != F.col("first")).select("row", "first").distinct()
+    places = _long_line_places(table, min_words)
+    firsts = (places.groupBy("line").agg(F.min(F.struct("row", "at", "start", "end")).alias("first"), F.max("row").alias("last"))
+              .filter(F.col("first.row") != F.col("last")).drop("last"))
+    links = (join_lookup(places, firsts, "line").filter(F.col("row") != F.col("first.row"))
+             .groupBy("row", F.col("first.row").alias("first_row"), F.floor(F.col("at") / STRETCH).alias("stretch"),
+                      F.floor(F.col("first.at") / STRETCH).alias("first_stretch"))
+             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                  F.min("first.start").alias("first_start"), F.max("first.end").alias("first_end")))
     texts = table.dropDuplicates(["row"])
-    earlier = texts.select(F.col("row").alias("first"), F.col("lines").alias("first_lines"))
-    aligned = join_lookup(pairs.join(texts, "row"), earlier, "first").select("row", "lines", "words", "first_lines")
+    later = links.join(texts, "row").select(
+        "row", "start", _between("lines", "start", "end").alias("part"), _between("words", "start", "end").alias("part_words"),
+        "first_row", "first_start", "first_end")
+    earlier = texts.select(F.col("row").alias("first_row"), "lines")
+    aligned = join_lookup(later, earlier, "first_row").select(
+        "row", "start", "part", "part_words", _between("lines", "first_start", "first_end").alias("first_part"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed = []
             for i in range(batch.num_rows):
-                lines, words, first = (batch.column(c)[i].as_py() for c in (1, 2, 3))
+                start, lines, words, first = (batch.column(c)[i].as_py() for c in (1, 2, 3, 4))
                 blocks = common_blocks(lines, first)
-                removed.append([k for a, _, n in blocks if sum(words[a:a + n]) >= min_words for k in range(a, a + n)])
+                removed.append([start + k for a, _, n in blocks if sum(words[a:a + n]) >= min_words for k in range(a, a + n)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.list_(pa.int32()))],
                                              names=["row", "removed"])
 
@@ -129,6 +140,22 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_set("removed"))).alias("removed")))
 
 
+def _long_line_places(table: DataFrame, min_words: int) -> DataFrame:
+    """Every line of at least ``min_words`` words: row, line, at, and the ``start`` and ``end`` of what surrounds it.
+
+    A line is surrounded by the shorter lines up to the long line before it and the one after it.
+    """
+    places = F.filter(F.transform("words", lambda words, at: F.when(words >= min_words, at)), F.isnotnull)
+    found = table.select("row", "lines", places.alias("places")).select("*", F.posexplode("places").alias("nth", "at"))
+    return found.select("row", F.get("lines", "at").alias("line"), "at",
+                        (F.coalesce(F.get("places", F.col("nth") - 1), F.lit(-1)) + 1).alias("start"),
+                        F.coalesce(F.get("places", F.col("nth") + 1), F.size("lines")).alias("end"))
+
+
+def _between(lines: str, start: str, end: str) -> Column:
+    return F.slice(lines, F.col(start) + 1, F.col(end) - F.col(start))
+
+
 def _joined(blocks: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Blocks that follow each other without a gap in both documents are one."""
     found: list[tuple[int, int, int]] = []
