@@ -3,7 +3,7 @@
 Leaves are runs of up to eight words of a paragraph (a line), so that long paragraphs
 can be compared in part.  Paragraphs form sections; a section ends at a blank line, or at
 a paragraph whose own digest says so, which keeps sections in step after an insertion.
-The root covers the exact text.
+A section's digest is that of its lines' digests, and the root is the digest of the sections'.
 
 A fingerprint is written as ``root;section:leaves,leaves;section:...``: the root and
 section digests in full, and the leaf digests of each paragraph.  Equal roots mean equal
@@ -35,32 +35,35 @@ _RUNS = re.compile(rb"\S+(?:\s+\S+){0,%d}" % (LEAF_WORDS - 1))
 
 def fingerprint(text: bytes) -> str:
     """The tree of a text, see above.  An empty text has a root and no section."""
-    sections, paragraphs, digest = [], [], xxhash.xxh3_64_hexdigest
+    root, sections, lines, paragraphs = hashlib.blake2b(digest_size=16), [], [], []
 
     def close() -> None:
+        section = xxhash.xxh3_128(b"".join(lines))
+        root.update(section.digest())
         if paragraphs:
-            body = ",".join(paragraphs)
-            sections.append(f"{digest(body)}:{body}")
-            paragraphs.clear()
+            sections.append(f"{section.hexdigest()[:16]}:{','.join(paragraphs)}")
+        lines.clear()
+        paragraphs.clear()
 
     for line in text.split(b"\n"):
+        lines.append(xxhash.xxh3_128_digest(line))
         leaves = base64.b64encode(b"".join([xxhash.xxh3_64_digest(run)[:3] for run in _RUNS.findall(line)])).decode()
         if leaves:
             paragraphs.append(leaves)
-        if not leaves or int(digest(leaves)[:2], 16) % 8 == 0:
+        if not leaves or xxhash.xxh3_64_intdigest(leaves) % 8 == 0:
             close()
     close()
-    return ";".join([hashlib.blake2b(text, digest_size=16).hexdigest(), *sections])
+    return ";".join([root.hexdigest(), *sections])
 
 
 def _sections(tree: str) -> Counter:
-    return Counter(section.partition(":")[2] for section in tree.split(";")[1:])
+    return Counter(tree.split(";")[1:])
 
 
 def _leaves(sections: Counter) -> Counter:
     found: Counter = Counter()
     for section, times in sections.items():
-        for paragraph in section.split(","):
+        for paragraph in section.partition(":")[2].split(","):
             for i in range(0, len(paragraph), LEAF_DIGITS):
                 found[paragraph[i:i + LEAF_DIGITS]] += times
     return found
@@ -79,7 +82,7 @@ def likeness(one: str, other: str) -> float:
 
 def changed_paragraphs(one: str, other: str) -> list[int]:
     """Places, among the paragraphs with words of the first text, of those that the second text lacks."""
-    kept = Counter(p for section in _sections(other).elements() for p in section.split(","))
+    kept = Counter(p for section in _sections(other).elements() for p in section.partition(":")[2].split(","))
     changed, place = [], 0
     for section in one.split(";")[1:]:
         for paragraph in section.partition(":")[2].split(","):
