@@ -105,6 +105,20 @@ def test_later_documents_lose_shared_blocks(spark):
     assert got == {1: (rows[0][1], 0), 2: ("Yes.\n" + own[2], 4), 3: (rows[2][1], 0), 4: (None, 0)}
 
 
+@pytest.mark.parametrize("stretch", [3, 1024])
+def test_copied_blocks_go_from_long_documents(spark, monkeypatch, stretch):
+    monkeypatch.setattr(lines, "STRETCH", stretch)
+    rng = random.Random(11)
+    first = [" ".join(rng.choices("abcdefgh", k=rng.choice([2, 12]))) + f" {i}" for i in range(60)]
+    own = [f"{i} " + prose(rng, 12).replace("\n", " ") for i in range(30)]
+    long_at = [i for i, line in enumerate(first) if len(line.split()) > 8]
+    a, b = long_at[2], long_at[-3]
+    later = own[:10] + first[a:b + 1] + own[10:]
+    rows = [(1, "\n".join(first), "s"), (2, "\n".join(later), "s"), (3, "\n".join(first), "s"), (4, "\n".join(own[:3]), "s")]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(documents(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "\n".join(own), 3: "", 4: ""}
+
+
 # Sentence spans
 
 
@@ -302,6 +316,8 @@ def test_changes_are_located():
     changed[7] = "Something else."
     one, other = merkle.fingerprint(text.encode()), merkle.fingerprint("\n".join(changed).encode())
     assert merkle.changed_paragraphs(one, other) == [7]
+    spaced = merkle.fingerprint(text.replace(" ", "  ", 1).encode())
+    assert spaced[:32] != one[:32] and spaced != one and merkle.likeness(one, spaced) > 0.95
     assert 0.8 < merkle.likeness(one, other) < 1 and merkle.likeness(one, merkle.fingerprint(b"")) == 0
 
 
