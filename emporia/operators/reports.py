@@ -457,6 +457,28 @@ def late_delivery_by_route(items: DataFrame, sellers: DataFrame, orders: DataFra
     )
 
 
+def delivery_promise_accuracy(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """How far deliveries are from the promised date, per customer state and purchase month.
+
+    Counts orders with both a delivery time and an estimate, in whole days:
+    ``avg_days_early`` is positive when deliveries come before the estimate,
+    and ``avg_days_late`` covers the late orders only (NULL without any).  An
+    order without a customers row has state NULL, one without a purchase time
+    month NULL.
+    """
+    early = F.date_diff("order_estimated_delivery_date", F.to_date("order_delivered_customer_date"))
+    delivered = orders.select(
+        "customer_id", F.to_date(F.date_trunc("month", "order_purchase_timestamp")).alias("purchase_month"),
+        early.alias("days_early")).filter(F.col("days_early").isNotNull())
+    late = F.col("days_early") < 0
+    return (delivered.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+            .groupBy("customer_state", "purchase_month").agg(
+                F.count(F.lit(1)).cast("bigint").alias("delivered_orders"),
+                money.ratio(F.sum("days_early"), F.count(F.lit(1))).alias("avg_days_early"),
+                F.count_if(late).cast("bigint").alias("late_orders"),
+                money.ratio(-F.sum(F.when(late, F.col("days_early"))), F.count_if(late)).alias("avg_days_late")))
+
+
 def category_freight_share(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Price, freight and freight's share of price plus freight per category and purchase year.
 

@@ -412,6 +412,10 @@ def seller_handoff_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.seller_handoff_lateness(*_src(spark, source_dir, "order_items", "shop_orders"))
 
 
+def delivery_promise_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.delivery_promise_accuracy(*_src(spark, source_dir, "shop_orders", "customers"))
+
+
 def late_delivery_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.late_delivery_by_route(*_src(spark, source_dir, "order_items", "sellers", "shop_orders", "customers"))
 

@@ -196,3 +196,10 @@ def test_late_delivery_routes(g):
     # o1 ships from SP to SP on time; o2 from RJ to SP two days late; o4 has
     # unknown seller and customer and is late; o3 and o5 are not delivered.
     assert rows == {("SP", "SP"): (1, 0), ("RJ", "SP"): (1, 1), (None, None): (1, 1)}
+
+
+def test_delivery_promise(g):
+    rows = {(r.customer_state, r.purchase_month.isoformat()): tuple(r)[2:] for r in
+            reports.delivery_promise_accuracy(g["shop_orders"], g["customers"]).collect()}
+    assert rows == {("SP", "2017-01-01"): (1, 5.0, 0, None), ("SP", "2017-04-01"): (1, -2.0, 1, 2.0),
+                    (None, "2018-05-01"): (1, -2.0, 1, 2.0)}
