@@ -291,6 +291,19 @@ def test_licenses_are_found_in_other_spellings(spark, odd):
     assert found.count() == odd.count() and found.filter("license_id IS NOT NULL").count() == 0
 
 
+def test_full_texts_are_found_under_any_title_and_holder(spark):
+    known = licensing.known_licenses(spark)
+    full = {r.license_id: r.text for r in known.collect() if len(r.text) > 5000 and "how to apply" not in r.text.lower()}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= full.keys()
+    mit = known.filter("license_id = 'MIT' AND text LIKE '%WARRANTY%'").first().text
+    body = mit[mit.index("Permission"):]
+    texts = [("MIT", start + body) for start in ("", "\n# The MIT License (MIT)\n\nCopyright (c) 2020 A. Person\n\n", "Copyright Some Foundation and other contributors\n\n")]
+    # A line may break anywhere, also before a word that could start a copyright line.
+    texts += [(name, text.replace(" copyright ", "\ncopyright ")) for name, text in full.items()] + [(None, "The MIT License"), (None, "Apache License\n" + "word " * 99)]
+    found = licensing.find_licenses(documents(spark, [(i, text, "s") for i, (_, text) in enumerate(texts)]), known)
+    assert {r.doc_id: r.license_id for r in found.collect()} == {i: name for i, (name, _) in enumerate(texts)}
+
+
 # Merkle trees
 
 
