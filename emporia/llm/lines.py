@@ -8,7 +8,8 @@
    occur once in both are put in order and grown to blocks of equal lines.  Only the stretches that
    hold shared lines take part, so a long document is not sent along with every document
    that shares a line with it.
-4. Blocks with at least ``min_words`` words are removed from the later document.
+4. Blocks with at least ``min_words`` words are removed from the later document.  So are the runs of lines
+   that an alignment leaves over: further copies of a block, and blocks in another order.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.llm.sentences import runs
 from emporia.llm.tables import payloads, read_table, row_key
 from emporia.operators.joins import join_lookup
 from emporia.session import cut_lineage
@@ -86,6 +88,28 @@ def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
+def repeated_places(lines: list[int], words: list[int], first: list[int], min_words: int) -> set[int]:
+    """Places of the lines that lie in a run of at least ``min_words`` words that ``first`` has too."""
+    gone = {k for a, _, n in common_blocks(lines, first) if sum(words[a:a + n]) >= min_words for k in range(a, a + n)}
+    shared = set(first)
+    if sum(n for k, (line, n) in enumerate(zip(lines, words)) if k not in gone and line in shared) < min_words:
+        return gone
+    # An alignment uses each line once and keeps the order; what it leaves over is looked up run by run.
+    # Lines without words are passed over, so that a run has at most min_words lines.
+    n_words, known, stretch = dict(zip(lines, words)), set(), []
+    for line in [*first, None]:
+        if line not in n_words:
+            known.update(tuple(stretch[a:b]) for a, b in runs([n_words[x] for x in stretch], min_words))
+            stretch = []
+        elif n_words[line]:
+            stretch.append(line)
+    places = [k for k, n in enumerate(words) if n]
+    for a, b in runs([words[k] for k in places], min_words):
+        if tuple(lines[k] for k in places[a:b]) in known:
+            gone.update(range(places[a], places[b - 1] + 1))
+    return gone
+
+
 def _line_table(docs: DataFrame) -> DataFrame:
     """``row``, hashes of the lines without surrounding white space, and words per line."""
 
@@ -130,8 +154,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             removed = []
             for i in range(batch.num_rows):
                 start, lines, words, first = (batch.column(c)[i].as_py() for c in (1, 2, 3, 4))
-                blocks = common_blocks(lines, first)
-                removed.append([start + k for a, _, n in blocks if sum(words[a:a + n]) >= min_words for k in range(a, a + n)])
+                removed.append([start + k for k in sorted(repeated_places(lines, words, first, min_words))])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.list_(pa.int32()))],
                                              names=["row", "removed"])
 

@@ -59,9 +59,11 @@ def split_sentences(text: bytes) -> list[bytes]:
     return found
 
 
-def runs(sentences: list[bytes], min_words: int) -> list[tuple[int, int]]:
-    """(first, last + 1) of the shortest runs that start or end at each sentence and have ``min_words`` words."""
-    words = [len(s.split()) for s in sentences]
+def runs(words: list[int], min_words: int) -> list[tuple[int, int]]:
+    """(first, last + 1) of the shortest runs that start or end at each place and have ``min_words`` words.
+
+    ``words`` has the number of words at each place.
+    """
     found, total, end = set(), 0, 0
     for start in range(len(words)):
         while end < len(words) and total < min_words:
@@ -97,7 +99,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 sentences = split_sentences(data)
                 # White space between sentences may differ from copy to copy.
                 bare = [b" ".join(s.split()) for s in sentences]
-                for start, end in runs(sentences, min_words):
+                for start, end in runs([len(s.split()) for s in sentences], min_words):
                     source.append(i)
                     hashes.append(xxhash.xxh3_64_intdigest(b" ".join(bare[start:end])) - (1 << 63))
                     places.append(start << 16 | end - start)

@@ -105,6 +105,13 @@ def test_later_documents_lose_shared_blocks(spark):
     assert got == {1: (rows[0][1], 0), 2: ("Yes.\n" + own[2], 4), 3: (rows[2][1], 0), 4: (None, 0)}
 
 
+def test_further_copies_and_moved_blocks_go(spark):
+    notice, one, two = (" ".join(f"{name}{k}" for k in range(9)) for name in ("notice", "one", "two"))
+    rows = [(1, f"{notice}\n{one}\nshort\n{two}", "s"), (2, f"{notice}\nown\n{two}\nmine\n{one}\nshort\nlast\n{notice}", "s")]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(documents(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "own\nmine\nlast"}
+
+
 @pytest.mark.parametrize("stretch", [3, 1024])
 def test_copied_blocks_go_from_long_documents(spark, monkeypatch, stretch):
     monkeypatch.setattr(lines, "STRETCH", stretch)
