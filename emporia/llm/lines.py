@@ -1,8 +1,9 @@
 """Line dedup: remove from later documents the blocks of lines that an earlier one has.
 
-1. Every line of at least ``min_words`` words is hashed.  Such a line is rare: it recurs only
-   where text was copied, while short lines recur by chance and never link documents.
-2. Each line links the documents that hold it to the first of them, so a line that a third of
+1. Every line of at least ``min_words`` words is hashed, and so is every run of shorter lines that together
+   have as many.  Such a line or run is rare: it recurs only where text was copied, while single short lines
+   recur by chance and never link documents.
+2. Each line or run links the documents that hold it to the first of them, so a line that a third of
    all documents share gives one link per document and not one per pair.
 3. The two documents of a link are aligned by patience diff over their line hashes: lines that
    occur once in both are put in order and grown to blocks of equal lines.  Only the stretches that
@@ -14,6 +15,7 @@
 
 from __future__ import annotations
 
+import struct
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm.sentences import runs
-from emporia.llm.tables import payloads, read_table, row_key
+from emporia.llm.tables import payloads, read_table, row_key, text_length
 from emporia.operators.joins import join_lookup
 from emporia.session import cut_lineage
 
@@ -119,7 +121,7 @@ def _line_table(docs: DataFrame) -> DataFrame:
             for data in payloads(batch.column(1)):
                 lines = data.split(b"\n")
                 hashes.append([xxhash.xxh3_64_intdigest(line.strip()) - (1 << 63) for line in lines])
-                words.append([len(line.split()) for line in lines])
+                words.append([text_length(line) for line in lines])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.list_(pa.int64())),
                                               pa.array(words, pa.list_(pa.int32()))], names=["row", "lines", "words"])
 
@@ -133,7 +135,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Documents are ordered by doc_id, NULL first, then by a hash of the text.
     """
     table = cut_lineage(_line_table(docs))
-    places = _long_line_places(table, min_words)
+    places = _link_places(table, min_words)
     firsts = (places.groupBy("line").agg(F.min(F.struct("row", "at", "start", "end")).alias("first"), F.max("row").alias("last"))
               .filter(F.col("first.row") != F.col("last")).drop("last"))
     links = (join_lookup(places, firsts, "line").filter(F.col("row") != F.col("first.row"))
@@ -163,16 +165,49 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_set("removed"))).alias("removed")))
 
 
-def _long_line_places(table: DataFrame, min_words: int) -> DataFrame:
-    """Every line of at least ``min_words`` words: row, line, at, and the ``start`` and ``end`` of what surrounds it.
+def link_places(lines: list[int], words: list[int], min_words: int) -> Iterator[tuple[int, int, int, int]]:
+    """(hash, at, start, end) of what links a text to others, with the lines from ``start`` to ``end`` that surround it.
 
-    A line is surrounded by the shorter lines up to the long line before it and the one after it.
+    A line of at least ``min_words`` words is surrounded by the shorter lines up to the long line before it
+    and the one after it.  Between long lines, each shorter line starts a run that has ``min_words`` words; a copied
+    passage may end inside the next run, which therefore belongs to the surroundings.
     """
-    places = F.filter(F.transform("words", lambda words, at: F.when(words >= min_words, at)), F.isnotnull)
-    found = table.select("row", "lines", places.alias("places")).select("*", F.posexplode("places").alias("nth", "at"))
-    return found.select("row", F.get("lines", "at").alias("line"), "at",
-                        (F.coalesce(F.get("places", F.col("nth") - 1), F.lit(-1)) + 1).alias("start"),
-                        F.coalesce(F.get("places", F.col("nth") + 1), F.size("lines")).alias("end"))
+    long_at = [-1, *(k for k, n in enumerate(words) if n >= min_words), len(lines)]
+    for before, at, after in zip(long_at, long_at[1:], long_at[2:]):
+        yield lines[at], at, before + 1, after
+    for before, after in zip(long_at, long_at[1:]):
+        places = [k for k in range(before + 1, after) if words[k]]
+        found, total, end = [], 0, 0
+        for start in range(len(places)):
+            while end < len(places) and total < min_words:
+                total += words[places[end]]
+                end += 1
+            if total < min_words:
+                break
+            found.append((start, end))
+            total -= words[places[start]]
+        for (start, end), following in zip(found, [*found[1:], None]):
+            run = struct.pack(f"{end - start}q", *(lines[k] for k in places[start:end]))
+            yield (xxhash.xxh3_64_intdigest(run) - (1 << 63), places[start], places[start] if start else before + 1,
+                   places[following[1] - 1] + 1 if following else after)
+
+
+def _link_places(table: DataFrame, min_words: int) -> DataFrame:
+    """``row``, ``line``, ``at``, ``start`` and ``end`` of all that links documents, see ``link_places``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            source, found = [], []
+            for i, (lines, words) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+                places = list(link_places(lines, words, min_words))
+                found += places
+                source += [i] * len(places)
+            line, *others = zip(*found) if found else [()] * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(source, pa.int64())), pa.array(line, pa.int64()), *(pa.array(c, pa.int32()) for c in others)],
+                names=["row", "line", "at", "start", "end"])
+
+    return table.mapInArrow(run, f"row {table.schema['row'].dataType.simpleString()}, line long, at int, start int, end int")
 
 
 def _between(lines: str, start: str, end: str) -> Column:

@@ -7,6 +7,7 @@ are copies of one row, and every operator gives them the same answer.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 # A word is a run without ASCII white space.  ``bytes.split()`` cuts at the same characters.
 WORD = r"[^\x20\x09-\x0D]+"
+#: A UTF-8 character of a script that has no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese, Chinese.
+UNSPACED = re.compile(rb"\xe0[\xb8-\xbf][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf]|\xe3[\x81-\x83\x90-\xbf][\x80-\xbf]"
+                      rb"|[\xe4-\xe9][\x80-\xbf]{2}|\xef[\xa4-\xab][\x80-\xbf]|\xf0[\xa0-\xbf][\x80-\xbf]{2}")
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -30,6 +34,12 @@ def count_words(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def text_length(text: bytes) -> int:
+    """Words of a text; where a script has no spaces between words, two characters count as one more word."""
+    n = len(text.split())
+    return n if text.isascii() else n + len(UNSPACED.findall(text)) // 2
+
+
 def payloads(column: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of each text, one at a time; NULL gives no bytes."""
     if pa.types.is_string(column.type):

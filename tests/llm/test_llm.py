@@ -112,6 +112,15 @@ def test_further_copies_and_moved_blocks_go(spark):
     assert got == {1: rows[0][1], 2: "own\nmine\nlast"}
 
 
+def test_copies_made_of_short_lines_go(spark):
+    verse = "\n".join(f"verse {k} goes\n" if k % 3 else f"on {k}" for k in range(12))
+    chinese = "我们今天早上一起去公园散步然后回家吃饭"
+    rows = [(1, verse, "s"), (2, verse, "s"), (3, f"Yes.\n{verse}\nNo.", "s"), (4, chinese, "s"), (5, f"好\n{chinese}", "s"),
+            (6, "on 0\nelse", "s")]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(documents(spark, rows)).collect()}
+    assert got == {1: verse, 2: "", 3: "Yes.\nNo.", 4: chinese, 5: "好", 6: "on 0\nelse"}
+
+
 @pytest.mark.parametrize("stretch", [3, 1024])
 def test_copied_blocks_go_from_long_documents(spark, monkeypatch, stretch):
     monkeypatch.setattr(lines, "STRETCH", stretch)
