@@ -7,7 +7,7 @@ kind by document and place.
 Runs slide over the text: at every sentence one run starts and one ends, each the shortest
 with at least ``min_words`` words.  Counting words instead of sentences lets a passage be
 found whether its sentences are long or short, and having runs in both directions covers a
-repeated passage up to its first and last sentence.
+repeated passage up to its first and last sentence.  A text with fewer words is one run as a whole.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm.tables import payloads, read_table, row_key
+from emporia.llm.tables import UNSPACED, is_unspaced, payloads, read_table, row_key, text_length
 from emporia.operators.joins import join_lookup
 
 MIN_WORDS = 20
@@ -37,10 +37,16 @@ _CLAUSE = re.compile(rb".+?(?:[,;:](?=\s)|$)\s*", re.DOTALL)
 
 _WORD = re.compile(rb"\s*\S+\s*")
 
+#: The same for texts with a script that has no spaces between words: its full stops and commas need no space
+#: after them, and each character counts as a word where a clause is cut.
+_UNSPACED_SENTENCE = re.compile(rb"[^\n]*?(?:[.!?]+(?=\s)|(?:%s)+|\n|$)\s*" % "。|！|？".encode())
+_UNSPACED_CLAUSE = re.compile(rb".+?(?:[,;:](?=\s)|%s|$)\s*" % "，|、|；|：".encode(), re.DOTALL)
+_UNSPACED_WORD = re.compile(rb"\s*(?:%s|(?:(?!%s)\S)+)\s*" % (UNSPACED.pattern, UNSPACED.pattern))
 
-def _cut_at_words(clause: bytes) -> list[bytes]:
+
+def _cut_at_words(clause: bytes, words: re.Pattern[bytes] = _WORD) -> list[bytes]:
     parts, start = [], 0
-    for word in _WORD.finditer(clause):
+    for word in words.finditer(clause):
         if crc32(word[0].strip()) % 8 == 0:
             parts.append(clause[start:word.end()])
             start = word.end()
@@ -50,6 +56,11 @@ def _cut_at_words(clause: bytes) -> list[bytes]:
 def split_sentences(text: bytes) -> list[bytes]:
     """The sentences with the white space that follows them; joined they give the text."""
     found = []
+    if is_unspaced(text):
+        for sentence in filter(None, _UNSPACED_SENTENCE.findall(text)):
+            for clause in _UNSPACED_CLAUSE.findall(sentence) if text_length(sentence) > LONG_SENTENCE else [sentence]:
+                found += _cut_at_words(clause, _UNSPACED_WORD) if text_length(clause) > LONG_SENTENCE else [clause]
+        return found
     for sentence in _SENTENCE.findall(text):
         if len(sentence.split()) > LONG_SENTENCE:
             for clause in _CLAUSE.findall(sentence):
@@ -97,9 +108,11 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             source, hashes, places = [], [], []
             for i, data in enumerate(payloads(batch.column(1))):
                 sentences = split_sentences(data)
+                words = [s.split() for s in sentences]
                 # White space between sentences may differ from copy to copy.
-                bare = [b" ".join(s.split()) for s in sentences]
-                for start, end in runs([len(s.split()) for s in sentences], min_words):
+                bare = [b" ".join(s) for s in words]
+                counts = [text_length(s) for s in sentences] if is_unspaced(data) else [len(s) for s in words]
+                for start, end in runs(counts, min_words) or ([(0, len(counts))] if any(counts) else []):
                     source.append(i)
                     hashes.append(xxhash.xxh3_64_intdigest(b" ".join(bare[start:end])) - (1 << 63))
                     places.append(start << 16 | end - start)

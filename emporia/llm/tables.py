@@ -34,6 +34,11 @@ def count_words(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def is_unspaced(text: bytes) -> bool:
+    """Whether a text has characters of a script without spaces between words."""
+    return not text.isascii() and UNSPACED.search(text) is not None
+
+
 def text_length(text: bytes) -> int:
     """Words of a text; where a script has no spaces between words, two characters count as one more word."""
     n = len(text.split())

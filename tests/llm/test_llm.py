@@ -143,6 +143,16 @@ def test_sentences_join_to_the_text():
         assert b"".join(sentences.split_sentences(text)) == text
 
 
+def test_copies_of_short_and_unspaced_texts_go(spark):
+    passage = "我们今天早上一起去公园散步。然后回家吃饭，下午又去图书馆看书！晚上大家坐在院子里聊天，直到很晚才睡觉。"
+    rows = [(1, "Thank you. Come again!", "s"), (2, "Thank you.\nCome again!", "s"), (3, "Thank you.", "s"),
+            (4, f"昨天下雨了。{passage}", "s"), (5, f"{passage}明天会晴。", "s")]
+    got = {r.doc_id: r.text for r in sentences.drop_repeated_passages(documents(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "", 3: rows[2][1], 4: rows[3][1], 5: "明天会晴。"}
+    long = passage.replace("。", "").replace("，", "").replace("！", "") * 3
+    assert len(sentences.split_sentences(long.encode())) > 3 and b"".join(sentences.split_sentences(long.encode())).decode() == long
+
+
 def test_repeated_passages_go_and_others_stay(spark):
     rng = random.Random(4)
     passage = " ".join("".join(rng.choices("klmnop", k=6)) + ("." if i % 9 == 8 else "") for i in range(54))
