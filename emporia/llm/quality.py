@@ -10,6 +10,7 @@ it breaks none of the rules, which does not depend on their order.
 from __future__ import annotations
 
 import time
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -89,7 +90,12 @@ def _shouts(text: Text) -> bool:
 
 
 def _few_letters(text: Text) -> bool:
-    return 10 * sum(map(str.isalnum, text.chars)) < 6 * text.word_chars
+    letters = sum(map(str.isalnum, text.chars))
+    if 10 * letters >= 6 * text.word_chars:
+        return False
+    # Vowel signs of Indic and other scripts are combining marks, and as much a part of words as letters.
+    letters += sum(unicodedata.category(c) in ("Mn", "Mc") for c in text.chars)
+    return 10 * letters < 6 * text.word_chars
 
 
 #: Wide margins: each rule names a kind of text that is not prose, and leaves doubtful texts in.

@@ -185,6 +185,12 @@ def test_measures_and_verdict(spark, odd):
     assert quality.judge(docs.limit(0)).count() == 0
 
 
+def test_vowel_signs_count_as_letters():
+    few_letters = next(rule for rule in quality.RULES if rule.name == "few_letters")
+    assert not few_letters.broken_by(quality.Text("എനിക്ക് മലയാളത്തിൽ എഴുതാനും വായിക്കാനും ഇഷ്ടമാണ്".encode()))
+    assert few_letters.broken_by(quality.Text(b"== -- == (1) -- == -- a"))
+
+
 def test_order_of_rules_does_not_change_the_verdict(spark):
     rng = random.Random(6)
     texts = [prose(rng), prose(rng).upper(), prose(rng).replace(" ", " ### "), re.sub(r"\s", "!!!!!!!!!!!! ", prose(rng))]
