@@ -1,7 +1,8 @@
 """Document fingerprints: a Merkle tree over the paragraphs and sections of a text.
 
-Leaves are runs of up to eight words of a paragraph (a line), so that long paragraphs
-can be compared in part.  Paragraphs form sections; a section ends at a blank line, or at
+Leaves are runs of about eight words of a paragraph (a line), so that long paragraphs
+can be compared in part.  A leaf ends where the checksums of two words in a row say so, which
+brings leaves back into step after words were added or removed.  Paragraphs form sections; a section ends at a blank line, or at
 a paragraph whose own digest says so, which keeps sections in step after an insertion.
 A section's digest is that of its lines' digests, and the root is the digest of the sections'.
 
@@ -18,6 +19,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
 import xxhash
@@ -30,7 +32,23 @@ from emporia.session import cut_lineage
 LEAF_WORDS = 8
 #: Three bytes of a leaf's digest are four digits in base 64.
 LEAF_DIGITS = 4
-_RUNS = re.compile(rb"\S+(?:\s+\S+){0,%d}" % (LEAF_WORDS - 1))
+#: A leaf ends after so many words in any case, so that repetitive text has several.
+MOST_WORDS = 32
+_WORD = re.compile(rb"\S+")
+
+
+def split_leaves(line: bytes) -> list[bytes]:
+    """The leaves of a line, without the white space between them."""
+    found, start, end, n, before = [], 0, 0, 0, 0
+    for word in _WORD.finditer(line):
+        if not n:
+            start = word.start()
+        end, n, checksum = word.end(), n + 1, crc32(word[0])
+        if (checksum ^ before >> 1) % LEAF_WORDS == 0 or n == MOST_WORDS:
+            found.append(line[start:end])
+            n = 0
+        before = checksum
+    return [*found, line[start:end]] if n else found
 
 
 def fingerprint(text: bytes) -> str:
@@ -47,7 +65,7 @@ def fingerprint(text: bytes) -> str:
 
     for line in text.split(b"\n"):
         lines.append(xxhash.xxh3_128_digest(line))
-        leaves = base64.b64encode(b"".join([xxhash.xxh3_64_digest(run)[:3] for run in _RUNS.findall(line)])).decode()
+        leaves = base64.b64encode(b"".join([xxhash.xxh3_64_digest(run)[:3] for run in split_leaves(line)])).decode()
         if leaves:
             paragraphs.append(leaves)
         if not leaves or xxhash.xxh3_64_intdigest(leaves) % 8 == 0:

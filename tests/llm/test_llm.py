@@ -355,6 +355,12 @@ def test_fingerprints_follow_the_next_document(spark, odd):
     assert merkle.compare_with_next(odd.limit(0)).count() == 0
 
 
+def test_leaves_fall_into_step_after_an_insertion():
+    words = prose(random.Random(5), 400).split()
+    one, other = (merkle.fingerprint(" ".join(w).encode()) for w in (words, [*words[:3], "inserted", *words[3:]]))
+    assert 0.9 < merkle.likeness(one, other) < 1
+
+
 def test_changes_are_located():
     text = "\n".join(prose(random.Random(i), 20).replace("\n", " ") for i in range(12))
     changed = text.split("\n")
