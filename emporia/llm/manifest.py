@@ -118,20 +118,20 @@ def _build(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _descend(store: DataFrame, tops: DataFrame, wanted: DataFrame) -> DataFrame:
     """Follow requests from the top of their packs to the lowest nodes.
 
-    ``tops`` has one row per pack: tree, pack, digest, nodes, path.  ``wanted`` has tree, place and ``request``.
-    Returns tree, place, request, digest and ``path``, the children passed by, from the root down.
+    ``tops`` has one row per pack: tree, pack, digest, nodes, roots, path.  ``wanted`` has tree, place and ``request``.
+    Returns tree, place, request, digest, roots and ``path``, the children passed by, from the root down.
     """
     asked = (wanted.groupBy("tree", F.floor(F.col("place") / PACK_NODES).alias("pack"))
              .agg(F.collect_list(F.struct("place", "request")).alias("asked")))
     packs = (asked.join(tops, ["tree", "pack"]).join(store.dropDuplicates(["digest"]), "digest")
-             .select("tree", "digest", "nodes", "path", "records", "asked"))
+             .select("tree", "digest", "nodes", "roots", "path", "records", "asked"))
     request = wanted.schema["request"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                tree, top, nodes, path, records = (batch.column(c)[i].as_py() for c in range(5))
-                asked = batch.column(5)[i].values
+                tree, top, nodes, roots, path, records = (batch.column(c)[i].as_py() for c in range(6))
+                asked = batch.column(6)[i].values
                 children = {r["digest"]: r["children"] for r in records}
                 places, found, paths = asked.field("place"), [], []
                 for place in places.to_pylist():
@@ -144,15 +144,19 @@ def _descend(store: DataFrame, tops: DataFrame, wanted: DataFrame) -> DataFrame:
                     paths.append(passed)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([tree] * len(found), pa.string()), places, asked.field("request"),
-                     pa.array(found, pa.string()), pa.array(paths, _PATH_TYPE)],
-                    names=["tree", "place", "request", "digest", "path"])
+                     pa.array(found, pa.string()), pa.array([roots] * len(found), pa.list_(pa.string())), pa.array(paths, _PATH_TYPE)],
+                    names=["tree", "place", "request", "digest", "roots", "path"])
 
-    return packs.mapInArrow(run, f"tree string, place long, request {request}, digest string, path {_PATH}")
+    return packs.mapInArrow(run, f"tree string, place long, request {request}, digest string, roots array<string>, path {_PATH}")
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """``leaves`` are the given rows with tree, place and nodes; ``sources`` has the subroot of each tree and its path."""
+    """``leaves`` are the given rows with tree, place and nodes.
+
+    ``sources`` has a row per source: its tree and size, the digest of its root, ``roots`` (that digest and the root of all) and
+    the path to it.
+    """
 
     store: DataFrame
     leaves: DataFrame
@@ -177,19 +181,16 @@ def build_manifest(rows: DataFrame, source: str = "source", order: tuple[str, ..
     named = subroots.join(sizes, "tree").select(F.lit("").alias("tree"), F.struct(F.col("tree").alias("name"), "size").alias("request"), "digest")
     upper = cut_lineage(_number(named.withColumn("name", F.col("request.name")), "tree", ["name"]).drop("name"))
     upper_store, root = _build(upper.select("tree", "place", "nodes", "digest"))
-    sources = _follow(upper_store, _tops(root, upper.groupBy("tree").agg(F.first("nodes").alias("size"))), upper)
-    sources = cut_lineage(sources.crossJoin(F.broadcast(root.select(F.col("digest").alias("root"))))  # one row
-                          .select(F.col("request.name").alias("tree"), F.col("request.size").alias("size"),
-                                  F.col("digest").alias("subroot"), "root", "path"))
-    return Manifest(store, leaves, sources)
-
-
-def _tops(roots: DataFrame, sizes: DataFrame) -> DataFrame:
-    return roots.join(sizes, "tree").withColumn("path", F.array().cast(_PATH))
+    tops = (root.join(upper.groupBy("tree").agg(F.first("nodes").alias("size")), "tree")
+            .withColumn("roots", F.array("digest")).withColumn("path", F.array().cast(_PATH)))
+    sources = (_follow(upper_store, tops, upper)
+               .select(F.col("request.name").alias("tree"), F.col("request.size").alias("size"), "digest",
+                       F.concat(F.array("digest"), "roots").alias("roots"), "path"))
+    return Manifest(store, leaves, cut_lineage(sources))
 
 
 def _follow(store: DataFrame, roots: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Descend from the roots (tree, size, digest, path) to ``wanted`` (tree, place, request), one pack after the other."""
+    """Descend from the roots (tree, size, digest, roots, path) to ``wanted`` (tree, place, nodes, request), pack by pack."""
     largest = roots.agg(F.max("size")).first()[0] or 1
     steps = 0
     while PACK_NODES ** (steps + 1) < largest:
@@ -200,12 +201,12 @@ def _follow(store: DataFrame, roots: DataFrame, wanted: DataFrame) -> DataFrame:
         # Trees that are no higher start here, at their root.
         starts = F.col("size") <= below * PACK_NODES
         tops = roots.filter(starts if step == 0 else starts & (F.col("size") > below))
-        tops = tops.select("tree", F.lit(0).cast("long").alias("pack"), "digest", F.ceil(F.col("size") / below).alias("nodes"), "path")
+        tops = tops.select("tree", F.lit(0).cast("long").alias("pack"), "digest", F.ceil(F.col("size") / below).alias("nodes"), "roots", "path")
         if reached is not None:
             sizes = roots.select("tree", F.ceil(F.col("size") / below).alias("nodes"))
-            tops = tops.union(join_lookup(reached, sizes, "tree").select("tree", F.col("place").alias("pack"), "digest", "nodes", "path"))
+            tops = tops.union(join_lookup(reached, sizes, "tree").select("tree", F.col("place").alias("pack"), "digest", "nodes", "roots", "path"))
         if step:
-            asked = (wanted.join(roots.filter(F.col("size") > below).select("tree"), "tree", "left_semi")
+            asked = (wanted.filter(F.col("nodes") > below)
                      .select("tree", F.floor(F.col("place") / below).alias("place"), F.lit(True).alias("request")).distinct())
             reached = cut_lineage(_descend(store, tops, asked))
     return _descend(store, tops, wanted.select("tree", "place", "request"))
@@ -217,11 +218,8 @@ def prove(manifest: Manifest, requests: DataFrame | None = None) -> DataFrame:
     Returns the columns of the rows with subroot, root and ``path``: from the leaf up, the place of a node among
     its siblings and their digests.
     """
-    wanted = manifest.leaves if requests is None else requests
-    roots = manifest.sources.select("tree", "size", F.col("subroot").alias("digest"), "path")
-    found = _follow(manifest.store, roots, wanted)
-    return (join_lookup(found.drop("digest"), manifest.sources.select("tree", "subroot", "root"), "tree")
-            .select("request.*", "subroot", "root", F.reverse("path").alias("path")))
+    found = _follow(manifest.store, manifest.sources, manifest.leaves if requests is None else requests)
+    return found.select("request.*", F.col("roots")[0].alias("subroot"), F.col("roots")[1].alias("root"), F.reverse("path").alias("path"))
 
 
 def fold(leaf: str, path: str = "path") -> Column:

@@ -5,8 +5,8 @@ Two search schemes find them: match one half exactly, then extend across the oth
 
 * *Shards.*  Words that agree in a half also agree in its outermost letters, so each word goes into one shard by its
   first letters and one by its last.  Letters that too many words share are dealt out over a grid of shards.
-* *Index.*  A shard joins its words with delimiters and sorts the suffixes.  The places of the letters before the
-  sorted suffixes turn the range of suffixes that begin with some string into the range for one more letter in front.
+* *Index.*  A shard joins its words with delimiters and sorts the suffixes.  Counting the letters before the
+  sorted suffixes turns the range of suffixes that begin with some string into the range for one more letter in front.
   A second index, over the reversed words, extends the other way.
 * *Search.*  All words of a shard are looked up at once, one letter at a time.
 """
@@ -35,7 +35,7 @@ FORM_RATIO = 10
 #: One in so many runs of letters of a document loses a letter before words are counted.
 TYPO_RATE = 31
 #: Words in a shard, words looked up at once, and distinct words that are counted before they are handed on.
-SHARD_WORDS = 100_000
+SHARD_WORDS = 50_000
 BLOCK_WORDS = 20_000
 COUNTED_WORDS = 500_000
 
@@ -85,17 +85,30 @@ class Index:
         text = np.frombuffer(b"\n" + b"".join([w + b"\n" for w in words]), np.uint8)
         order = suffix_array(text - np.uint8(1))  # letters go up to 255, sorting to 254
         self.before = np.where(order > 0, text[order - 1], 0)  # the letter before each suffix
-        self.size = len(text)
-        # All letters before suffixes, sorted by letter, then by rank: the place of (letter, rank) is the rank that the
-        # suffix has with the letter in front.
-        self.places = np.sort(self.before.astype(np.int64) * self.size + np.arange(self.size))
         self.letters = np.unique(text)[1:]
         self.n_words = len(words)
-
-    def extend(self, letters: np.ndarray | int, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ranges of suffixes with one more letter in front."""
-        first = np.multiply(letters, self.size, dtype=np.int64)
-        return np.searchsorted(self.places, first + low), np.searchsorted(self.places, first + high)
+        # Counting letters: how often each one occurs before every eighth suffix, and the eight letters from there on.
+        symbols, number = np.unique(self.before, return_inverse=True)
+        self.columns, blocks = len(symbols) + 1, len(text) // 8 + 1  # one column for letters that do not occur
+        self.number = np.full(256, len(symbols))
+        self.number[symbols] = np.arange(len(symbols))
+        self.eights = np.concatenate([self.before, np.zeros(8 * blocks - len(text), np.uint8)]).view("<u8")
+        counts = np.bincount(np.arange(len(text)) // 8 * self.columns + number, minlength=blocks * self.columns).reshape(blocks, -1)
+        totals = counts.sum(axis=0)
+        self.counts = (np.cumsum(counts, axis=0) - counts + np.cumsum(totals) - totals).astype(np.int32).ravel()
+
+    def _put_in_front(self, letters: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """The rank of a suffix with a letter in front: smaller letters come first, then the same letter before earlier suffixes."""
+        block = ranks >> 3
+        low_bits, ones = np.uint64(0x7F7F7F7F7F7F7F7F), np.uint64(0x0101010101010101)
+        differing = self.eights[block] ^ (letters.astype(np.uint64) * ones)
+        equal = ~(((differing & low_bits) + low_bits) | differing | low_bits)  # the top bit of each byte that agrees
+        earlier = (np.uint64(1) << ((ranks & 7) << 3).astype(np.uint64)) - np.uint64(1)
+        return self.counts[block * self.columns + self.number[letters]] + np.bitwise_count(equal & earlier)
+
+    def extend(self, letters: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ranges of suffixes with one more letter in front; the start is the end if there are none."""
+        return self._put_in_front(letters, low), self._put_in_front(letters, high)
 
     def letters_before(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The letters that can be put in front of each range: numbers of ranges, and letters."""
@@ -144,6 +157,8 @@ def search(index: Index, text: np.ndarray, ends: np.ndarray, lengths: np.ndarray
             continue
         owner, letter = index.letters_before(low, high)
         below, above = index.extend(letter, low[owner], high[owner])
+        some = below < above
+        owner, letter, below, above = owner[some], letter[some], below[some], above[some]
         more = left > 0
         same = letter == following(asked, left)[owner]
         other = more[owner] & ~same
@@ -236,7 +251,9 @@ def near_counts(words: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
                          "near_n": pa.array(counts[other[first]]),
                          "near": table.column("word").take(pa.array(other[first]))})
 
-    found = (_shards(words, shard_words).groupBy("from_end", "shard")
+    # Shards are small but take long, so they are not to be put together into few tasks.
+    tasks = 2 * words.count() // shard_words + 1
+    found = (_shards(words, shard_words).repartition(tasks, "from_end", "shard").groupBy("from_end", "shard")
              .applyInArrow(look_up, "word string, n_near long, near_n long, near string"))
     # Of equally frequent words the smallest comes first.
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
