@@ -233,7 +233,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """
     docs = docs.drop("n_removed")
     keyed = docs.select(F.struct(*docs.columns).alias("document"), row_key().alias("row"))
-    joined = keyed.join(repeated_lines(docs, min_words), "row", "left").select("document.*", "removed")
+    joined = keyed.join(repeated_lines(docs, min_words), "row", "left").select("document.*", F.col("removed").alias("n_removed"))
     place = joined.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -325,6 +325,10 @@ def cut_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sizes and digest of what is left of each document without repeated strings of 400 bytes."""
+    """What is left of each document without repeated strings of 400 bytes, with sizes and a digest.
+
+    ``kept_text`` is the text that is left, with a replacement character where a character was cut.
+    """
     left = cut_repeated_passages(read_table(spark, source_dir, "documents").select("doc_id", "text"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"))

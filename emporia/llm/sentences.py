@@ -26,7 +26,7 @@ from emporia.operators.joins import join_lookup
 
 MIN_WORDS = 20
 #: A sentence ends after its full stop, question or exclamation mark, or with its line.
-_SENTENCE = re.compile(rb"[^\n]*?(?:[.!?]+(?=\s)|\n|$)\s*")
+_SENTENCE = re.compile(rb"[^\n]*?(?:[.!?](?=\s)|\n|$)\s*")
 
 
 #: A sentence with more words is cut into its clauses, and those with more after words that their checksum picks,
@@ -39,7 +39,7 @@ _WORD = re.compile(rb"\s*\S+\s*")
 
 #: The same for texts with a script that has no spaces between words: its full stops and commas need no space
 #: after them, and each character counts as a word where a clause is cut.
-_UNSPACED_SENTENCE = re.compile(rb"[^\n]*?(?:[.!?]+(?=\s)|(?:%s)+|\n|$)\s*" % "。|！|？".encode())
+_UNSPACED_SENTENCE = re.compile(rb"[^\n]*?(?:[.!?](?=\s)|(?:%s)+|\n|$)\s*" % "。|！|？".encode())
 _UNSPACED_CLAUSE = re.compile(rb".+?(?:[,;:](?=\s)|%s|$)\s*" % "，|、|；|：".encode(), re.DOTALL)
 _UNSPACED_WORD = re.compile(rb"\s*(?:%s|(?:(?!%s)\S)+)\s*" % (UNSPACED.pattern, UNSPACED.pattern))
 
@@ -137,7 +137,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     """
     docs = docs.drop("n_removed")
     keyed = docs.select(F.struct(*docs.columns).alias("document"), row_key().alias("row"))
-    joined = keyed.join(repeated_runs(docs, min_words), "row", "left").select("document.*", "places")
+    joined = keyed.join(repeated_runs(docs, min_words), "row", "left").select("document.*", F.col("places").alias("n_removed"))
     place = joined.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
