@@ -51,6 +51,17 @@ def is_blank_spaces(c: str | Column) -> Column:
     return c.isNull() | (F.trim(c) == F.lit(""))
 
 
+def only_digits(c: str | Column) -> Column:
+    """Whether a text consists of digits; a line break at its end does not count as one."""
+    return col(c).rlike(r"^[0-9]+\z")
+
+
+def digits(c: str | Column) -> Column:
+    """A text of digits between spaces as a whole number, NULL for any other text."""
+    trimmed = F.trim(col(c))
+    return F.when(only_digits(trimmed), trimmed.try_cast("bigint"))
+
+
 def normalize_status(c: str | Column) -> Column:
     """Lower-case a status and drop trailing spaces: 'Delivered ' -> 'delivered'."""
     return F.lower(F.rtrim(col(c)))

@@ -108,9 +108,9 @@ def stage_sellers(sellers: DataFrame, corrections: Iterable = ()) -> DataFrame:
     return apply_corrections(sellers, corrections, "seller_id", "seller_city")
 
 
-def translate_categories(products: DataFrame, lookup: DataFrame,
-                         default_category: str = DEFAULT_CATEGORY) -> DataFrame:
-    """Staged category replaced by its English name where the lookup has one.
+def use_english_categories(products: DataFrame, lookup: DataFrame,
+                           default_category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """Products with the staged category replaced by its English name where the lookup has one.
 
     The lookup is a list of categories; Spark broadcasts it when its measured
     size is under the broadcast threshold and shuffles otherwise.
@@ -119,13 +119,20 @@ def translate_categories(products: DataFrame, lookup: DataFrame,
         F.col("product_category_name").alias("__raw"),
         F.col("product_category_name_english").alias("__english"),
     )
-    staged = products.select("product_id", staged_category(default_category=default_category).alias("__cat"))
+    staged = products.withColumn("__cat", staged_category(default_category=default_category))
+    name = F.coalesce("__english", "__cat").alias("product_category_name")
     return (
         staged.join(english, staged["__cat"] == english["__raw"], "left")
-        .select("product_id", F.coalesce("__english", "__cat").alias("product_category_name"))
+        .select(*[name if c == "product_category_name" else F.col(c) for c in products.columns])
     )
 
 
+def translate_categories(products: DataFrame, lookup: DataFrame,
+                         default_category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """product_id and its category as ``use_english_categories`` names it."""
+    return use_english_categories(products.select("product_id", "product_category_name"), lookup, default_category)
+
+
 def deduplicate(df: DataFrame) -> DataFrame:
     """Keep one copy of each exactly repeated row (NULL equals NULL).
 

@@ -175,3 +175,14 @@ def all_figures(gold: dict[str, DataFrame]) -> DataFrame:
         pairs = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures])
         found.append(table.select(F.lit(report.__name__).alias("report"), label.alias("label"), F.inline(pairs)))
     return reduce(DataFrame.unionByName, found)
+
+
+def sales_by_city_and_category(gold: dict[str, DataFrame]) -> DataFrame:
+    """Item rows, price and freight per seller city and product category, NULL for unknown sellers and products."""
+    sales = gold["fact_order_items"].groupBy("seller_key", "product_key").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"))
+    sellers = gold["dim_sellers"].select("seller_key", "seller_city")
+    products = gold["dim_products"].select("product_key", "product_category_name")
+    money = [F.coalesce(F.sum(c), F.lit(0)).cast("decimal(20,2)").alias(c) for c in ("revenue", "freight")]
+    return (sales.join(sellers, "seller_key", "left").join(products, "product_key", "left")
+            .groupBy("seller_city", "product_category_name").agg(F.sum("items").alias("items"), *money))

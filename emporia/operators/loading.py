@@ -33,7 +33,7 @@ def typed(column: str, kind: str, source_kind: str) -> tuple[Column, Column]:
         # Trailing spaces beyond the limit are cut off, as a column of that length would do.
         return F.when(fits, F.substring(value, 1, limit)), value.isNotNull()
     if source_kind == "string":
-        return F.when(value.rlike("^[0-9]+$"), value.try_cast(kind)), ~text.is_blank_spaces(column)
+        return F.when(text.only_digits(value), value.try_cast(kind)), ~text.is_blank_spaces(column)
     rounded = value if kind == "int" else F.round(value, 2)
     return rounded.try_cast(kind), value.isNotNull()
 

@@ -303,7 +303,7 @@ def lookup_zip(geolocation: DataFrame, prefix: int) -> DataFrame:
     """
     c = F.col("geolocation_zip_code_prefix")
     digits = str(abs(int(prefix)))
-    whole = F.when(F.trim(c).rlike("^[+-]?[0-9]+$"), F.trim(c).try_cast("bigint"))  # a cast alone would also trim tabs
+    whole = F.when(F.trim(c).rlike(r"^[+-]?[0-9]+\z"), F.trim(c).try_cast("bigint"))  # a cast alone would also trim tabs
     return geolocation.filter(c.contains(digits)).filter(whole == F.lit(int(prefix)))
 
 

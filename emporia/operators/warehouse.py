@@ -32,7 +32,7 @@ def zip_to_int(c: str) -> Column:
 
 def _bad_zip(c: str) -> Column:
     col = F.col(c)
-    return ~text.is_blank_spaces(col) & ~col.rlike("^[0-9]+$")
+    return ~text.is_blank_spaces(col) & ~text.only_digits(col)
 
 
 def _too_long(c: str, limit: int) -> Column:

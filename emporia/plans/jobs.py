@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions import dates
-from emporia.operators import analytics, cleaning, estimates, geo, loading, people, quality, reports, warehouse
+from emporia.operators import analytics, cleaning, cube, delivery, estimates, geo, loading, people, places, quality, reports, warehouse
 from emporia.plans.layers import counts_of, publish_layer, write_bronze, write_silver
 from emporia.session import cut_lineage
 from emporia.sources import raw, schemas, store
@@ -461,3 +461,33 @@ def typed_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     if found.filter("rejected > 0").isEmpty():
         publish_layer(spark, source_dir, "typed", {name: loading.convert(name, rows) for name, rows in staged.items()})
     return found
+
+
+def delivery_time_with_open_orders(spark: SparkSession, source_dir: str, as_of="2018-10-17") -> DataFrame:
+    return delivery.delivery_times(*_src(spark, source_dir, "shop_orders", "customers"), as_of)
+
+
+def open_orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery.open_orders(*_src(spark, source_dir, "shop_orders", "customers"))
+
+
+def store_slicer_cube(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Build the slicer cube, store it, and read it back."""
+    tables = cube.build_cube(*_src(spark, source_dir, "shop_orders", "order_payments", "customers", "order_items", "products"))
+    return {name: spark.read.parquet(path) for name, path in publish_layer(spark, source_dir, "slicer_cube", tables).items()}
+
+
+def slicer_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures for every choice of the dashboard slicers, from the stored cube."""
+    return cube.all_slices(store_slicer_cube(spark, source_dir))
+
+
+def seller_city_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    return places.repair_seller_cities(*_src(spark, source_dir, "sellers", "geolocation"))
+
+
+def misspelt_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    customers, sellers, geolocation = _src(spark, source_dir, "customers", "sellers", "geolocation")
+    return places.misspelt_cities(places.city_counts(
+        (customers, "customer_state", "customer_city"), (sellers, "seller_state", "seller_city"),
+        (geolocation, "geolocation_state", "geolocation_city")))

@@ -49,12 +49,17 @@ def read_layer_table(spark: SparkSession, root: str, layer: str, table: str) ->
     return spark.read.parquet(f"{root}/{layer}/{table}")
 
 
-def stage(tables: dict[str, DataFrame], seller_corrections=()) -> dict[str, DataFrame]:
-    """The five staging cleanings; the other tables pass through unchanged."""
+def stage(tables: dict[str, DataFrame], seller_corrections=(), category_lookup: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five staging cleanings; the other tables pass through unchanged.
+
+    With a ``category_lookup``, product categories get their English names.
+    """
     staged = dict(tables)
     staged["customers"] = cleaning.stage_customers(tables["customers"])
     staged["geolocation"] = cleaning.stage_geolocation(tables["geolocation"])
     staged["products"] = cleaning.stage_products(tables["products"])
+    if category_lookup is not None:
+        staged["products"] = cleaning.use_english_categories(staged["products"], category_lookup)
     staged["sellers"] = cleaning.stage_sellers(tables["sellers"], seller_corrections)
     return staged
 
@@ -86,9 +91,9 @@ def write_bronze(spark: SparkSession, source_dir: str, source_format: str = "par
 
 
 def write_silver(spark: SparkSession, source_dir: str, bronze_paths: dict[str, str],
-                 seller_corrections=()) -> tuple[dict[str, str], str]:
+                 seller_corrections=(), category_lookup: DataFrame | None = None) -> tuple[dict[str, str], str]:
     """Stage the bronze tables into silver, and write the staging audit beside them."""
     bronze = {name: spark.read.parquet(p) for name, p in bronze_paths.items()}
-    paths = publish_layer(spark, source_dir, "silver", {**stage(bronze, seller_corrections),
+    paths = publish_layer(spark, source_dir, "silver", {**stage(bronze, seller_corrections, category_lookup),
                                                         "staging_audit": quality.staging_audit(bronze)})
     return paths, paths.pop("staging_audit")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions import dates
-from emporia.operators import dashboards, warehouse
+from emporia.operators import dashboards, places, warehouse
 from emporia.operators.cleaning import stage_products
 from emporia.operators.keys import add_surrogate_key
 from emporia.plans.layers import counts_of, write_bronze, write_silver
@@ -97,6 +97,16 @@ def build_and_publish(spark: SparkSession, root: str, staged: dict[str, DataFram
     return version
 
 
+def _refresh(spark: SparkSession, source_dir: str, bronze: dict[str, str], start, end, **staging) -> DataFrame:
+    """Stage the bronze tables, build and publish gold; one row per gold table with its row count."""
+    silver_paths, _ = write_silver(spark, source_dir, bronze, **staging)
+    silver = {name: spark.read.parquet(p) for name, p in silver_paths.items()}
+    root = gold_root(spark, source_dir)
+    version = build_and_publish(spark, root, silver, start, end)
+    base = store.version_path(root, version)
+    return counts_of(spark, {name: f"{base}/{name}" for name in schemas.GOLD_TABLES})
+
+
 def refresh_warehouse(spark: SparkSession, source_dir: str, start=dates.CALENDAR_START,
                       end=dates.CALENDAR_END) -> DataFrame:
     """Raw sources -> bronze -> silver -> checked gold, published together.
@@ -104,13 +114,22 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, start=dates.CALENDAR
     Returns one row per gold table with its row count, read from the
     published version.
     """
-    bronze = write_bronze(spark, source_dir)
-    silver_paths, _ = write_silver(spark, source_dir, bronze)
-    silver = {name: spark.read.parquet(p) for name, p in silver_paths.items()}
-    root = gold_root(spark, source_dir)
-    version = build_and_publish(spark, root, silver, start, end)
-    base = store.version_path(root, version)
-    return counts_of(spark, {name: f"{base}/{name}" for name in schemas.GOLD_TABLES})
+    return _refresh(spark, source_dir, write_bronze(spark, source_dir), start, end)
+
+
+def refresh_from_exports(spark: SparkSession, exports_dir: str, category_lookup: DataFrame | None = None, seller_corrections=None,
+                         null_value: str | None = None, start=dates.CALENDAR_START, end=dates.CALENDAR_END) -> DataFrame:
+    """The same from CSV exports (``<table>.csv``), whose columns are matched by header.
+
+    ``category_lookup`` (raw and English names) puts English categories into the warehouse.  ``seller_corrections`` is a
+    correction list of seller_id and city; by default it is derived from the exported coordinates, and an empty
+    list corrects nothing.
+    """
+    bronze = write_bronze(spark, exports_dir, "csv", null_value)
+    if seller_corrections is None:
+        sellers, geolocation = (spark.read.parquet(bronze[name]) for name in ("sellers", "geolocation"))
+        seller_corrections = places.seller_corrections(places.repair_seller_cities(sellers, geolocation))
+    return _refresh(spark, exports_dir, bronze, start, end, seller_corrections=seller_corrections, category_lookup=category_lookup)
 
 
 def warehouse_dashboards(spark: SparkSession, source_dir: str, years=(2017, 2018), states=("AB", "CQ", "DV"),
