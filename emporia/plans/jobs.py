@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions import dates
-from emporia.operators import analytics, cleaning, cube, delivery, estimates, geo, loading, people, places, quality, reports, warehouse
+from emporia.operators import analytics, cleaning, cube, delivery, discovery, estimates, geo, loading, people, places, quality, reports, warehouse
 from emporia.plans.layers import counts_of, publish_layer, write_bronze, write_silver
 from emporia.session import cut_lineage
 from emporia.sources import raw, schemas, store
@@ -491,3 +491,8 @@ def misspelt_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     return places.misspelt_cities(places.city_counts(
         (customers, "customer_state", "customer_city"), (sellers, "seller_state", "seller_city"),
         (geolocation, "geolocation_state", "geolocation_city")))
+
+
+def key_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minimal keys and dependencies of the eight raw tables."""
+    return discovery.describe_tables(spark, raw.read_sources(spark, source_dir))
