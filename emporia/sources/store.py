@@ -92,6 +92,14 @@ def publish(spark: SparkSession, root: str, version: str, note: str = "") -> Non
     marker.coalesce(1).write.mode("append").parquet(_markers(root))
 
 
+def published(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """All published versions with their notes, in order: one short row each."""
+    if not table_exists(spark, _markers(root)):
+        return []
+    rows = spark.read.parquet(_markers(root)).orderBy("published_at", "version").collect()
+    return [(row["version"], row["note"]) for row in rows]
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     if not table_exists(spark, _markers(root)):
         return None
