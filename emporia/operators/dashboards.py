@@ -160,21 +160,22 @@ VISUALS = {
 }
 
 
+def as_figures(name: str, table: DataFrame, key: list[str], keep: list[str] = ()) -> DataFrame:
+    """A report's measures as one row each: report, label, measure, value, with the columns ``keep`` in front."""
+    labels = [c for c, kind in table.dtypes if (c in key or kind == "string") and c not in keep]
+    measures = [c for c in table.columns if c not in labels and c not in keep]
+    label = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in labels]) if labels else F.lit("")
+    pairs = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures])
+    return table.select(*keep, F.lit(name).alias("report"), label.alias("label"), F.inline(pairs))
+
+
 def all_figures(gold: dict[str, DataFrame]) -> DataFrame:
     """Every figure of both dashboards as one row: report, label, measure, value.
 
     The label joins a row's key and text columns with ``|`` (NULL written as
     NULL, empty if there are none); each other column is a measure.
     """
-    found = []
-    for report, key in VISUALS.items():
-        table = report(gold)
-        labels = [c for c, kind in table.dtypes if c in key or kind == "string"]
-        measures = [c for c in table.columns if c not in labels]
-        label = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in labels]) if labels else F.lit("")
-        pairs = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures])
-        found.append(table.select(F.lit(report.__name__).alias("report"), label.alias("label"), F.inline(pairs)))
-    return reduce(DataFrame.unionByName, found)
+    return reduce(DataFrame.unionByName, [as_figures(report.__name__, report(gold), key) for report, key in VISUALS.items()])
 
 
 def sales_by_city_and_category(gold: dict[str, DataFrame]) -> DataFrame:

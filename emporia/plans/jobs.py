@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions import dates
-from emporia.operators import analytics, cleaning, cube, delivery, discovery, estimates, geo, loading, people, places, quality, reports, warehouse
+from emporia.operators import analytics, breaks, cleaning, cube, delivery, discovery, drift, estimates, geo, loading, people, places, quality, reports, warehouse
 from emporia.plans.layers import counts_of, publish_layer, write_bronze, write_silver
 from emporia.session import cut_lineage
 from emporia.sources import raw, schemas, store
@@ -496,3 +496,20 @@ def misspelt_cities(spark: SparkSession, source_dir: str) -> DataFrame:
 def key_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Minimal keys and dependencies of the eight raw tables."""
     return discovery.describe_tables(spark, raw.read_sources(spark, source_dir))
+
+
+def load_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the prices, freight and payments of each purchase month with those of all earlier months.
+
+    The summaries of the months are stored, and only they are compared.
+    """
+    orders, items, payments = _src(spark, source_dir, "shop_orders", "order_items", "order_payments")
+    month = orders.filter("order_purchase_timestamp IS NOT NULL").select(
+        "order_id", F.year("order_purchase_timestamp").alias("year"), F.month("order_purchase_timestamp").alias("month"))
+    sold, paid = items.join(month, "order_id"), payments.join(month, "order_id")
+    summaries = drift.summarize({"price": sold, "freight_value": sold, "payment_value": paid})
+    return drift.compare_loads(spark.read.parquet(publish_layer(spark, source_dir, "load_summaries", {"summaries": summaries})["summaries"]))
+
+
+def revenue_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return breaks.revenue_breaks(*_src(spark, source_dir, "order_items", "shop_orders", "products"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions import dates
-from emporia.operators import dashboards, places, warehouse
+from emporia.operators import dashboards, drill, places, warehouse
 from emporia.operators.cleaning import stage_products
 from emporia.operators.keys import add_surrogate_key
 from emporia.plans.layers import counts_of, write_bronze, write_silver
@@ -132,21 +132,35 @@ def refresh_from_exports(spark: SparkSession, exports_dir: str, category_lookup:
     return _refresh(spark, exports_dir, bronze, start, end, seller_corrections=seller_corrections, category_lookup=category_lookup)
 
 
-def warehouse_dashboards(spark: SparkSession, source_dir: str, years=(2017, 2018), states=("AB", "CQ", "DV"),
-                         statuses=("delivered", "shipped"),
-                         categories=("others", "camping_trilha", "cozinha_panelas", "roupa_praia")) -> DataFrame:
-    """Refresh the warehouse, then answer both dashboards from its published tables under the given slicers.
+SLICERS = {"years": (2017, 2018), "categories": ("others", "camping_trilha", "cozinha_panelas", "roupa_praia"),
+           "states": ("AB", "CQ", "DV"), "statuses": ("delivered", "shipped")}
 
-    An empty slicer filters nothing.  With categories chosen, item figures
-    cover the items of these categories, and order figures the orders that have one.
-    """
+
+def _sliced_warehouse(spark: SparkSession, source_dir: str, years, categories, states, statuses) -> dict[str, DataFrame]:
+    """Refresh the warehouse and slice its published tables."""
     refresh_warehouse(spark, source_dir)
     root = gold_root(spark, source_dir)
     gold = {name: store.read_current(spark, root, name) for name in schemas.GOLD_TABLES}
     sliced = warehouse.slice_gold(gold, years, categories, states, statuses, whole_orders=False)
     # Nine reports read the slice, so its keys are looked up once.
     sliced.update({name: cut_lineage(sliced[name]) for name in FACTS})
-    return dashboards.all_figures(sliced)
+    return sliced
+
+
+def warehouse_dashboards(spark: SparkSession, source_dir: str, years=SLICERS["years"], states=SLICERS["states"],
+                         statuses=SLICERS["statuses"], categories=SLICERS["categories"]) -> DataFrame:
+    """Refresh the warehouse, then answer both dashboards from its published tables under the given slicers.
+
+    An empty slicer filters nothing.  With categories chosen, item figures
+    cover the items of these categories, and order figures the orders that have one.
+    """
+    return dashboards.all_figures(_sliced_warehouse(spark, source_dir, years, categories, states, statuses))
+
+
+def dashboard_drill_through(spark: SparkSession, source_dir: str, years=SLICERS["years"], states=SLICERS["states"],
+                            statuses=SLICERS["statuses"], categories=SLICERS["categories"]) -> DataFrame:
+    """The same for every quarter and every month on its own."""
+    return drill.figures_by_period(_sliced_warehouse(spark, source_dir, years, categories, states, statuses))
 
 
 # ------------------------------------------------------------------ incremental merge
