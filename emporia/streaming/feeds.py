@@ -23,14 +23,15 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
               file_glob: str | None = None) -> DataFrame:
     """Stream the Parquet files of one source from ``folder`` in arrival order.
 
-    ``file_glob`` picks this table's files when the folder also holds other
-    tables (for example ``shop_orders.parquet``).
+    ``file_glob`` picks this table when the folder also holds other tables (for
+    example ``shop_orders.parquet``), be it a single file or a folder of files.
     """
     reader = spark.readStream.schema(schemas.ALL_SOURCES[table]).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        # Streams accept a single file only by a pattern, which the braces make of any name.
+        reader, folder = reader.option("basePath", folder), f"{folder.rstrip('/')}/{{{file_glob}}}"
     return raw.conform(reader.parquet(folder), schemas.ALL_SOURCES[table])
 
 

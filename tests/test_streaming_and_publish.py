@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from datetime import date, datetime
+from decimal import Decimal
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -76,6 +78,27 @@ def test_daily_revenue_stream_equals_batch(spark, odd_dir, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def _stored_both_ways(spark, tmp_path, tables: dict) -> list[str]:
+    """Two source folders with these tables: each a single file in one, a folder of files in the other."""
+    for name, rows in tables.items():
+        whole = spark.createDataFrame(rows, schemas.ALL_SOURCES[name])
+        whole.repartition(3).write.parquet(str(tmp_path / "folders" / f"{name}.parquet"))
+        os.makedirs(tmp_path / "files", exist_ok=True)
+        pq.write_table(whole.toArrow(), tmp_path / "files" / f"{name}.parquet")
+    return [str(tmp_path / "files"), str(tmp_path / "folders")]
+
+
+ORDERS = [(f"o{i}", f"c{i}", "shipped", datetime(2018, 1, 1 + i % 3), None, None, None, None) for i in range(9)]
+PAYMENTS = [(f"o{i}", 1, "voucher", 1, -1.0 if i == 4 else 2.5) for i in range(9)]
+
+
+def test_daily_revenue_reads_files_and_folders(spark, tmp_path):
+    for source in _stored_both_ways(spark, tmp_path, {"shop_orders": ORDERS, "order_payments": PAYMENTS}):
+        for _ in range(2):
+            got = {tuple(r) for r in feeds.streaming_daily_revenue(spark, source).collect()}
+            assert got == {(date(2018, 1, 1), 3, Decimal("7.50")), (date(2018, 1, 2), 3, Decimal("4.00")), (date(2018, 1, 3), 3, Decimal("7.50"))}
+
+
 def test_refresh_publishes_checked_identical_versions(spark, sample_dir):
     first = {r.table_name: r.row_count for r in warehouse_jobs.refresh_warehouse(spark, sample_dir).collect()}
     root = warehouse_jobs.gold_root(spark, sample_dir)
