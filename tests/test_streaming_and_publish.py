@@ -99,6 +99,12 @@ def test_daily_revenue_reads_files_and_folders(spark, tmp_path):
             assert got == {(date(2018, 1, 1), 3, Decimal("7.50")), (date(2018, 1, 2), 3, Decimal("4.00")), (date(2018, 1, 3), 3, Decimal("7.50"))}
 
 
+def test_order_ingest_reads_files_and_folders(spark, tmp_path):
+    for source in _stored_both_ways(spark, tmp_path, {"shop_orders": ORDERS}):
+        for _ in range(2):
+            assert sorted(map(tuple, feeds.streaming_order_ingest(spark, source).collect())) == ORDERS
+
+
 def test_refresh_publishes_checked_identical_versions(spark, sample_dir):
     first = {r.table_name: r.row_count for r in warehouse_jobs.refresh_warehouse(spark, sample_dir).collect()}
     root = warehouse_jobs.gold_root(spark, sample_dir)
