@@ -105,6 +105,12 @@ def test_order_ingest_reads_files_and_folders(spark, tmp_path):
             assert sorted(map(tuple, feeds.streaming_order_ingest(spark, source).collect())) == ORDERS
 
 
+def test_payment_validation_reads_files_and_folders(spark, tmp_path):
+    for source in _stored_both_ways(spark, tmp_path, {"order_payments": PAYMENTS}):
+        for _ in range(2):
+            assert [tuple(r)[4:] for r in feeds.streaming_payment_validation(spark, source).collect()] == [PAYMENTS[4]]
+
+
 def test_refresh_publishes_checked_identical_versions(spark, sample_dir):
     first = {r.table_name: r.row_count for r in warehouse_jobs.refresh_warehouse(spark, sample_dir).collect()}
     root = warehouse_jobs.gold_root(spark, sample_dir)
