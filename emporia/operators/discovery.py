@@ -1,22 +1,25 @@
 """Finding the keys of a table and the columns that determine others.
 
-Sets of columns are tried from small to large, and a set is left out once a smaller one makes it redundant.  Most sets are
-ruled out on a bounded sample, where two rows are enough to show that a key or dependency does not hold.  What the
-sample cannot rule out is decided by counting distinct values over the whole table.
+The smallest keys and dependencies of some rows are worked out first.  Those are checked over the whole table, and rows that
+contradict one join the others, until everything that holds for these rows holds for the table.  So few sets of
+columns are checked in full, and each check shuffles a pair of checksums a row.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 20_000
-#: Sets of columns that are counted in one pass over the table.
-SETS_PER_PASS = 12
+#: One in so many groups of equal values is searched for contradictions before all are.
+SLICES = 16
+#: Groups with a contradiction that are looked at, for each set of columns and search.
+GROUPS = 50
 
 Columns = frozenset
 
@@ -31,12 +34,16 @@ class Sample:
         keep = picked[0]
         for choice in picked[1:]:
             keep |= choice
-        found = table.filter(keep).limit(rows).collect()
-        self.rows = len(found)
+        self.names, self.found = table.columns, []
+        self.add(table.filter(keep).limit(rows).collect())
+
+    def add(self, rows: list[Row]) -> None:
+        self.found += rows
+        self.rows = len(self.found)
         self.codes = {}
-        for i, name in enumerate(table.columns):
+        for i, name in enumerate(self.names):
             numbers: dict = {}
-            values = ("nan" if row[i] != row[i] else (row[i],) for row in found)
+            values = ("nan" if row[i] != row[i] else (row[i],) for row in self.found)
             self.codes[name] = np.array([numbers.setdefault(v, len(numbers)) for v in values], np.int64)
         self.groups: dict[Columns, tuple[np.ndarray, int]] = {Columns(): (np.zeros(self.rows, np.int64), min(1, self.rows))}
 
@@ -52,20 +59,48 @@ class Sample:
     def count(self, columns: Columns) -> int:
         return self.group(columns)[1]
 
+    def facts(self) -> list[tuple[str, Columns, str | None]]:
+        """All minimal keys and dependencies of these rows."""
+        names = sorted(self.names)
+        keys: list[Columns] = []
+        determined: list[tuple[Columns, str]] = []
+        for size in range(len(names) + 1):
+            level = [s for s in map(Columns, combinations(names, size)) if not any(key <= s for key in keys)]
+            new = {s for s in level if self.count(s) == self.count(Columns(names))}
+            keys += [s for s in level if s in new]
+            determined += [(s, c) for s in level if s not in new for c in names
+                           if c not in s and not any(d <= s and c == e for d, e in determined) and self.count(s) == self.count(s | {c})]
+        return [("key", key, None) for key in keys] + [("dependency", s, c) for s, c in determined]
+
 
-def _distinct_counts(table: DataFrame, sets: list[Columns]) -> dict[Columns, int]:
-    """Exact numbers of distinct values; NULL is a value."""
+def _checksum(table: DataFrame, columns: Columns, seed: int) -> Column:
+    """Equal for equal values; NULL is a value."""
+    kinds = dict(table.dtypes)
+    # Adding zero turns -0.0 into 0.0.
+    values = [(F.col(c) + F.lit(0.0) if kinds[c] in ("double", "float") else F.col(c), F.col(c).isNull()) for c in sorted(columns)]
+    return F.xxhash64(F.lit(seed), *[part for value in values for part in value])
 
-    def value(name: str) -> Column:
-        # Adding zero turns -0.0 into 0.0.
-        return F.col(name) + F.lit(0.0) if dict(table.dtypes)[name] in ("double", "float") else F.col(name)
 
-    found = {}
-    for at in range(0, len(sets), SETS_PER_PASS):
-        part = sets[at:at + SETS_PER_PASS]
-        counts = [F.count_distinct(F.struct(*[value(c).alias(c) for c in sorted(s)])) if s else F.least(F.lit(1), F.count(F.lit(1))) for s in part]
-        found.update(zip(part, table.agg(*[c.alias(f"n{i}") for i, c in enumerate(counts)]).first()))
-    return found
+def _contradictions(table: DataFrame, claims: dict[Columns, Columns], seed: int, slices: int) -> tuple[set[Columns], list[Row]]:
+    """Search one in ``slices`` groups for rows that agree in a set of columns, but not in those it is said to determine.
+
+    Returns the sets with such groups, and for some of these groups two rows that differ.
+    """
+    sets = list(claims)
+    pairs = [table.withColumns({"__group": _checksum(table, s, seed), "__value": _checksum(table, claims[s], seed)}) for s in sets]
+    differing = [pair.filter(F.pmod("__group", F.lit(slices)) == 0).groupBy("__group").agg(F.min("__value").alias("low"), F.max("__value").alias("high"))
+                 .filter("low <> high").limit(GROUPS).select(F.lit(i).alias("place"), "__group", "low", "high") for i, pair in enumerate(pairs)]
+    found: dict[int, list[Row]] = {}
+    for row in reduce(DataFrame.union, differing).collect():
+        found.setdefault(row.place, []).append(row)
+    if not found:
+        return set(), []
+    # One row is taken for each value, however many have it.
+    row_sum = _checksum(table, Columns(table.columns), seed)
+    chosen = [pairs[i].filter(F.col("__group").isin([r[1] for r in rows]) & F.col("__value").isin([v for r in rows for v in r[2:]]))
+              .groupBy("__group", "__value").agg(F.min(row_sum).alias("chosen")).select("chosen") for i, rows in found.items()]
+    sums = {row.chosen for row in reduce(DataFrame.union, chosen).collect()}
+    return {sets[i] for i in found}, table.filter(row_sum.isin(list(sums))).distinct().collect()
 
 
 def keys_and_dependencies(table: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[tuple[str, Columns, str | None]]:
@@ -73,22 +108,26 @@ def keys_and_dependencies(table: DataFrame, sample_rows: int = SAMPLE_ROWS) -> l
 
     Exact repeats of a row count once.  A set that contains a key is not listed as determining anything.
     """
-    names, sample = sorted(table.columns), Sample(table, sample_rows)
-    whole = Columns(names)
-    rows = _distinct_counts(table, [whole])[whole]
-    keys: list[Columns] = []
-    determined: list[tuple[Columns, str]] = []
-    for size in range(len(names) + 1):
-        level = [s for s in map(Columns, combinations(names, size)) if not any(key <= s for key in keys)]
-        open_keys = [s for s in level if sample.count(s) == sample.count(whole)]
-        open_pairs = [(s, c) for s in level for c in names
-                      if c not in s and sample.count(s) == sample.count(s | {c}) and not any(d <= s and c == e for d, e in determined)]
-        wanted = {s: None for s in open_keys} | {s: None for pair in open_pairs for s in (pair[0], pair[0] | {pair[1]})}
-        counts = _distinct_counts(table, list(wanted))
-        new = [s for s in open_keys if counts[s] == rows]
-        keys += new
-        determined += [(s, c) for s, c in open_pairs if s not in new and counts[s] == counts[s | {c}]]
-    return [("key", key, None) for key in keys] + [("dependency", s, c) for s, c in determined]
+    sample, whole = Sample(table, sample_rows), Columns(table.columns)
+    proven: set = set()
+    seed, slices = 0, SLICES
+    while True:
+        facts = sample.facts()
+        claims: dict[Columns, Columns] = {}
+        for fact in facts:
+            if fact not in proven:
+                _, s, c = fact
+                claims[s] = claims.get(s, Columns()) | (whole - s if c is None else {c})
+        if not claims:
+            return facts
+        # Different values may share a checksum by chance, but not under every seed.
+        seed += 1
+        refuted, rows = _contradictions(table, claims, seed, slices)
+        if slices == 1:
+            proven |= {fact for fact in facts if fact[1] in claims and fact[1] not in refuted}
+        if rows:
+            sample.add(rows)
+        slices = SLICES if refuted else 1
 
 
 def describe_tables(spark: SparkSession, tables: dict[str, DataFrame], sample_rows: int = SAMPLE_ROWS) -> DataFrame:

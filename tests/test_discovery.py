@@ -39,3 +39,19 @@ def test_raw_tables(spark, odd_dir):
     for name, table in tables.items():
         got = {(r.kind, frozenset(filter(None, r.determinant.split(","))), r.dependent) for r in found if r.table_name == name}
         assert got == expected([tuple(r) for r in table.collect()], table.columns), name
+
+
+def test_few_sets_are_checked_in_full(spark, monkeypatch):
+    """Only what holds for the rows seen so far is checked, though one row in the table contradicts much of it."""
+    checked, search = [], discovery._contradictions
+
+    def counted(table, claims, seed, slices):
+        checked.extend(claims if slices == 1 else ())
+        return search(table, claims, seed, slices)
+
+    monkeypatch.setattr(discovery, "_contradictions", counted)
+    rows = [(i, i // 2, i % 7, i // 2 % 11, i // 2 % 13) for i in range(2000)] + [(2000, 3, 1, 9, 9)]
+    table = spark.createDataFrame(rows, "a int, b int, c int, d int, e int")
+    found = discovery.keys_and_dependencies(table, 200)
+    assert set(found) == expected(rows, table.columns) and len(found) == len(set(found))
+    assert len(checked) <= 2 * len(found)
