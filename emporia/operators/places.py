@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions import text
 from emporia.operators.joins import join_lookup
+from emporia.session import cut_lineage
 
 #: How much more frequent the right spelling is, and how much of a name may be wrong.
 FREQUENT, MOST_EDITS, LETTERS_PER_EDIT = 10, 2, 5
@@ -18,9 +19,11 @@ ZIP_BLOCK = 1000
 
 def known_cities(geolocation: DataFrame) -> DataFrame:
     """The most frequent city of each ZIP prefix (``zip``, ``city``); of equals the smallest text."""
-    named = (geolocation.select(text.digits("geolocation_zip_code_prefix").alias("zip"), text.normalize_city("geolocation_city").alias("city"))
+    # Each spelling is cleaned once, not once a row.
+    spelt = geolocation.groupBy("geolocation_zip_code_prefix", "geolocation_city").agg(F.count(F.lit(1)).alias("n"))
+    named = (spelt.select(text.digits("geolocation_zip_code_prefix").alias("zip"), text.normalize_city("geolocation_city").alias("city"), "n")
              .filter(~text.is_blank("city")))
-    counts = named.groupBy("zip", "city").agg((-F.count(F.lit(1))).alias("less"))
+    counts = named.groupBy("zip", "city").agg((-F.sum("n")).alias("less"))
     return counts.groupBy("zip").agg(F.min(F.struct("less", "city")).alias("best"), F.collect_set("city").alias("cities")).select(
         "zip", F.col("best.city").alias("city"), "cities")
 
@@ -53,7 +56,7 @@ def repair_seller_cities(sellers: DataFrame, geolocation: DataFrame) -> DataFram
     If they have none, a city without any letter becomes that of the nearest ZIP that has one.  ``source_zip``
     is the ZIP that gave the new city.  Everything else stays as stored.
     """
-    known = known_cities(geolocation)
+    known = cut_lineage(known_cities(geolocation))  # used several times below
     names = known.select(F.explode("cities").alias("clean")).distinct().withColumn("is_known", F.lit(True))
     cities = known.select("zip", "city")
     keyed = (sellers.withColumns({"zip": text.digits("seller_zip_code_prefix"), "clean": text.normalize_city("seller_city")}))

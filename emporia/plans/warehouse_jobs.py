@@ -128,7 +128,8 @@ def refresh_from_exports(spark: SparkSession, exports_dir: str, category_lookup:
     bronze = write_bronze(spark, exports_dir, "csv", null_value)
     if seller_corrections is None:
         sellers, geolocation = (spark.read.parquet(bronze[name]) for name in ("sellers", "geolocation"))
-        seller_corrections = places.seller_corrections(places.repair_seller_cities(sellers, geolocation))
+        # The list is checked, then applied.
+        seller_corrections = cut_lineage(places.seller_corrections(places.repair_seller_cities(sellers, geolocation)))
     return _refresh(spark, exports_dir, bronze, start, end, seller_corrections=seller_corrections, category_lookup=category_lookup)
 
 

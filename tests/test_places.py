@@ -109,3 +109,14 @@ def test_line_breaks_are_not_digits(spark):
     with pytest.raises(warehouse.LoadError):
         warehouse.dim_customers(customers)
     assert loading.convert("dim_customers", customers).first().customer_zip_code_prefix is None
+
+
+def test_coordinates_are_read_once(spark, tmp_path):
+    """The cities of the ZIP prefixes are worked out ahead, however often the repair looks them up."""
+    path = str(tmp_path / "geolocation")
+    rows = [("01001", " São Paulo"), ("01001", "sao paulo"), ("01001", "osasco"), ("01001", "osasco "), ("01001", "SAO PAULO"), ("02002", None)]
+    spark.createDataFrame(rows, "geolocation_zip_code_prefix string, geolocation_city string").write.parquet(path)
+    sellers = spark.createDataFrame([("s1", "01001", "4482255"), ("s2", "01001", "Osasco")], "seller_id string, seller_zip_code_prefix string, seller_city string")
+    repaired = places.repair_seller_cities(sellers, spark.read.parquet(path))
+    assert not repaired.inputFiles()
+    assert {(r.seller_id, r.seller_city) for r in repaired.collect()} == {("s1", "sao paulo"), ("s2", "Osasco")}
