@@ -104,11 +104,28 @@ def daily_revenue(spark: SparkSession, folder: str, orders: DataFrame, target: s
     return writer.start()
 
 
+def resume_or_start(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """The folder that the streaming job ``name`` fills under ``root``, and its checkpoint.
+
+    Rows and progress are kept in different places, and both places note which
+    folder is being filled.  If either was lost, they no longer agree, and the
+    job fills a new folder from the whole feed: old progress would skip the lost
+    rows, and a file sink would skip new rows as batches that it has already.
+    """
+    progress = stream_checkpoint(spark, root, name)
+    version = store.current_version(spark, root)
+    if version is None or version != store.current_version(spark, progress):
+        version = store.new_version_id()
+        for place in (progress, root):
+            store.publish(spark, place, version, note=name)
+    return store.version_path(root, version), store.version_path(progress, version)
+
+
 def streaming_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the order feed into bronze orders; return the bronze table."""
-    target = f"{workspace(spark, source_dir)}/stream/bronze_orders"
-    _run(ingest_orders(spark, source_dir, target, stream_checkpoint(spark, target, "order_ingest"),
-                      file_glob="shop_orders.parquet"))
+    folder, checkpoint = resume_or_start(spark, f"{workspace(spark, source_dir)}/stream/orders", "order_ingest")
+    target = f"{folder}/bronze_orders"
+    _run(ingest_orders(spark, source_dir, target, checkpoint, file_glob="shop_orders.parquet"))
     return spark.read.parquet(target)
 
 
@@ -125,8 +142,7 @@ def streaming_payment_validation(spark: SparkSession, source_dir: str) -> DataFr
 
 def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain daily revenue from the payment feed; return the daily table."""
-    target = f"{workspace(spark, source_dir)}/stream/daily_revenue"
+    target, checkpoint = resume_or_start(spark, f"{workspace(spark, source_dir)}/stream/revenue", "daily_revenue")
     orders = raw.read_source(spark, source_dir, "shop_orders")
-    _run(daily_revenue(spark, source_dir, orders, target, stream_checkpoint(spark, target, "daily_revenue"),
-                       file_glob="order_payments.parquet"))
+    _run(daily_revenue(spark, source_dir, orders, target, checkpoint, file_glob="order_payments.parquet"))
     return store.read_current(spark, target, "daily")

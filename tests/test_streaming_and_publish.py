@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emporia.operators import forecast, model, quality
 from emporia.plans import warehouse_jobs
+from emporia.session import checkpoint_root, workspace
 from emporia.sources import raw, schemas, store
 from emporia.streaming import feeds
 
@@ -111,6 +112,39 @@ def test_payment_validation_reads_files_and_folders(spark, tmp_path):
             assert [tuple(r)[4:] for r in feeds.streaming_payment_validation(spark, source).collect()] == [PAYMENTS[4]]
 
 
+def _lose_each(spark, source: str, tmp_path):
+    """First the tables built from this source are out of reach, then the progress of all streams."""
+    for place in (workspace(spark, source), f"{checkpoint_root(spark)}/emporia-streams"):
+        place = place.removeprefix("file:")
+        os.rename(place, tmp_path / f"lost-{os.path.basename(place)}")
+        yield
+
+
+def _write_feed(spark, table: str, rows: list, path) -> None:
+    os.makedirs(path.parent, exist_ok=True)
+    pq.write_table(spark.createDataFrame(rows, schemas.ALL_SOURCES[table]).toArrow(), path)
+
+
+def test_order_ingest_recovers_lost_tables_and_progress(spark, tmp_path):
+    feed = tmp_path / "in" / "shop_orders.parquet"
+    _write_feed(spark, "shop_orders", ORDERS[:3], feed / "0.parquet")
+    assert sorted(map(tuple, feeds.streaming_order_ingest(spark, str(feed.parent)).collect())) == ORDERS[:3]
+    for n, _ in enumerate(_lose_each(spark, str(feed.parent), tmp_path), 1):
+        _write_feed(spark, "shop_orders", ORDERS[3 * n:3 * n + 3], feed / f"{n}.parquet")
+        for _ in range(2):
+            assert sorted(map(tuple, feeds.streaming_order_ingest(spark, str(feed.parent)).collect())) == ORDERS[:3 * n + 3]
+
+
+def test_daily_revenue_recovers_lost_tables_and_progress(spark, tmp_path):
+    feed = tmp_path / "in" / "order_payments.parquet"
+    _write_feed(spark, "shop_orders", ORDERS, feed.parent / "shop_orders.parquet")
+    _write_feed(spark, "order_payments", PAYMENTS[:3], feed / "0.parquet")
+    assert feeds.streaming_daily_revenue(spark, str(feed.parent)).agg(F.sum("payments")).first()[0] == 3
+    for n, _ in enumerate(_lose_each(spark, str(feed.parent), tmp_path), 1):
+        for _ in range(2):
+            assert feeds.streaming_daily_revenue(spark, str(feed.parent)).agg(F.sum("payments")).first()[0] == 3
+
+
 def test_refresh_publishes_checked_identical_versions(spark, sample_dir):
     first = {r.table_name: r.row_count for r in warehouse_jobs.refresh_warehouse(spark, sample_dir).collect()}
     root = warehouse_jobs.gold_root(spark, sample_dir)
