@@ -131,11 +131,9 @@ def streaming_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def streaming_payment_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate the payment feed; return the quarantine table."""
-    ws = workspace(spark, source_dir)
-    passed, quarantine = f"{ws}/stream/bronze_payments", f"{ws}/stream/payment_quarantine"
-    for q in validate_payments(spark, source_dir, passed, quarantine,
-                               stream_checkpoint(spark, quarantine, "payment_validation"),
-                               file_glob="order_payments.parquet"):
+    folder, checkpoint = resume_or_start(spark, f"{workspace(spark, source_dir)}/stream/payments", "payment_validation")
+    passed, quarantine = f"{folder}/bronze_payments", f"{folder}/payment_quarantine"
+    for q in validate_payments(spark, source_dir, passed, quarantine, checkpoint, file_glob="order_payments.parquet"):
         _run(q)
     return spark.read.parquet(quarantine)
 

@@ -135,6 +135,20 @@ def test_order_ingest_recovers_lost_tables_and_progress(spark, tmp_path):
             assert sorted(map(tuple, feeds.streaming_order_ingest(spark, str(feed.parent)).collect())) == ORDERS[:3 * n + 3]
 
 
+def test_payment_validation_recovers_lost_tables_and_progress(spark, tmp_path):
+    feed = tmp_path / "in" / "order_payments.parquet"
+    bad = [(f"o{i}", 1, "voucher", 1, -1.0) for i in range(3)]
+    _write_feed(spark, "order_payments", [bad[0], PAYMENTS[0]], feed / "0.parquet")
+    assert [tuple(r)[4:] for r in feeds.streaming_payment_validation(spark, str(feed.parent)).collect()] == bad[:1]
+    for n, _ in enumerate(_lose_each(spark, str(feed.parent), tmp_path), 1):
+        _write_feed(spark, "order_payments", [bad[n], PAYMENTS[n]], feed / f"{n}.parquet")
+        for _ in range(2):
+            quarantine = feeds.streaming_payment_validation(spark, str(feed.parent))
+            assert sorted(tuple(r)[4:] for r in quarantine.collect()) == bad[:n + 1]
+            passed = os.path.dirname(os.path.dirname(quarantine.inputFiles()[0])) + "/bronze_payments"
+            assert sorted(map(tuple, spark.read.parquet(passed).collect())) == PAYMENTS[:n + 1]
+
+
 def test_daily_revenue_recovers_lost_tables_and_progress(spark, tmp_path):
     feed = tmp_path / "in" / "order_payments.parquet"
     _write_feed(spark, "shop_orders", ORDERS, feed.parent / "shop_orders.parquet")
