key_discovery: check several sets of columns in one scan

Symptom: key_discovery scanned a table once for every set of columns it checked, and searched small tables that it had already fetched whole. the profiler stopped it over 0.01 GB, as the driver passed 1500 MB.
Evidence: Before it was stopped there, it had read 5.1 million rows. Over 0.11 GB on one machine, Spark's event log shows 58.6 million rows read in 433 stages.
Fix: Sets of columns share a scan as long as their groups take no more memory than those of one set over a large table. Tables that fit in the sample are answered from it, and a search of all groups is no longer followed by a search of some.
Effect: at 1 GB of input CPU 2055 -> 1258 s, shuffle 4.97 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 24.95 -> 16.39 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 201 -> 202 MB; at 6 GB of input CPU 3424 -> 3702 s, shuffle 14.34 -> 21.44 GB, spill 0.00 -> 0.00 GB, read 141.91 -> 97.29 GB, longest task 4 -> 9 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 1763 -> 1495 s, shuffle 6.29 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 28.71 -> 19.74 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -2,13 +2,14 @@
 
 The smallest keys and dependencies of some rows are worked out first.  Those are checked over the whole table, and rows that
 contradict one join the others, until everything that holds for these rows holds for the table.  So few sets of
-columns are checked in full, and each check shuffles a pair of checksums a row.
+columns are checked in full, and each check shuffles a pair of checksums a row.  Sets with few groups of equal values
+are checked in the same scan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -20,6 +21,8 @@ SAMPLE_ROWS = 20_000
 SLICES = 16
 #: Groups with a contradiction that are looked at, for each set of columns and search.
 GROUPS = 50
+#: Sets of columns share a scan up to so many groups of equal values, or as many as the table has rows: a task keeps its groups in memory.
+GROUPS_PER_SCAN = 250_000
 
 Columns = frozenset
 
@@ -28,8 +31,10 @@ class Sample:
     """Some rows of a table, to rule out keys and dependencies."""
 
     def __init__(self, table: DataFrame, rows: int):
+        self.table_rows = table.count()
+        self.is_whole = self.table_rows <= rows
         # Rows that agree in a column rule out most, so for each column all rows of some of its values are taken.
-        share = min(1.0, rows / len(table.columns) / max(1, table.count()))
+        share = 1.0 if self.is_whole else rows / len(table.columns) / self.table_rows
         picked = [F.pmod(F.xxhash64(F.lit(i), c), F.lit(1 << 20)) < int(share * (1 << 20)) + 1 for i, c in enumerate(table.columns)]
         keep = picked[0]
         for choice in picked[1:]:
@@ -81,26 +86,50 @@ def _checksum(table: DataFrame, columns: Columns, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *[part for value in values for part in value])
 
 
+def _batches(sets: Iterable[Columns], sample: Sample, slices: int) -> list[list[Columns]]:
+    """The sets of columns to search in one scan each, by how many groups the sample suggests."""
+    room = max(sample.table_rows, GROUPS_PER_SCAN)
+    batches, taken = [], room
+    for s in sorted(sets, key=sample.count):
+        groups = sample.table_rows * sample.count(s) / max(1, sample.rows) / slices
+        if taken + groups > room:
+            batches.append([])
+            taken = 0
+        batches[-1].append(s)
+        taken += groups
+    return batches
+
+
+def _groups(table: DataFrame, claims: dict[Columns, Columns], seed: int, **more: Columns) -> DataFrame:
+    """For each row and set of columns: the set's place, and checksums of its values and of those that it is said to determine.
+
+    ``more`` names checksums of further columns.  The table is scanned once.
+    """
+    sums = table.select(*[_checksum(table, Columns([c]), seed).alias(c) for c in table.columns])
+    found = [F.struct(F.lit(i).alias("place"), *[F.xxhash64(F.lit(seed), *sorted(columns)).alias(name)
+                                                 for name, columns in {"group": s, "value": determined, **more}.items()])
+             for i, (s, determined) in enumerate(claims.items())]
+    return sums.select(F.inline(F.array(*found))) if len(found) > 1 else sums.select(found[0].alias("found")).select("found.*")
+
+
 def _contradictions(table: DataFrame, claims: dict[Columns, Columns], seed: int, slices: int) -> tuple[set[Columns], list[Row]]:
     """Search one in ``slices`` groups for rows that agree in a set of columns, but not in those it is said to determine.
 
     Returns the sets with such groups, and for some of these groups two rows that differ.
     """
-    sets = list(claims)
-    pairs = [table.withColumns({"__group": _checksum(table, s, seed), "__value": _checksum(table, claims[s], seed)}) for s in sets]
-    differing = [pair.filter(F.pmod("__group", F.lit(slices)) == 0).groupBy("__group").agg(F.min("__value").alias("low"), F.max("__value").alias("high"))
-                 .filter("low <> high").limit(GROUPS).select(F.lit(i).alias("place"), "__group", "low", "high") for i, pair in enumerate(pairs)]
-    found: dict[int, list[Row]] = {}
-    for row in reduce(DataFrame.union, differing).collect():
-        found.setdefault(row.place, []).append(row)
+    differing = (_groups(table, claims, seed).filter(F.pmod("group", F.lit(slices)) == 0)
+                 .groupBy("place", "group").agg(F.min("value").alias("low"), F.max("value").alias("high")).filter("low <> high"))
+    # One group for each remainder, so that every set with a contradiction is among them.
+    found = differing.groupBy("place", F.pmod("low", F.lit(GROUPS))).agg(F.min("group").alias("group")).collect()
     if not found:
         return set(), []
-    # One row is taken for each value, however many have it.
-    row_sum = _checksum(table, Columns(table.columns), seed)
-    chosen = [pairs[i].filter(F.col("__group").isin([r[1] for r in rows]) & F.col("__value").isin([v for r in rows for v in r[2:]]))
-              .groupBy("__group", "__value").agg(F.min(row_sum).alias("chosen")).select("chosen") for i, rows in found.items()]
-    sums = {row.chosen for row in reduce(DataFrame.union, chosen).collect()}
-    return {sets[i] for i in found}, table.filter(row_sum.isin(list(sums))).distinct().collect()
+    places = {row.place for row in found}
+    refuted = {s: determined for i, (s, determined) in enumerate(claims.items()) if i in places}
+    whole = Columns(table.columns)
+    chosen = (_groups(table, refuted, seed, row=whole).filter(F.col("group").isin([row.group for row in found])).groupBy("place", "group")
+              .agg(F.min_by("row", "value").alias("low"), F.max_by("row", "value").alias("high")).collect())
+    row_sum = F.xxhash64(F.lit(seed), *[_checksum(table, Columns([c]), seed) for c in sorted(whole)])
+    return set(refuted), table.filter(row_sum.isin(list({row[i] for row in chosen for i in (2, 3)}))).distinct().collect()
 
 
 def keys_and_dependencies(table: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[tuple[str, Columns, str | None]]:
@@ -109,6 +138,8 @@ def keys_and_dependencies(table: DataFrame, sample_rows: int = SAMPLE_ROWS) -> l
     Exact repeats of a row count once.  A set that contains a key is not listed as determining anything.
     """
     sample, whole = Sample(table, sample_rows), Columns(table.columns)
+    if sample.is_whole:
+        return sample.facts()
     proven: set = set()
     seed, slices = 0, SLICES
     while True:
@@ -122,12 +153,17 @@ def keys_and_dependencies(table: DataFrame, sample_rows: int = SAMPLE_ROWS) -> l
             return facts
         # Different values may share a checksum by chance, but not under every seed.
         seed += 1
-        refuted, rows = _contradictions(table, claims, seed, slices)
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            searches = [pool.submit(_contradictions, table, {s: claims[s] for s in batch}, seed, slices)
+                        for batch in _batches(claims, sample, slices)]
+        refuted = {s for search in searches for s in search.result()[0]}
+        rows = [row for search in searches for row in search.result()[1]]
         if slices == 1:
             proven |= {fact for fact in facts if fact[1] in claims and fact[1] not in refuted}
         if rows:
             sample.add(rows)
-        slices = SLICES if refuted else 1
+        # What is left after a search of all groups differs too rarely for a part of them to show it.
+        slices = slices if refuted else 1
 
 
 def describe_tables(spark: SparkSession, tables: dict[str, DataFrame], sample_rows: int = SAMPLE_ROWS) -> DataFrame:

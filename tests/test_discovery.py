@@ -55,3 +55,21 @@ def test_few_sets_are_checked_in_full(spark, monkeypatch):
     found = discovery.keys_and_dependencies(table, 200)
     assert set(found) == expected(rows, table.columns) and len(found) == len(set(found))
     assert len(checked) <= 2 * len(found)
+
+
+def test_sets_of_columns_share_scans(spark):
+    """The table is read a few times, not once for each set of columns, and only to be counted and fetched if it fits in the sample."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, i // 2, i // 3 % 50, i % 7 or None, i // 2 % 11, i // 2 % 13) for i in range(3000)]
+    table = spark.createDataFrame([*rows, *rows[:100]], "a int, b int, c int, d int, e int, f int")
+    table = table.mapInArrow(counted, table.schema)
+    for sample_rows, most in ((300, 8), (5000, 2)):
+        before = reads.value
+        assert set(discovery.keys_and_dependencies(table, sample_rows)) == expected(rows, table.columns)
+        assert reads.value - before <= most * 3100
