@@ -18,6 +18,7 @@ from emporia.functions import dates, money, text
 from emporia.operators.cleaning import stage_customers, stage_products
 from emporia.operators.joins import hot_keys, lookup_join
 from emporia.operators.keys import add_surrogate_key
+from emporia.session import cut_lineage
 
 
 class LoadError(ValueError):
@@ -411,6 +412,7 @@ def slice_gold(gold: dict[str, DataFrame], years=(), categories=(), states=(), s
         prods = gold["dim_products"].filter(F.col("product_category_name").isin(*categories)).select("product_key")
         with_cat = gold["fact_order_items"].join(prods, "product_key", "left_semi").select("order_id")
         orders = orders.join(with_cat, "order_id", "left_semi")
+    orders = cut_lineage(orders)  # three tables follow from them, so they are looked up once
     kept = orders.select("order_id")
     sliced = dict(gold)
     sliced["fact_orders"] = orders

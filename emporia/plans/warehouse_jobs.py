@@ -144,7 +144,7 @@ def _sliced_warehouse(spark: SparkSession, source_dir: str, years, categories, s
     gold = {name: store.read_current(spark, root, name) for name in schemas.GOLD_TABLES}
     sliced = warehouse.slice_gold(gold, years, categories, states, statuses, whole_orders=False)
     # Nine reports read the slice, so its keys are looked up once.
-    sliced.update({name: cut_lineage(sliced[name]) for name in FACTS})
+    sliced.update({name: cut_lineage(sliced[name]) for name in ("fact_order_items", "fact_payments")})
     return sliced
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from emporia.operators import dashboards, reports, warehouse
 from emporia.plans.layers import stage
@@ -56,3 +58,17 @@ def test_sliced_dashboard_matches_sliced_kpis(both):
     want = reports.sliced_overview_kpis(t["shop_orders"], t["order_payments"], t["customers"], t["order_items"],
                                         t["products"], years=[2017], statuses=["delivered"])
     _same(dashboards.overview_kpis(sliced), want)
+
+
+def test_figures_are_those_of_each_report(both):
+    """Joining the facts to their dimensions once changes no figure, with NULLs, repeated rows and unknown customers."""
+    _, gold = both
+    each = [dashboards.as_figures(report.__name__, report(gold), key) for report, key in dashboards.VISUALS.items()]
+    _same(dashboards.all_figures(gold), reduce(DataFrame.unionByName, each))
+
+
+def test_kept_orders_are_looked_up_once(both):
+    _, gold = both
+    sliced = warehouse.slice_gold(gold, years=[2017], states=["SP"])
+    for name in ("fact_order_items", "fact_payments"):
+        assert "customer_state" not in sliced[name]._jdf.queryExecution().optimizedPlan().toString()
