@@ -28,6 +28,9 @@ DUPLICATE_KEY_COLUMNS: dict[str, str] = {
     "sellers": "seller_id",
 }
 
+# Those of them that have a bounded number of values.
+FEW_VALUES = {"geolocation_zip_code_prefix"}
+
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -345,21 +348,29 @@ def staging_audit(tables: dict[str, DataFrame]) -> DataFrame:
     and 'duplicate_keys' rows count the distinct key values held by more
     than one row.  Each table is scanned once for all its missing and rule
     counts -- one aggregate, partial per partition -- and once more for the
-    grouping of its key.
+    grouping of its key.  ZIP prefixes are few, however many rows there are, so
+    their groups carry the other counts and one scan does for both.
     """
     frames = []
     for table, df in tables.items():
         checks = [("missing", f.name, missing_predicate(f)) for f in df.schema.fields]
         checks += [("rule", name, rule) for name, rule in _table_rules(table, df)]
-        one = df.agg(*[F.count_if(expr).alias(f"__v{i}") for i, (_, _, expr) in enumerate(checks)])
+        key = DUPLICATE_KEY_COLUMNS.get(table)
+        counts = [F.count_if(expr).alias(f"__v{i}") for i, (_, _, expr) in enumerate(checks)]
+        if key in FEW_VALUES:
+            per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"), *counts)
+            one = per_key.agg(*[F.coalesce(F.sum(f"__v{i}"), F.lit(0)).alias(f"__v{i}") for i in range(len(checks))],
+                              F.count_if(F.col("__n") > 1).alias(f"__v{len(checks)}"))
+            checks.append(("duplicate_keys", key, None))
+        else:
+            one = df.agg(*counts)
         rows = F.array(*[
             F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"),
                      F.col(f"__v{i}").cast("bigint").alias("violations"))
             for i, (check, column, _) in enumerate(checks)])
         frames.append(one.select(F.inline(rows)).select("check_name", F.lit(table).alias("table_name"),
                                                          "column_name", "violations"))
-        key = DUPLICATE_KEY_COLUMNS.get(table)
-        if key:
+        if key and key not in FEW_VALUES:
             repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
                         .agg(F.count_if(F.col("n") > 1).cast("bigint").alias("violations")))
             frames.append(repeated.select(F.lit("duplicate_keys").alias("check_name"), F.lit(table).alias("table_name"),

@@ -237,8 +237,9 @@ def fact_order_items(items: DataFrame, dim_prod: DataFrame, dim_sell: DataFrame,
     lookups salt their hot keys (see ``lookup_join``); the hot keys are
     counted on the item scan and the salt comes from the item's own key.
     """
-    hot_products = hot_keys(items, "product_id")
-    hot_sellers = hot_keys(items, "seller_id")
+    # Both sides of a lookup read these few keys, so the items are counted once for each.
+    hot_products = cut_lineage(hot_keys(items, "product_id"))
+    hot_sellers = cut_lineage(hot_keys(items, "seller_id"))
     keyed = _with_key(items, "order_item_key")
     projected = keyed.select(
         "order_item_key", "order_id", "order_item_id", "product_id", "seller_id",

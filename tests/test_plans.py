@@ -51,3 +51,20 @@ def test_item_fact_lookups_are_salted(spark, sample_dir):
     ds = warehouse.dim_sellers(raw.read_source(spark, sample_dir, "sellers"))
     plan = warehouse.fact_order_items(items, dp, ds)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("__salt") >= 2
+
+
+def test_geolocation_is_audited_in_one_scan(spark, sample_dir):
+    from emporia.operators import quality
+
+    table = raw.read_source(spark, sample_dir, "geolocation")
+    assert _plan(quality.staging_audit({"geolocation": table})).count("FileScan parquet") == 1
+    counts = {(r.check_name, r.column_name): r.violations for r in quality.staging_audit({"geolocation": table.limit(0)}).collect()}
+    assert len(counts) == len(table.columns) + 1 and set(counts.values()) == {0}
+
+
+def test_items_are_counted_before_the_fact_is_built(spark, sample_dir):
+    from emporia.operators import warehouse
+
+    items, products, sellers = (raw.read_source(spark, sample_dir, name) for name in ("order_items", "products", "sellers"))
+    fact = warehouse.fact_order_items(items, warehouse.dim_products(products), warehouse.dim_sellers(sellers))
+    assert fact._jdf.queryExecution().sparkPlan().toString().count("order_items.parquet") == 1
